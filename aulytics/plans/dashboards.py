@@ -14,7 +14,8 @@ from aulytics.sources.tables import read_table
 def dominant_course(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's course group: the course of most of their activity (ties to the smaller id).
 
-    The course id is read from the activity's JSON details.  Counting per
+    The course id is read from the activity's JSON details (the JSON object;
+    a trace suffix after it is ignored).  Counting per
     (student, course) and picking the maximum are both partial aggregates,
     so a very active shared account costs no hot task.
     """
@@ -42,11 +43,13 @@ def trend_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TREND_BY_GROUP_SQL_TEMPLATE = """
-WITH per AS (
-  SELECT estudiante_id AS student_id, CAST(json_extract_string(detalles, '$.curso') AS BIGINT) AS curso_id,
-         count(*) AS n
-  FROM activity WHERE estudiante_id IS NOT NULL AND json_extract_string(detalles, '$.curso') IS NOT NULL
-  GROUP BY 1, 2),
+WITH j AS (
+  SELECT estudiante_id,
+         CAST(json_extract_string(regexp_extract(detalles, '^(\\{[^}]*\\})', 1), '$.curso') AS BIGINT) AS curso_id
+  FROM activity WHERE estudiante_id IS NOT NULL),
+per AS (
+  SELECT estudiante_id AS student_id, curso_id, count(*) AS n
+  FROM j WHERE curso_id IS NOT NULL GROUP BY 1, 2),
 dom AS (SELECT student_id, curso_id FROM (
   SELECT *, row_number() OVER (PARTITION BY student_id ORDER BY n DESC, curso_id) AS rn FROM per) t WHERE rn = 1),
 tc AS ({trend_sql}),
@@ -59,7 +62,7 @@ FROM g GROUP BY curso_id, trend_id, trend_name
 
 def _trend_by_group_sql() -> str:
     from aulytics.plans.sequences import TREND_CLASSIFICATION_SQL
-    return TREND_BY_GROUP_SQL_TEMPLATE.format(trend_sql=TREND_CLASSIFICATION_SQL)
+    return TREND_BY_GROUP_SQL_TEMPLATE.replace("{trend_sql}", TREND_CLASSIFICATION_SQL)
 
 
 TREND_BY_GROUP_SQL = _trend_by_group_sql()
