@@ -385,3 +385,46 @@ UNION ALL SELECT 'tp', tp FROM m UNION ALL SELECT 'fp', fp FROM m
 UNION ALL SELECT 'tn', tn FROM m UNION ALL SELECT 'fn', fn FROM m
 UNION ALL SELECT 'n', n FROM m
 """
+
+
+CLASS_DISTRIBUTION_SQL = "WITH snap AS (" + _snapshot_sql() + f"""),
+l AS (
+  SELECT 'career' AS label_set, ({_CAREER_CASE})::INTEGER AS class_id FROM snap
+  UNION ALL SELECT 'trend', ({_TREND_STATS_CASE})::INTEGER FROM snap)
+SELECT label_set, class_id,
+       CASE WHEN label_set = 'career' THEN {_CAREER_NAME.format(c='class_id')}
+            ELSE {_TREND_NAME.format(c='class_id')} END AS class_name,
+       count(*)::BIGINT AS count,
+       (count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY label_set))::DOUBLE AS percent
+FROM l GROUP BY label_set, class_id
+"""
+
+
+def _trend_labels_sql() -> str:
+    from aulytics.plans.sequences import TREND_CLASSIFICATION_SQL
+    return ("WITH snap AS (" + _snapshot_sql() + "),\ntc AS (" + TREND_CLASSIFICATION_SQL + ")\n"
+            "SELECT snap.student_id, coalesce(tc.trend_id, 1)::INTEGER AS trend_id,\n"
+            "       coalesce(tc.trend_name, 'stable') AS trend_name\n"
+            "FROM snap LEFT JOIN tc ON tc.student_id = snap.student_id")
+
+
+TREND_LABELS_SQL = _trend_labels_sql()
+
+
+def _coherence_sql() -> str:
+    from aulytics.plans.sequences import ANOMALY_SCORES_SQL, TREND_CLASSIFICATION_SQL
+    return ("WITH " + _LATEST_SQL + ",\ntc AS (" + TREND_CLASSIFICATION_SQL + "),\nan AS (" + ANOMALY_SCORES_SQL
+            + """),
+j AS (
+  SELECT latest.student_id, """ + _LEVEL.format(s="latest.score_riesgo") + """ AS risk_level,
+         tc.trend_name, an.score
+  FROM latest JOIN tc ON tc.student_id = latest.student_id JOIN an ON an.student_id = latest.student_id)
+SELECT student_id, 'trend_risk_contradiction' AS rule, 'info' AS severity, 'monitor' AS action, risk_level
+FROM j WHERE trend_name = 'improving' AND risk_level = 'alto'
+UNION ALL
+SELECT student_id, 'lstm_anomaly_not_flagged', 'warning', 'escalate_risk', risk_level
+FROM j WHERE score >= 0.8 AND risk_level <> 'alto'
+""")
+
+
+COHERENCE_VIOLATIONS_SQL = _coherence_sql()

@@ -51,3 +51,41 @@ CASES = [
 def test_matches_sql(spark, request, which, query, sql, key, ordered):
     data_dir = request.getfixturevalue(which)
     assert_matches_sql(query(spark, data_dir), data_dir, sql, key=key, ordered=ordered)
+
+
+MORE = [
+    (R.class_distribution, R.CLASS_DISTRIBUTION_SQL, ["label_set", "class_id"]),
+    (R.trend_labels, R.TREND_LABELS_SQL, ["student_id"]),
+    (R.coherence_violations, R.COHERENCE_VIOLATIONS_SQL, ["student_id", "rule"]),
+]
+
+
+@pytest.mark.parametrize("query,sql,key", MORE, ids=[c[0].__name__ for c in MORE])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_more_matches_sql(spark, request, which, query, sql, key):
+    data_dir = request.getfixturevalue(which)
+    assert_matches_sql(query(spark, data_dir), data_dir, sql, key=key)
+
+
+def test_daily_active_students_approx_within_bound(spark, sf001):
+    exact = {r.day: r.active_students for r in PR.daily_active_students(spark, sf001).collect()}
+    approx = {r.day: r.approx_students for r in PR.daily_active_students_approx(spark, sf001).collect()}
+    assert set(exact) == set(approx)
+    for d, e in exact.items():
+        assert abs(approx[d] - e) <= 0.05 * e + 2
+
+
+def test_grade_quantiles_approx_rank_bound(spark, sf001):
+    import numpy as np
+    vals = np.sort(np.array([r.puntaje for r in spark.read.parquet(f"{sf001}/grades.parquet")
+                             .where("puntaje is not null").select("puntaje").collect()]))
+    n = len(vals)
+    rows = PR.grade_quantiles_approx(spark, sf001).orderBy("p").collect()
+    assert [round(r.p, 1) for r in rows] == [round(0.1 * i, 1) for i in range(1, 10)]
+    prev = -float("inf")
+    for r in rows:
+        below = np.searchsorted(vals, r.value, side="left")
+        at_or_below = np.searchsorted(vals, r.value, side="right")
+        assert below <= r.p * n + 0.01 * n and at_or_below >= r.p * n - 0.01 * n
+        assert r.value >= prev
+        prev = r.value
