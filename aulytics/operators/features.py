@@ -1,11 +1,10 @@
 """Per-student feature blocks and the training table.
 
-Each block is one ``groupBy(student_id)`` with built-in aggregates, so Spark
-runs a partial (map-side) aggregation before the shuffle: a student with a
-huge share of the rows (a shared kiosk account, say) costs one partial row
-per task, never a hot reducer.  Blocks are merged with full outer joins on
-``student_id``; they arrive hash-partitioned on that key, so the merge adds
-no exchange.
+Fact rows of every source are brought to one row shape, unioned, and
+reduced by a single ``groupBy(student_id)`` with conditional built-in
+aggregates.  Spark runs a partial (map-side) aggregation before the one
+shuffle, so a student with a huge share of the rows (a shared kiosk
+account, say) costs one partial row per task, never a hot reducer.
 """
 
 from __future__ import annotations
@@ -30,54 +29,44 @@ STUDENT_FEATURE_COLUMNS = GRADE_FEATURES + ["attendance_pct", "present_count", "
                                             "weekly_study_hours"]
 
 
-def grade_block(grade_facts: DataFrame) -> DataFrame:
-    """grade_mean, sample variance (0 for one value), max, min, count of non-null grades."""
-    g = F.col("grade")
-    return grade_facts.groupBy("student_id").agg(
-        F.avg(g).alias("grade_mean"),
-        F.coalesce(F.var_samp(g), F.when(F.count(g) > 0, F.lit(0.0))).alias("grade_var"),
-        F.max(g).alias("grade_max"),
-        F.min(g).alias("grade_min"),
-        F.count(g).alias("grade_count"))
-
-
-def attendance_block(attendance_facts: DataFrame) -> DataFrame:
-    """Attendance percent, present and absent counts per student."""
-    p = F.col("present")
-    return attendance_facts.groupBy("student_id").agg(
-        (F.avg(p.cast("double")) * 100.0).alias("attendance_pct"),
-        F.sum(p).cast("long").alias("present_count"),
-        (F.count(F.lit(1)) - F.sum(p)).cast("long").alias("absent_count"))
-
-
-def study_block(activity_facts: DataFrame) -> DataFrame:
-    """Weekly study hours: learning minutes / 60 / 15 weeks."""
-    learning = activity_facts.filter(F.col("tipo_actividad").isin(*LEARNING_TYPES))
-    return learning.groupBy("student_id").agg(
-        (F.sum("duracion_minutos") / 60.0 / STUDY_WEEKS).alias("weekly_study_hours"))
-
-
-def merge_blocks(*blocks: DataFrame) -> DataFrame:
-    """Full outer join of per-student blocks on student_id."""
-    out = blocks[0]
-    for b in blocks[1:]:
-        out = out.join(b, "student_id", "full")
-    return out
-
-
 def zero_fill(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*[F.coalesce(F.col(c), F.lit(0).cast(df.schema[c].dataType)).alias(c)
                        if c in columns else F.col(c) for c in df.columns])
 
 
+def _grade_aggs(g: F.Column) -> list[F.Column]:
+    return [F.avg(g).alias("grade_mean"),
+            F.coalesce(F.var_samp(g), F.when(F.count(g) > 0, F.lit(0.0))).alias("grade_var"),
+            F.max(g).alias("grade_max"), F.min(g).alias("grade_min"), F.count(g).alias("grade_count")]
+
+
 def student_features(spark: SparkSession, data_dir: str, student_ids=None) -> DataFrame:
-    """Grade, attendance and learning-activity blocks merged per student, zero-filled."""
-    blocks = merge_blocks(
-        grade_block(loaders.grade_facts(spark, data_dir, student_ids)),
-        attendance_block(loaders.attendance_facts(spark, data_dir, student_ids)),
-        study_block(loaders.activity_facts(spark, data_dir, student_ids)))
-    out = blocks.select("student_id", *STUDENT_FEATURE_COLUMNS)
-    return zero_fill(out, STUDENT_FEATURE_COLUMNS)
+    """Grade, attendance and learning-activity blocks per student, zero-filled.
+
+    The three fact sources are unioned into one row shape and reduced by a
+    single ``groupBy(student_id)`` with per-source conditional aggregates:
+    one shuffle of map-side partial aggregates, instead of three aggregates
+    and two full outer joins.  A student is present when any source has a
+    row for it, exactly as with the outer joins.
+    """
+    null_d, null_i = F.lit(None).cast("double"), F.lit(None).cast("int")
+    g = loaders.grade_facts(spark, data_dir, student_ids).select(
+        "student_id", F.col("grade").cast("double").alias("grade"), null_i.alias("present"),
+        null_d.alias("minutes"), F.lit(0).alias("src"))
+    t = loaders.attendance_facts(spark, data_dir, student_ids).select(
+        "student_id", null_d.alias("grade"), F.col("present"), null_d.alias("minutes"), F.lit(1).alias("src"))
+    v = (loaders.activity_facts(spark, data_dir, student_ids)
+         .filter(F.col("tipo_actividad").isin(*LEARNING_TYPES))
+         .select("student_id", null_d.alias("grade"), null_i.alias("present"),
+                 F.col("duracion_minutos").alias("minutes"), F.lit(2).alias("src")))
+    p = F.col("present")
+    out = g.unionByName(t).unionByName(v).groupBy("student_id").agg(
+        *_grade_aggs(F.col("grade")),
+        (F.avg(p.cast("double")) * 100.0).alias("attendance_pct"),
+        F.sum(p).cast("long").alias("present_count"),
+        (F.count(p) - F.coalesce(F.sum(p), F.lit(0))).cast("long").alias("absent_count"),
+        (F.sum("minutes") / 60.0 / STUDY_WEEKS).alias("weekly_study_hours"))
+    return zero_fill(out.select("student_id", *STUDENT_FEATURE_COLUMNS), STUDENT_FEATURE_COLUMNS)
 
 
 def submission_stats(spark: SparkSession, data_dir: str, student_ids=None) -> DataFrame:
@@ -101,9 +90,31 @@ def snapshot_students(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade and submission aggregates merged, restricted to students, zero-filled."""
-    blocks = merge_blocks(grade_block(loaders.grade_facts(spark, data_dir)),
-                          submission_stats(spark, data_dir))
+    """Grade and submission aggregates per student, restricted to students, zero-filled.
+
+    Grade facts and delivered assignments are unioned into one row shape and
+    reduced by a single ``groupBy(student_id)`` (one partially aggregated
+    shuffle); a student is present when either source has a row for it.
+    """
+    null_d, null_s = F.lit(None).cast("double"), F.lit(None).cast("string")
+    g = loaders.grade_facts(spark, data_dir).select(
+        "student_id", F.col("grade").cast("double").alias("grade"), F.lit(False).alias("is_sub"),
+        null_d.alias("attempts"), null_d.alias("days"), null_d.alias("lookups"), null_s.alias("estado"))
+    a = read_table(spark, data_dir, "assignments").filter(
+        F.col("estudiante_id").isNotNull() & F.col("fecha_entrega").isNotNull())
+    sub = a.select(F.col("estudiante_id").alias("student_id"), null_d.alias("grade"), F.lit(True).alias("is_sub"),
+                   F.col("intentos").cast("double").alias("attempts"),
+                   whole_days_between("fecha_entrega", "fecha_inicio").cast("double").alias("days"),
+                   F.col("consultas_material").cast("double").alias("lookups"), "estado")
+    sub_rows = F.col("is_sub")
+    blocks = g.unionByName(sub).groupBy("student_id").agg(
+        *_grade_aggs(F.col("grade")),
+        F.count(F.when(sub_rows, 1)).alias("n_assignments"),
+        F.avg("attempts").alias("mean_attempts"),
+        F.avg("days").alias("mean_delivery_days"),
+        F.avg("lookups").alias("mean_material_lookups"),
+        F.count(F.when(F.col("estado") == "entregado", 1)).alias("delivered_count"),
+        F.count(F.when(F.col("estado") == "calificado", 1)).alias("graded_count"))
     students = snapshot_students(spark, data_dir)
     out = blocks.join(students, "student_id", "left_semi").select("student_id", *SNAPSHOT_FEATURES)
     return zero_fill(out, SNAPSHOT_FEATURES)
