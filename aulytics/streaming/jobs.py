@@ -67,6 +67,17 @@ def activity_stream_learning_minutes(spark: SparkSession, data_dir: str, source:
     return latest_rows(spark, changes, ["student_id", "day"], LEARNING_SCHEMA)
 
 
+# Reference SQL: the final table equals this aggregate over the whole log.
+LEARNING_MINUTES_SQL = """
+WITH a AS (SELECT DISTINCT * FROM activity WHERE estudiante_id IS NOT NULL)
+SELECT estudiante_id AS student_id, (fecha_hora AT TIME ZONE 'UTC')::DATE AS day, count(*)::BIGINT AS events,
+       coalesce(sum(CASE WHEN tipo_actividad IN ('leccion_vista', 'tarea_completada', 'foro_participacion',
+                                                 'prueba_realizada') THEN duracion_minutos END), 0)::DOUBLE
+         AS learning_minutes
+FROM a GROUP BY 1, 2
+"""
+
+
 # ---------------------------------------------------------------- daily attendance
 
 ATTENDANCE_SCHEMA = T.StructType([
@@ -101,6 +112,15 @@ def attendance_stream_daily(spark: SparkSession, data_dir: str, source: str | No
                         (F.col("present") * 100.0 / F.col("records")).alias("rate"), "students")
 
 
+ATTENDANCE_DAILY_SQL = """
+SELECT (fecha_asistencia AT TIME ZONE 'UTC')::DATE AS day, count(*)::BIGINT AS records,
+       count(*) FILTER (WHERE estado = 'presente')::BIGINT AS present,
+       (count(*) FILTER (WHERE estado = 'presente') * 100.0 / count(*))::DOUBLE AS rate,
+       count(DISTINCT estudiante_id)::BIGINT AS students
+FROM attendance WHERE estudiante_id IS NOT NULL GROUP BY 1
+"""
+
+
 # ---------------------------------------------------------------- risk alerts
 
 ALERT_SCHEMA = T.StructType([
@@ -419,3 +439,12 @@ def risk_predictions_upsert(spark: SparkSession, data_dir: str, source: str | No
 
     run_to_end(src.writeStream.foreachBatch(merge), ckpt)
     return current_risk(spark, changes)
+
+
+CURRENT_RISK_SQL = """
+SELECT estudiante_id AS student_id, id AS prediction_id, score_riesgo,
+       CASE WHEN score_riesgo IS NULL THEN NULL WHEN score_riesgo >= 0.70 THEN 'alto'
+            WHEN score_riesgo >= 0.40 THEN 'medio' ELSE 'bajo' END AS risk_level, fecha_prediccion, modelo
+FROM (SELECT *, row_number() OVER (PARTITION BY estudiante_id ORDER BY fecha_prediccion DESC, id DESC) AS rn
+      FROM risk_predictions WHERE estudiante_id IS NOT NULL) t WHERE rn = 1
+"""

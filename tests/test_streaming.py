@@ -50,29 +50,11 @@ def _two_phase(run, table_file, scratch, n=6, order=None):
     return run(landing, os.path.join(scratch, "out"))
 
 
-LEARNING_SQL = """
-WITH a AS (SELECT DISTINCT * FROM activity WHERE estudiante_id IS NOT NULL)
-SELECT estudiante_id AS student_id, (fecha_hora AT TIME ZONE 'UTC')::DATE AS day, count(*)::BIGINT AS events,
-       coalesce(sum(CASE WHEN tipo_actividad IN ('leccion_vista', 'tarea_completada', 'foro_participacion',
-                                                 'prueba_realizada') THEN duracion_minutos END), 0)::DOUBLE
-         AS learning_minutes
-FROM a GROUP BY 1, 2
-"""
-
-ATTENDANCE_SQL = """
-SELECT (fecha_asistencia AT TIME ZONE 'UTC')::DATE AS day, count(*)::BIGINT AS records,
-       count(*) FILTER (WHERE estado = 'presente')::BIGINT AS present,
-       (count(*) FILTER (WHERE estado = 'presente') * 100.0 / count(*))::DOUBLE AS rate,
-       count(DISTINCT estudiante_id)::BIGINT AS students
-FROM attendance WHERE estudiante_id IS NOT NULL GROUP BY 1
-"""
-
-
 def test_learning_minutes_stream_any_order(spark, odd, scratch):
     def run(src, out):
         return jobs.activity_stream_learning_minutes(spark, odd, source=src, out_dir=out, max_files_per_trigger=1)
     got = _two_phase(run, os.path.join(odd, "activity.parquet"), scratch)
-    assert_matches_sql(got, odd, LEARNING_SQL, key=["student_id", "day"])
+    assert_matches_sql(got, odd, jobs.LEARNING_MINUTES_SQL, key=["student_id", "day"])
 
 
 def test_learning_minutes_stream_with_watermark(spark, sf001, scratch):
@@ -81,14 +63,14 @@ def test_learning_minutes_stream_with_watermark(spark, sf001, scratch):
         return jobs.activity_stream_learning_minutes(spark, sf001, source=src, out_dir=out,
                                                      max_files_per_trigger=1, max_lateness="11 days")
     got = _two_phase(run, os.path.join(sf001, "activity.parquet"), scratch)
-    assert_matches_sql(got, sf001, LEARNING_SQL, key=["student_id", "day"])
+    assert_matches_sql(got, sf001, jobs.LEARNING_MINUTES_SQL, key=["student_id", "day"])
 
 
 def test_attendance_stream(spark, sf001, scratch):
     def run(src, out):
         return jobs.attendance_stream_daily(spark, sf001, source=src, out_dir=out, max_files_per_trigger=1)
     got = _two_phase(run, os.path.join(sf001, "attendance.parquet"), scratch)
-    assert_matches_sql(got, sf001, ATTENDANCE_SQL, key=["day"])
+    assert_matches_sql(got, sf001, jobs.ATTENDANCE_DAILY_SQL, key=["day"])
 
 
 def test_risk_alert_stream_out_of_order(spark, odd, scratch):
@@ -125,15 +107,6 @@ def test_incremental_features_restart_and_replay(spark, odd, scratch):
     assert_matches_sql(got, odd, PF.STUDENT_FEATURES_SQL, key=["student_id"], tol=1e-9)
 
 
-CURRENT_RISK_SQL = """
-SELECT estudiante_id AS student_id, id AS prediction_id, score_riesgo,
-       CASE WHEN score_riesgo IS NULL THEN NULL WHEN score_riesgo >= 0.70 THEN 'alto'
-            WHEN score_riesgo >= 0.40 THEN 'medio' ELSE 'bajo' END AS risk_level, fecha_prediccion, modelo
-FROM (SELECT *, row_number() OVER (PARTITION BY estudiante_id ORDER BY fecha_prediccion DESC, id DESC) AS rn
-      FROM risk_predictions WHERE estudiante_id IS NOT NULL) t WHERE rn = 1
-"""
-
-
 def test_risk_upsert_idempotent(spark, odd, scratch):
     landing = os.path.join(scratch, "landing")
     out = os.path.join(scratch, "out")
@@ -142,7 +115,7 @@ def test_risk_upsert_idempotent(spark, odd, scratch):
     # The same batch delivered a second time.
     _land(parts[:1], landing, start=10)
     got = jobs.risk_predictions_upsert(spark, odd, source=landing, out_dir=out, max_files_per_trigger=1)
-    assert_matches_sql(got, odd, CURRENT_RISK_SQL, key=["student_id"])
+    assert_matches_sql(got, odd, jobs.CURRENT_RISK_SQL, key=["student_id"])
 
 
 def test_sequence_anomaly_cases():
