@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import math
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -27,26 +28,53 @@ def positive_probability(df: DataFrame, prob_col: str = "probability") -> F.Colu
 
 
 def weighted_metrics(df: DataFrame, label: str, pred: str) -> dict[str, float]:
-    """Accuracy and support-weighted precision, recall and F1 (0 on 0/0)."""
-    per = (df.groupBy(F.col(label).alias("c")).agg(F.count(F.lit(1)).alias("support"))
-             .join(df.groupBy(F.col(pred).alias("c")).agg(F.count(F.lit(1)).alias("predicted")), "c", "full")
-             .join(df.filter(F.col(label) == F.col(pred)).groupBy(F.col(label).alias("c"))
-                     .agg(F.count(F.lit(1)).alias("tp")), "c", "left")
-             .na.fill(0)).collect()
-    n = sum(r["support"] for r in per)
+    """Accuracy and support-weighted precision, recall and F1 (0 on 0/0).
+
+    One aggregate of (label, prediction) counts; the confusion table has at
+    most classes^2 rows, so it is read on the driver.
+    """
+    cells = df.groupBy(F.col(label).cast("double").alias("y"), F.col(pred).cast("double").alias("p")) \
+              .agg(F.count(F.lit(1)).alias("c")).collect()
+    n = sum(r["c"] for r in cells)
     if n == 0:
         return {"accuracy": 0.0, "precision": 0.0, "recall": 0.0, "f1": 0.0}
-    acc = sum(r["tp"] for r in per) / n
+    support, predicted, hits = {}, {}, {}
+    for r in cells:
+        support[r["y"]] = support.get(r["y"], 0) + r["c"]
+        predicted[r["p"]] = predicted.get(r["p"], 0) + r["c"]
+        if r["y"] == r["p"]:
+            hits[r["y"]] = hits.get(r["y"], 0) + r["c"]
+    acc = sum(hits.values()) / n
     prec = rec = f1 = 0.0
-    for r in per:
-        p = r["tp"] / r["predicted"] if r["predicted"] else 0.0
-        q = r["tp"] / r["support"] if r["support"] else 0.0
+    for c, sup in support.items():
+        tp = hits.get(c, 0)
+        p = tp / predicted[c] if predicted.get(c) else 0.0
+        q = tp / sup if sup else 0.0
         f = 2 * p * q / (p + q) if p + q else 0.0
-        w = r["support"] / n
+        w = sup / n
         prec, rec, f1 = prec + w * p, rec + w * q, f1 + w * f
     return {"accuracy": acc, "precision": prec, "recall": rec, "f1": f1}
 
 
+ROWS_PER_PARTITION = 100_000
+
+
+def sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Cache ``df`` and coalesce it to about ``rows_per_partition`` rows per partition.
+
+    Only ever reduces the partition count (no shuffle): small training sets
+    stop paying per-task scheduling for every tree level, large ones keep
+    their parallelism.
+    """
+    df = df.cache()
+    n = df.count()
+    target = max(1, math.ceil(n / rows_per_partition))
+    if df.rdd.getNumPartitions() > target:
+        df = df.coalesce(target).cache()
+        df.count()
+    return df
+
+
 def binary_counts(df: DataFrame, label: str, pred: str) -> dict[str, float]:
     """Positive-class-1 precision, recall, F1, accuracy and confusion counts."""
     a, p = F.col(label), F.col(pred)

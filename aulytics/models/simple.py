@@ -94,7 +94,7 @@ def train_simple_models(spark: SparkSession, data_dir: str, trees: int = 50, dep
         data = complete_rows(snap, spec)
         b = hash_bucket(F.concat_ws(":", F.col("student_id").cast("string"),
                                     F.coalesce(F.col("perf_mean").cast("string"), F.lit("null"))))
-        data = data.withColumn("_test", b >= 80).cache()
+        data = common.sized(data.withColumn("_test", b >= 80))
         train, test = data.filter(~F.col("_test")), data.filter(F.col("_test"))
         n_train, n_test = train.count(), test.count()
         model, scored = fit_and_score(spec, train, test, trees, depth)

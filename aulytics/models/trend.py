@@ -83,7 +83,7 @@ class TrendModel:
 def fit_trend(train: DataFrame, features: list[str] = TREND_FEATURES, iters: int = 50, depth: int = 5,
               seed: int = common.SEED) -> TrendModel:
     cleaning, clean = fit_cleaning(train, features, "label")
-    data = common.assemble(clean, cleaning.kept).cache()
+    data = common.sized(common.assemble(clean, cleaning.kept))
     present = sorted(r[0] for r in data.select("label").distinct().collect())
     per = {}
     for k in present:

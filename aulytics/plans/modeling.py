@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import statistics
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
@@ -207,20 +208,23 @@ def feature_importance_report(spark: SparkSession, data_dir: str, top: int = 10)
 
 
 def cross_validation_report(spark: SparkSession, data_dir: str, k: int = 5,
-                            cv_boost_rounds: int = 30) -> DataFrame:
+                            cv_boost_rounds: int = 30, parallelism: int = 5) -> DataFrame:
     """Five-fold CV of the risk, trend and progress models with the full cleaning per fold.
 
-    Boosted models use ``cv_boost_rounds`` rounds here (the trained models use
-    more) so that the k refits stay affordable.
+    Folds are independent Spark jobs and run ``parallelism`` at a time from
+    driver threads (as ``CrossValidator(parallelism=...)`` does).  Boosted
+    models use ``cv_boost_rounds`` rounds here (the trained models use more)
+    so that the k refits stay affordable.
     """
     out = job_dir(spark, data_dir, "cross_validation")
     snap = stored_training_snapshot(spark, data_dir)
-    rows, sizes = [], {}
     risk_rows = assign_folds(with_binary_target(snap), "label", k).cache()
     trend_rows = assign_folds(snap.withColumn("label", rules.trend_from_stats("grade_mean", "grade_var",
                                                                               "grade_count")), "label", k).cache()
     prog_rows = assign_folds(snap.withColumn("_one", F.lit(0)), "_one", k).cache()
-    for fold in range(k):
+
+    def one_fold(fold: int):
+        rows = []
         tr, te = risk_rows.filter(F.col("fold") != fold), risk_rows.filter(F.col("fold") == fold)
         m, _ = risk.fit_risk(tr, MODEL_FEATURES, gbt_iter=cv_boost_rounds)
         scored = m.p_pass(te).withColumn("pred", (F.col("p_pass") >= 0.5).cast("int"))
@@ -230,8 +234,14 @@ def cross_validation_report(spark: SparkSession, data_dir: str, k: int = 5,
         rows += [("trend", n, fold, v) for n, v in common.weighted_metrics(ts, "label", "trend_id").items()]
         pr = _fit_progress_fold(prog_rows.filter(F.col("fold") != fold), prog_rows.filter(F.col("fold") == fold))
         rows += [("progress", n, fold, v) for n, v in pr.items() if n in ("r2", "rmse", "mae")]
-        sizes[fold] = {"risk": te.count(), "trend": trend_rows.filter(F.col("fold") == fold).count(),
-                       "progress": prog_rows.filter(F.col("fold") == fold).count()}
+        size = {"risk": te.count(), "trend": trend_rows.filter(F.col("fold") == fold).count(),
+                "progress": prog_rows.filter(F.col("fold") == fold).count()}
+        return rows, size
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(one_fold, range(k)))
+    rows = [r for fold_rows, _ in results for r in fold_rows]
+    sizes = {fold: size for fold, (_, size) in enumerate(results)}
     for x in (risk_rows, trend_rows, prog_rows):
         x.unpersist()
     summary = []
@@ -267,27 +277,42 @@ GRID_TREES = (50, 100, 200)
 GRID_DEPTH = (5, 10, 20)
 
 
-def hyperparameter_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Grid search of forest size and depth by stratified k-fold weighted F1; refit the best."""
+def hyperparameter_search(spark: SparkSession, data_dir: str, k: int = 5, parallelism: int = 8) -> DataFrame:
+    """Grid search of forest size and depth by stratified k-fold weighted F1; refit the best.
+
+    Every (fold, setting) fit is an independent Spark job; ``parallelism``
+    of them run at once from driver threads.
+    """
     out = job_dir(spark, data_dir, "hyperparameter_search")
     snap = with_binary_target(stored_training_snapshot(spark, data_dir))
     model_c, clean = fit_cleaning(snap, MODEL_FEATURES, "label")
-    data = common.assemble(assign_folds(clean, "label", k), model_c.kept).cache()
+    data = common.sized(common.assemble(assign_folds(clean, "label", k), model_c.kept))
+    splits = {f: (common.sized(data.filter(F.col("fold") != f)), common.sized(data.filter(F.col("fold") == f)))
+              for f in range(k)}
+
+    def score(task):
+        fold, trees, depth = task
+        tr, te = splits[fold]
+        m = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=common.SEED, labelCol="label").fit(tr)
+        return (trees, depth), common.weighted_metrics(m.transform(te), "label", "prediction")["f1"]
+
+    tasks = [(f, t, d) for f in range(k) for t in GRID_TREES for d in GRID_DEPTH]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(score, tasks))
     scores = {}
-    for fold in range(k):
-        tr, te = data.filter(F.col("fold") != fold), data.filter(F.col("fold") == fold)
-        for trees in GRID_TREES:
-            for depth in GRID_DEPTH:
-                m = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=common.SEED,
-                                           labelCol="label").fit(tr)
-                f1 = common.weighted_metrics(m.transform(te), "label", "prediction")["f1"]
-                scores.setdefault((trees, depth), []).append(f1)
-    rows = [(t, d, statistics.fmean(v), statistics.pstdev(v)) for (t, d), v in scores.items()]
+    for key, f1 in results:
+        scores.setdefault(key, []).append(f1)
+    rows = [(t, d, statistics.fmean(v), statistics.pstdev(v)) for (t, d), v in sorted(scores.items())]
     best = sorted(rows, key=lambda r: (-r[2], r[0], r[1]))[0]
     final = RandomForestClassifier(numTrees=best[0], maxDepth=best[1], seed=common.SEED,
                                    labelCol="label").fit(data)
     final.write().overwrite().save(f"{out}/best_model")
+    for tr, te in splits.values():
+        tr.unpersist()
+        te.unpersist()
+    common.write_json(spark, f"{out}/best", {"num_trees": best[0], "max_depth": best[1], "mean_f1": best[2],
+                                             "features": model_c.kept, "cleaning": model_c.to_dict()})
     data.unpersist()
-    result = [(t, d, m, s, (t, d) == (best[0], best[1])) for t, d, m, s in rows]
+    result = [(t, d, m, s_, (t, d) == (best[0], best[1])) for t, d, m, s_ in rows]
     return spark.createDataFrame(result, "num_trees int, max_depth int, mean_score double, "
                                          "std_score double, best boolean")
