@@ -5,7 +5,9 @@ ordered by (fecha_calificacion, grade id) -- a total order, so results never
 depend on partitioning.  Everything is computed from one window pass
 (``row_number``/``lag``/``lead`` over ``partitionBy(student_id)``, which only
 needs a sort, no collected arrays) followed by one ``groupBy(student_id)``
-that reuses the window's partitioning (no second exchange).
+that reuses the window's partitioning (no second exchange).  When one
+student holds more grades than a task should sort, positions come from a
+distributed global rank instead, which splits that student across tasks.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from aulytics.functions import rules
+from aulytics.operators.ranking import with_global_rank
 from aulytics.sources import loaders
 
 ANOMALY_TYPES = ("spike_down", "spike_up", "volatility", "drift")
@@ -29,8 +32,57 @@ def sequence_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return f.filter(F.col("grade").isNotNull() & F.col("fecha_calificacion").isNotNull())
 
 
-def sequence_points(facts: DataFrame, divisor: float = 1.0) -> DataFrame:
-    """Per grade: position ``seq`` (0-based), length ``n``, and neighbours on the given scale."""
+# Above this many grades for one student, positions come from a distributed rank.
+MAX_ROWS_PER_KEY = 2_000_000
+
+
+def sequence_points(facts: DataFrame, divisor: float = 1.0,
+                    max_rows_per_key: int = MAX_ROWS_PER_KEY) -> DataFrame:
+    """Per grade: position ``seq`` (0-based), length ``n``, and neighbours on the given scale.
+
+    A window partitioned by student sorts each student's grades in one task.
+    When the largest student (a checked count, one partially aggregated
+    pass) has more than ``max_rows_per_key`` grades, the skew-safe form is
+    used instead: see :func:`ranked_sequence_points`.
+    """
+    biggest = facts.groupBy("student_id").count().agg(F.max("count")).collect()[0][0] or 0
+    if biggest > max_rows_per_key:
+        return ranked_sequence_points(facts, divisor)
+    return window_sequence_points(facts, divisor)
+
+
+def ranked_sequence_points(facts: DataFrame, divisor: float = 1.0) -> DataFrame:
+    """Sequence points without gathering any student in one task.
+
+    Grades are ranked by (student, time, id) with the distributed global
+    rank (a range-partitioned sort splits a hot student across tasks);
+    neighbours are equi-joins on the unique rank, and each student's first
+    rank and length come from partially aggregated ``min``/``count`` joined
+    back (AQE splits a skewed join partition).
+    """
+    g = F.col("grade") / F.lit(divisor) if divisor != 1.0 else F.col("grade")
+    pts = facts.select("student_id", "grade_id", "fecha_calificacion", g.alias("g"))
+    ranked = with_global_rank(pts, [F.col("student_id"), F.col("fecha_calificacion"), F.col("grade_id")], "r")
+    heads = ranked.groupBy("student_id").agg(F.min("r").alias("r0"), F.count(F.lit(1)).alias("n"))
+
+    def shifted(offset: int, name: str) -> DataFrame:
+        return ranked.select((F.col("r") + offset).alias("r"), F.col("student_id").alias(f"_s_{name}"),
+                             F.col("g").alias(name))
+
+    out = ranked
+    for offset, name in ((1, "prev"), (2, "prev2"), (-1, "next")):
+        out = out.join(shifted(offset, name), "r", "left")
+    out = out.join(heads, "student_id")
+
+    def same(name: str) -> F.Column:
+        return F.when(F.col(f"_s_{name}") == F.col("student_id"), F.col(name))
+
+    return out.select("student_id", "g", "fecha_calificacion", (F.col("r") - F.col("r0")).alias("seq"), "n",
+                      same("prev").alias("prev"), same("prev2").alias("prev2"), same("next").alias("next"))
+
+
+def window_sequence_points(facts: DataFrame, divisor: float = 1.0) -> DataFrame:
+    """Sequence points from one window pass per student (row_number, lag, lead)."""
     order = Window.partitionBy("student_id").orderBy("fecha_calificacion", "grade_id")
     whole = Window.partitionBy("student_id")
     g = F.col("grade") / F.lit(divisor) if divisor != 1.0 else F.col("grade")
@@ -77,8 +129,8 @@ def sequence_summary(points: DataFrame, inflection_threshold: float = 0.5) -> Da
 
 
 def summaries(spark: SparkSession, data_dir: str, divisor: float = 1.0,
-              inflection_threshold: float = 0.5) -> DataFrame:
-    return sequence_summary(sequence_points(sequence_facts(spark, data_dir), divisor),
+              inflection_threshold: float = 0.5, max_rows_per_key: int = MAX_ROWS_PER_KEY) -> DataFrame:
+    return sequence_summary(sequence_points(sequence_facts(spark, data_dir), divisor, max_rows_per_key),
                             inflection_threshold)
 
 

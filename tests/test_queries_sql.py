@@ -89,3 +89,36 @@ def test_grade_quantiles_approx_rank_bound(spark, sf001):
         assert below <= r.p * n + 0.01 * n and at_or_below >= r.p * n - 0.01 * n
         assert r.value >= prev
         prev = r.value
+
+
+ADDED = [
+    (S.anomaly_recommendation, S.ANOMALY_RECOMMENDATION_SQL, ["student_id"]),
+    (S.progress_forecast, S.PROGRESS_FORECAST_SQL, ["student_id"]),
+]
+
+
+@pytest.mark.parametrize("query,sql,key", ADDED, ids=[c[0].__name__ for c in ADDED])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_added_matches_sql(spark, request, which, query, sql, key):
+    data_dir = request.getfixturevalue(which)
+    assert_matches_sql(query(spark, data_dir), data_dir, sql, key=key)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_skew_safe_sequence_points_agree(spark, request, which):
+    from aulytics.operators import sequences as seq
+    data_dir = request.getfixturevalue(which)
+    cols = ["student_id", "n", "mean", "var_pop", "slope_raw", "last", "prev_last", "first_step", "last_step",
+            "last_minus_third", "first_half_mean", "second_half_mean", "mean_before_last", "inflections",
+            "n_inflections"]
+    window = seq.summaries(spark, data_dir, 10.0).select(*cols).toPandas().sort_values("student_id")
+    ranked = seq.summaries(spark, data_dir, 10.0, max_rows_per_key=0).select(*cols).toPandas() \
+        .sort_values("student_id")
+    assert len(window) == len(ranked)
+    for c in cols:
+        a, b = window[c].tolist(), ranked[c].tolist()
+        for x, y in zip(a, b):
+            if isinstance(x, float) or isinstance(y, float):
+                assert (x != x and y != y) or x == pytest.approx(y, rel=1e-9, abs=1e-9), c
+            else:
+                assert list(x) == list(y) if hasattr(x, "__len__") else x == y, c
