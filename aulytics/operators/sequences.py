@@ -19,6 +19,7 @@ from pyspark.sql.window import Window
 from aulytics.functions import rules
 from aulytics.operators.ranking import with_global_rank
 from aulytics.sources import loaders
+from aulytics.sources.tables import read_table
 
 ANOMALY_TYPES = ("spike_down", "spike_up", "volatility", "drift")
 # What the detector recommends for each anomaly type.
@@ -32,21 +33,28 @@ def sequence_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return f.filter(F.col("grade").isNotNull() & F.col("fecha_calificacion").isNotNull())
 
 
-# Above this many grades for one student, positions come from a distributed rank.
-MAX_ROWS_PER_KEY = 2_000_000
+# Above this many assignments for one student, positions come from a distributed rank.
+MAX_ROWS_PER_KEY = 500_000
 
 
-def sequence_points(facts: DataFrame, divisor: float = 1.0,
-                    max_rows_per_key: int = MAX_ROWS_PER_KEY) -> DataFrame:
+def largest_student_load(spark: SparkSession, data_dir: str) -> int:
+    """Most assignments held by one student: a cheap probe for a hot key in the grade facts.
+
+    Every grade belongs to an assignment, so one narrow column of the
+    assignments table (no join) reveals a student who would dominate a
+    per-student sort; the count is partially aggregated.
+    """
+    a = read_table(spark, data_dir, "assignments").filter(F.col("estudiante_id").isNotNull())
+    return a.groupBy("estudiante_id").count().agg(F.max("count")).collect()[0][0] or 0
+
+
+def sequence_points(facts: DataFrame, divisor: float = 1.0, skew_safe: bool = False) -> DataFrame:
     """Per grade: position ``seq`` (0-based), length ``n``, and neighbours on the given scale.
 
-    A window partitioned by student sorts each student's grades in one task.
-    When the largest student (a checked count, one partially aggregated
-    pass) has more than ``max_rows_per_key`` grades, the skew-safe form is
-    used instead: see :func:`ranked_sequence_points`.
+    The window form sorts each student's grades in one task; ``skew_safe``
+    switches to :func:`ranked_sequence_points`, which never does.
     """
-    biggest = facts.groupBy("student_id").count().agg(F.max("count")).collect()[0][0] or 0
-    if biggest > max_rows_per_key:
+    if skew_safe:
         return ranked_sequence_points(facts, divisor)
     return window_sequence_points(facts, divisor)
 
@@ -130,7 +138,9 @@ def sequence_summary(points: DataFrame, inflection_threshold: float = 0.5) -> Da
 
 def summaries(spark: SparkSession, data_dir: str, divisor: float = 1.0,
               inflection_threshold: float = 0.5, max_rows_per_key: int = MAX_ROWS_PER_KEY) -> DataFrame:
-    return sequence_summary(sequence_points(sequence_facts(spark, data_dir), divisor, max_rows_per_key),
+    """Per-student sequence statistics; the skew-safe form when one student is too large."""
+    skew_safe = largest_student_load(spark, data_dir) > max_rows_per_key
+    return sequence_summary(sequence_points(sequence_facts(spark, data_dir), divisor, skew_safe),
                             inflection_threshold)
 
 
