@@ -24,9 +24,11 @@ def iqr_filter(df: DataFrame, columns: list[str], k: float = 1.5,
     A null value drops its row.  Returns the survivors and per-column bounds.
     """
     cur = cut_lineage(df) if materialize else df
+    # Filters only remove rows, so the first count bounds every later pass.
+    bound = cur.count()
     report = []
     for c in columns:
-        q1, q3 = exact_quantiles(cur.select(c), [c], [0.25, 0.75])[c]
+        q1, q3 = exact_quantiles(cur.select(c), [c], [0.25, 0.75], known_rows=bound)[c]
         if q1 is None:
             cur = cur.filter(F.lit(False))
             report.append({"column": c, "q1": None, "q3": None, "low": None, "high": None})

@@ -60,9 +60,14 @@ def _sorted_order_statistics(df: DataFrame, column: str, probs: list[float]) ->
 
 
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
-                    in_memory_rows: int = IN_MEMORY_ROWS) -> dict[str, list[float | None]]:
-    """Exact interpolated quantiles of each column over its non-null values."""
-    n_rows = df.count()
+                    in_memory_rows: int = IN_MEMORY_ROWS,
+                    known_rows: int | None = None) -> dict[str, list[float | None]]:
+    """Exact interpolated quantiles of each column over its non-null values.
+
+    ``known_rows`` (an upper bound on the rows of ``df``) skips the count
+    that picks the strategy.
+    """
+    n_rows = df.count() if known_rows is None else known_rows
     if n_rows <= in_memory_rows:
         aggs = [F.percentile(F.col(c).cast("double"), F.array(*[F.lit(p) for p in probs])).alias(c)
                 for c in columns]
