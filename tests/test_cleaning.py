@@ -69,3 +69,16 @@ def test_label_encode_rejects_unseen(spark):
     bad = spark.createDataFrame([("c",)], "v string")
     with pytest.raises(Exception):
         cleaning.apply_codes(bad, "v", codes, "code").collect()
+
+
+def test_sorted_quantiles_match_in_memory(spark, odd):
+    from aulytics.operators.quantiles import exact_quantiles
+    users = spark.read.parquet(f"{odd}/users.parquet").repartition(5)
+    cols = ["desempeno_promedio", "tareas_completadas", "actividad_hoy"]
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
+    small = exact_quantiles(users, cols, probs)
+    large = exact_quantiles(users, cols, probs, in_memory_rows=0)
+    for c in cols:
+        assert large[c] == pytest.approx(small[c], rel=1e-12), c
+    empty = users.filter(F.lit(False))
+    assert exact_quantiles(empty, ["desempeno_promedio"], [0.5], in_memory_rows=0)["desempeno_promedio"] == [None]
