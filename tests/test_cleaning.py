@@ -63,6 +63,7 @@ def test_clean_training_table_keeps_labels(spark, sf001):
 
 def test_label_encode_rejects_unseen(spark):
     from aulytics.operators import cleaning
+    # Made-up category values.
     df = spark.createDataFrame([("a",), ("b",), (None,)], "v string")
     codes = cleaning.fit_codes(df, "v")
     assert codes == {"a": 0, "b": 1, "nan": 2}

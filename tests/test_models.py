@@ -49,6 +49,7 @@ def test_silhouette_matches_brute_force(spark):
 
 
 def test_inverse_distance_vote_zero_distance(spark):
+    # Made-up neighbour lists: student 1 has a neighbour at distance 0.
     nn = spark.createDataFrame([(1, 2, 0, 0.0, 1), (1, 3, 1, 2.0, 2), (9, 4, 0, 1.0, 1), (9, 5, 1, 3.0, 2)],
                                "id long, nid long, ngrp long, d double, rank int")
     got = {(r.student_id, r.career_id): r.probability for r in career.inverse_distance_vote(nn).collect()}
