@@ -388,7 +388,9 @@ def student_features_incremental(spark: SparkSession, data_dir: str, sources: di
                             max_files_per_trigger)
 
     events = _feature_events(spark, data_dir, stream("grades"), stream("attendance"), stream("activity"))
-    run_to_end(_sums(events).writeStream.outputMode("update").foreachBatch(changelog_writer(changes)), ckpt)
+    batches = changes.rsplit("/", 1)[0] + "/batches"
+    run_to_end(_sums(events).writeStream.outputMode("update")
+               .foreachBatch(changelog_writer(changes, batches)), ckpt)
     if not _exists(spark, changes):
         return spark.createDataFrame([], FEATURE_SCHEMA)
     return features_from_sums(latest_rows(spark, changes, ["student_id"], _SUMS))

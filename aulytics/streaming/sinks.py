@@ -9,6 +9,7 @@ rows marked deleted.  Compacting old batches is a plain rewrite of that view.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,10 +36,20 @@ def table_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(src)
 
 
-def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function writing each batch to its own partition (overwrite = idempotent)."""
+def changelog_writer(path: str, batch_log: str | None = None) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function writing each batch to its own partition (overwrite = idempotent).
+
+    With ``batch_log``, a one-row record (batch id, rows written, time) of
+    each processed batch is kept as well, also overwritten per batch id.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        if batch_log:
+            written = batch.sparkSession.read.parquet(f"{path}/batch_id={batch_id}").count()
+            batch.sparkSession.createDataFrame(
+                [(int(batch_id), int(written), _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))],
+                "batch bigint, rows bigint, written_at timestamp") \
+                .coalesce(1).write.mode("overwrite").parquet(f"{batch_log}/batch_id={batch_id}")
     return write
 
 
