@@ -216,19 +216,29 @@ def inflection_points(spark: SparkSession, data_dir: str, threshold: float = 0.5
              .select("student_id", F.col("inflections").alias("positions"), "n_inflections"))
 
 
+def safe_div(num: F.Column, den: F.Column) -> F.Column:
+    """num / den, null when den is 0.
+
+    Guards such as ``when(den != 0, num / den)`` are not enough: a ratio
+    used several times is computed once, ahead of the guard, and a zero
+    divisor then fails under ANSI arithmetic.
+    """
+    return num / F.when(den != 0, den)
+
+
 def anomaly_columns(s: DataFrame, flag_at: float = 0.6) -> DataFrame:
     """The four closed-form sub-scores, the top type and the verdict (n >= 2)."""
     n, c, p = F.col("n"), F.col("last"), F.col("prev_last")
-    r = F.abs((c - p) / p)
+    r = F.abs(safe_div(c - p, p))
     nonzero = p != 0
     spike_down = F.when(nonzero & (c < p) & (r > 0.7), F.least(F.lit(1.0), r)).otherwise(0.0)
     spike_up = F.when(nonzero & (c > p) & (p < 50) & (r > 0.5), F.least(F.lit(1.0), 0.5 * r)) \
                 .otherwise(0.0)
     mean = F.col("mean")
-    cv = F.col("std_pop") / mean
+    cv = safe_div(F.col("std_pop"), mean)
     volatility = F.when((n >= 3) & (mean > 0) & (cv > 0.3), F.least(F.lit(1.0), cv)).otherwise(0.0)
     a, b = F.col("first_half_mean"), F.col("second_half_mean")
-    loss = (a - b) / a
+    loss = safe_div(a - b, a)
     drift = F.when((n >= 3) & (a > 0) & (loss > 0.15), F.least(F.lit(1.0), loss)).otherwise(0.0)
     scored = s.filter(n >= 2).select(
         "student_id", spike_down.alias("spike_down"), spike_up.alias("spike_up"),

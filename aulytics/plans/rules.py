@@ -330,7 +330,7 @@ def risk_backtest(spark: SparkSession, data_dir: str, fail_below: float = 50.0,
     later = events.select("kind", "score", F.sum("grade").over(w).alias("s"),
                           F.count("grade").over(w).alias("c")).filter(F.col("kind") == 0)
     scored = later.filter(F.col("c") > 0).select(
-        (F.col("s") / F.col("c") < fail_below).cast("int").alias("actual"),
+        (seq.safe_div(F.col("s"), F.col("c")) < fail_below).cast("int").alias("actual"),
         (F.col("score") >= risk_cut).cast("int").alias("predicted"))
     return binary_metrics(scored, "actual", "predicted")
 
@@ -344,7 +344,7 @@ def binary_metrics(df: DataFrame, actual: str, predicted: str) -> DataFrame:
                F.count(F.when((a == 1) & (p == 0), 1)).cast("double").alias("fn"))
 
     def ratio(num, den):
-        return F.when(den > 0, num / den).otherwise(F.lit(0.0))
+        return F.coalesce(seq.safe_div(num, den), F.lit(0.0))
 
     tp, fp, tn, fn = (F.col(x) for x in ("tp", "fp", "tn", "fn"))
     n = tp + fp + tn + fn

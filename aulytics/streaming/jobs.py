@@ -20,7 +20,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from aulytics.functions import rules
 from aulytics.functions.dates import utc_day
 from aulytics.operators.features import LEARNING_TYPES, STUDY_WEEKS
-from aulytics.operators.sequences import ANOMALY_ACTIONS, ANOMALY_TYPES
+from aulytics.operators import sequences as seq
 from aulytics.session import job_dir, path_exists
 from aulytics.sources.tables import SCHEMAS, read_table, table_path
 from aulytics.streaming.sinks import changelog_writer, latest_rows, run_to_end, table_stream
@@ -218,85 +218,52 @@ ANOMALY_SCHEMA = T.StructType([
     T.StructField("anomaly_type", T.StringType()), T.StructField("action", T.StringType())])
 _ANOMALY_OUT = T.StructType([T.StructField("kind", T.StringType())] + ANOMALY_SCHEMA.fields
                             + [T.StructField("previous_flag", T.BooleanType())])
-_GRADES_STATE = T.StructType([
-    T.StructField("ts", T.ArrayType(T.LongType())), T.StructField("ids", T.ArrayType(T.LongType())),
-    T.StructField("grades", T.ArrayType(T.DoubleType())), T.StructField("flag", T.IntegerType())])
-
-
-def sequence_anomaly(g: np.ndarray, flag_at: float = 0.6) -> tuple:
-    """The four anomaly sub-scores of one ordered sequence (n >= 2), with the verdict."""
-    n = len(g)
-    c, p = g[-1], g[-2]
-    r = abs((c - p) / p) if p != 0 else 0.0
-    spike_down = min(1.0, r) if (p != 0 and c < p and r > 0.7) else 0.0
-    spike_up = min(1.0, 0.5 * r) if (p != 0 and c > p and p < 50 and r > 0.5) else 0.0
-    mean = g.mean()
-    volatility = 0.0
-    if n >= 3 and mean > 0:
-        cv = g.std() / mean
-        volatility = min(1.0, cv) if cv > 0.3 else 0.0
-    drift = 0.0
-    if n >= 3:
-        h = n // 2
-        a, b = g[:h].mean(), g[h:].mean()
-        if a > 0 and (a - b) / a > 0.15:
-            drift = min(1.0, (a - b) / a)
-    subs = [float(spike_down), float(spike_up), float(volatility), float(drift)]
-    score = max(subs)
-    top = ANOMALY_TYPES[subs.index(score)]
-    flagged = bool(score >= flag_at)
-    return (*subs, top, score, flagged, top if flagged else None,
-            ANOMALY_ACTIONS[top])
-
-
-def _anomaly_state(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    (student,) = key
-    if state.exists:
-        ts0, ids0, g0, flag0 = state.get
-        ts0, ids0, g0 = np.array(ts0, dtype=np.int64), np.array(ids0, dtype=np.int64), np.array(g0, dtype=float)
-    else:
-        ts0, ids0, g0, flag0 = (np.array([], dtype=np.int64), np.array([], dtype=np.int64),
-                                np.array([], dtype=float), -1)
-    new = pd.concat(list(pdfs), ignore_index=True)
-    ids = np.concatenate([ids0, new["grade_id"].to_numpy(dtype=np.int64)])
-    ts = np.concatenate([ts0, new["ts"].to_numpy(dtype=np.int64)])
-    g = np.concatenate([g0, new["grade"].to_numpy(dtype=float)])
-    ids, keep = np.unique(ids, return_index=True)  # a replayed grade replaces itself
-    ts, g = ts[keep], g[keep]
-    order = np.lexsort((ids, ts))  # grading time, then grade id: late grades land in place
-    ts, ids, g = ts[order], ids[order], g[order]
-    rows = []
-    flag = flag0
-    if len(g) >= 2:
-        v = sequence_anomaly(g)
-        flag = int(v[6])
-        rows.append(("verdict", student, *v, None))
-        if flag0 in (0, 1) and flag != flag0:
-            rows.append(("flip", student, *v, bool(flag0)))
-    state.update((ts.tolist(), ids.tolist(), g.tolist(), flag))
-    yield pd.DataFrame(rows, columns=[f.name for f in _ANOMALY_OUT.fields])
-
 
 def grade_anomaly_stream(spark: SparkSession, data_dir: str, source: str | None = None,
                          out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Each student's anomaly verdict kept current as grades arrive (late grades inserted in place).
+    """Each student's anomaly verdict kept current as grades arrive (late grades land in place).
 
     The grade stream is joined to the assignments table (a stream-static
-    join) to find the student; each student's ordered sequence is the
-    state.  Verdict rows upsert the current table; a 'flip' record is
-    written whenever a student's is_anomaly changes.
+    join) to find the student.  Each micro-batch stores its grade facts
+    (overwritten per batch id, so a replay replaces itself) and recomputes,
+    with the batch sequence engine, only the students it touched, from all
+    their stored facts of this and earlier batches.  A student's sequence
+    therefore lives in stored tables, never in one in-memory state row, and a
+    very active student goes through the engine's skew-safe plan.  Verdict
+    rows upsert the current table; a 'flip' record is written whenever a
+    student's is_anomaly changes.
     """
-    changes, ckpt = _dirs(spark, data_dir, "grade_anomaly", out_dir)
+    base = out_dir or job_dir(spark, data_dir, "streams/grade_anomaly")
+    facts_dir, changes, ckpt = f"{base}/facts", f"{base}/changes", f"{base}/checkpoint"
     src = table_stream(spark, source or table_path(data_dir, "grades"), SCHEMAS["grades"], max_files_per_trigger)
     a = read_table(spark, data_dir, "assignments").filter(F.col("estudiante_id").isNotNull()) \
         .select(F.col("id").alias("_aid"), "estudiante_id")
     facts = (src.filter(F.col("puntaje").isNotNull() & F.col("fecha_calificacion").isNotNull())
                 .join(a, F.col("trabajo_id") == F.col("_aid"), "inner")
-                .select("estudiante_id", F.col("id").alias("grade_id"), F.col("puntaje").alias("grade"),
-                        F.unix_micros("fecha_calificacion").alias("ts")))
-    verdicts = facts.groupBy("estudiante_id").applyInPandasWithState(
-        _anomaly_state, _ANOMALY_OUT, _GRADES_STATE, "append", GroupStateTimeout.NoTimeout)
-    run_to_end(verdicts.writeStream.outputMode("append").foreachBatch(changelog_writer(changes)), ckpt)
+                .select(F.col("estudiante_id").alias("student_id"), F.col("id").alias("grade_id"),
+                        F.col("puntaje").alias("grade"), "fecha_calificacion"))
+    skew_safe = seq.largest_student_load(spark, data_dir) > seq.MAX_ROWS_PER_KEY
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        sp = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{facts_dir}/batch_id={batch_id}")
+        stored = sp.read.parquet(facts_dir).filter(F.col("batch_id") <= batch_id)
+        touched = sp.read.parquet(f"{facts_dir}/batch_id={batch_id}").select("student_id").distinct()
+        history = stored.join(touched, "student_id", "left_semi").drop("batch_id").dropDuplicates(["grade_id"])
+        points = seq.sequence_points(history, 1.0, skew_safe)
+        verdicts = seq.anomaly_columns(seq.sequence_summary(points))
+        rows = verdicts.select(F.lit("verdict").alias("kind"), *[f.name for f in ANOMALY_SCHEMA.fields],
+                               F.lit(None).cast("boolean").alias("previous_flag"))
+        if path_exists(sp, changes):
+            before = sp.read.parquet(changes).filter((F.col("batch_id") < batch_id) & (F.col("kind") == "verdict"))
+            last = before.groupBy("student_id").agg(
+                F.max_by(F.col("is_anomaly"), F.col("batch_id")).alias("previous_flag"))
+            flips = verdicts.join(last, "student_id").filter(F.col("is_anomaly") != F.col("previous_flag")) \
+                .select(F.lit("flip").alias("kind"), *[f.name for f in ANOMALY_SCHEMA.fields], "previous_flag")
+            rows = rows.unionByName(flips)
+        rows.write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
+
+    run_to_end(facts.writeStream.foreachBatch(process), ckpt)
     if not _exists(spark, changes):
         return spark.createDataFrame([], ANOMALY_SCHEMA)
     current = latest_rows(spark, changes, ["student_id", "kind"], _ANOMALY_OUT)

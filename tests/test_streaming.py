@@ -8,7 +8,6 @@ import os
 import shutil
 import tempfile
 
-import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -118,12 +117,22 @@ def test_risk_upsert_idempotent(spark, odd, scratch):
     assert_matches_sql(got, odd, jobs.CURRENT_RISK_SQL, key=["student_id"])
 
 
-def test_sequence_anomaly_cases():
-    v = jobs.sequence_anomaly(np.array([80.0, 20.0]))
-    assert v[0] == pytest.approx(0.75) and v[6] is True and v[4] == "spike_down"
-    v = jobs.sequence_anomaly(np.array([0.0, 50.0]))
-    assert v[5] == 0.0 and v[6] is False
-    v = jobs.sequence_anomaly(np.array([20.0, 60.0]))
-    assert v[1] == pytest.approx(1.0) and v[4] == "spike_up"
-    v = jobs.sequence_anomaly(np.array([70.0, 70.0, 70.0]))
-    assert v[5] == 0.0 and v[4] == "spike_down" and v[8] == "escalate_risk"
+# Made-up grade sequences with hand-computed verdicts.
+SEQUENCES = {1: [80.0, 20.0], 2: [0.0, 50.0], 3: [20.0, 60.0], 4: [70.0, 70.0, 70.0], 5: [7.0]}
+
+
+@pytest.mark.parametrize("skew_safe", [False, True])
+def test_anomaly_edge_cases(spark, skew_safe):
+    import datetime as dt
+    from aulytics.operators import sequences as seq
+    rows = [(sid, sid * 100 + i, g, dt.datetime(2025, 1, 1) + dt.timedelta(days=i))
+            for sid, gs in SEQUENCES.items() for i, g in enumerate(gs)]
+    facts = spark.createDataFrame(rows, "student_id long, grade_id long, grade double, fecha_calificacion timestamp")
+    out = {r.student_id: r for r in
+           seq.anomaly_columns(seq.sequence_summary(seq.sequence_points(facts, 1.0, skew_safe))).collect()}
+    assert set(out) == {1, 2, 3, 4}
+    assert out[1].spike_down == pytest.approx(0.75) and out[1].is_anomaly and out[1].top_type == "spike_down"
+    assert out[2].score == 0.0 and not out[2].is_anomaly
+    assert out[3].spike_up == pytest.approx(1.0) and out[3].anomaly_type == "spike_up"
+    assert out[4].score == 0.0 and out[4].top_type == "spike_down" and out[4].action == "escalate_risk"
+    assert out[4].anomaly_type is None
