@@ -308,31 +308,36 @@ def coherence_violations(spark: SparkSession, data_dir: str, anomaly_cut: float
 
 def risk_backtest(spark: SparkSession, data_dir: str, fail_below: float = 50.0,
                   risk_cut: float = 0.5) -> DataFrame:
-    """Binary metrics of stored risk scores against the mean of later grades.
-
-    "Mean of the grades after each scoring" is a suffix sum: scorings and
-    grades of a student are merged into one time-ordered stream and a
-    running sum from the latest event backwards gives, at each scoring, the
-    total and count of strictly later grades -- no scoring x grade pairs.
+    """Binary metrics of stored risk scores against the mean of each student's later grades.
+
+    No student's grades are gathered or sorted in one task.  Per student,
+    only the scoring times are collected (one per scoring run, so bounded by
+    time, not by data volume).  Each grade is tagged with c = the number of
+    that student's scorings strictly before it; a scoring at time t with
+    m = scorings at or before t precedes exactly the grades with c >= m.
+    Grades are summed per (student, c) -- partial aggregates -- and each
+    scoring adds up the few tags at or above its m.
     """
     preds = read_table(spark, data_dir, "risk_predictions").filter(
-        F.col("score_riesgo").isNotNull() & F.col("estudiante_id").isNotNull())
-    grades = seq.sequence_facts(spark, data_dir)
-    events = (preds.select(F.col("estudiante_id").alias("student_id"), F.col("fecha_prediccion").alias("t"),
-                           F.lit(0).alias("kind"), F.col("score_riesgo").alias("score"),
-                           F.lit(None).cast("double").alias("grade"))
-              .unionByName(grades.select("student_id", F.col("fecha_calificacion").alias("t"),
-                                         F.lit(1).alias("kind"), F.lit(None).cast("double").alias("score"),
-                                         "grade")))
-    # Latest first; at equal times scorings come before grades, so they exclude them.
-    w = (Window.partitionBy("student_id").orderBy(F.col("t").desc(), F.col("kind").asc())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    later = events.select("kind", "score", F.sum("grade").over(w).alias("s"),
-                          F.count("grade").over(w).alias("c")).filter(F.col("kind") == 0)
-    scored = later.filter(F.col("c") > 0).select(
-        (seq.safe_div(F.col("s"), F.col("c")) < fail_below).cast("int").alias("actual"),
-        (F.col("score") >= risk_cut).cast("int").alias("predicted"))
-    return binary_metrics(scored, "actual", "predicted")
+        F.col("score_riesgo").isNotNull() & F.col("estudiante_id").isNotNull()) \
+        .select(F.col("estudiante_id").alias("student_id"), "fecha_prediccion", "score_riesgo")
+    times = preds.groupBy("student_id").agg(F.collect_list("fecha_prediccion").alias("times"))
+    grades = seq.sequence_facts(spark, data_dir).select("student_id", "grade", "fecha_calificacion")
+    tagged = grades.join(times, "student_id").select(
+        "student_id", "grade",
+        F.size(F.filter("times", lambda x: x < F.col("fecha_calificacion"))).alias("c"))
+    per_tag = tagged.groupBy("student_id", "c").agg(F.sum("grade").alias("s"), F.count(F.lit(1)).alias("k"))
+    tags = per_tag.groupBy("student_id").agg(F.collect_list(F.struct("c", "s", "k")).alias("tags"))
+    scored = preds.join(times, "student_id").join(tags, "student_id").select(
+        "score_riesgo", F.size(F.filter("times", lambda x: x <= F.col("fecha_prediccion"))).alias("m"), "tags")
+    later = F.filter("tags", lambda t: t["c"] >= F.col("m"))
+    total = F.aggregate(later, F.lit(0.0), lambda acc, t: acc + t["s"])
+    count = F.aggregate(later, F.lit(0).cast("long"), lambda acc, t: acc + t["k"])
+    with_later = scored.select("score_riesgo", total.alias("s"), count.alias("n")).filter(F.col("n") > 0)
+    outcome = with_later.select(
+        (seq.safe_div(F.col("s"), F.col("n")) < fail_below).cast("int").alias("actual"),
+        (F.col("score_riesgo") >= risk_cut).cast("int").alias("predicted"))
+    return binary_metrics(outcome, "actual", "predicted")
 
 
 def binary_metrics(df: DataFrame, actual: str, predicted: str) -> DataFrame:
