@@ -6,13 +6,18 @@ tables; the tests run it in DuckDB and compare.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulytics.operators import features as feat
 from aulytics.sources import loaders
+from aulytics.sources.snapshots import MIN_TRAINING_STUDENTS
 from aulytics.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def student_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-student grade, attendance and learning-time features, zero-filled."""
@@ -121,8 +126,16 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_table_left(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every loaded student with the merged feature block, zero when missing."""
-    return feat.training_table_left(spark, data_dir)
+    """Every loaded student with the merged feature block, zero when missing.
+
+    Logs a warning when fewer than 100 students were loaded: too few to
+    train on.
+    """
+    table = feat.training_table_left(spark, data_dir)
+    n = table.count()
+    if n < MIN_TRAINING_STUDENTS:
+        log.warning("training table holds only %d students (fewer than %d)", n, MIN_TRAINING_STUDENTS)
+    return table
 
 
 TRAINING_TABLE_LEFT_SQL = """
