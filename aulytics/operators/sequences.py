@@ -136,10 +136,20 @@ def sequence_summary(points: DataFrame, inflection_threshold: float = 0.5) -> Da
         F.sum(g * g).alias("sum_sq_g"))
 
 
+def needs_skew_safe(spark: SparkSession, data_dir: str, max_rows_per_key: int = MAX_ROWS_PER_KEY) -> bool:
+    """True when one student is too large for the per-student window."""
+    return largest_student_load(spark, data_dir) > max_rows_per_key
+
+
 def summaries(spark: SparkSession, data_dir: str, divisor: float = 1.0,
-              inflection_threshold: float = 0.5, max_rows_per_key: int = MAX_ROWS_PER_KEY) -> DataFrame:
-    """Per-student sequence statistics; the skew-safe form when one student is too large."""
-    skew_safe = largest_student_load(spark, data_dir) > max_rows_per_key
+              inflection_threshold: float = 0.5, max_rows_per_key: int = MAX_ROWS_PER_KEY,
+              skew_safe: bool | None = None) -> DataFrame:
+    """Per-student sequence statistics; the skew-safe form when one student is too large.
+
+    ``skew_safe`` = None probes the data; callers that already know pass it.
+    """
+    if skew_safe is None:
+        skew_safe = needs_skew_safe(spark, data_dir, max_rows_per_key)
     return sequence_summary(sequence_points(sequence_facts(spark, data_dir), divisor, skew_safe),
                             inflection_threshold)
 
@@ -175,9 +185,9 @@ def trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("mean").alias("mean_grade"))
 
 
-def trend_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_classification(spark: SparkSession, data_dir: str, skew_safe: bool | None = None) -> DataFrame:
     """Trend class from the features of the sequence on the 0-10 scale."""
-    t = trend_columns(summaries(spark, data_dir, divisor=10.0))
+    t = trend_columns(summaries(spark, data_dir, divisor=10.0, skew_safe=skew_safe))
     cls = rules.trend_class("slope", "variance", "direction")
     return t.select("student_id", "slope", "variance", "direction", cls.alias("trend_id")) \
             .withColumn("trend_name", rules.name_of("trend_id", rules.TRENDS))
@@ -254,8 +264,9 @@ def anomaly_columns(s: DataFrame, flag_at: float = 0.6) -> DataFrame:
                   .withColumn("action", actions[F.col("top_type")]))
 
 
-def anomaly_scores(spark: SparkSession, data_dir: str, flag_at: float = 0.6) -> DataFrame:
-    return anomaly_columns(summaries(spark, data_dir), flag_at)
+def anomaly_scores(spark: SparkSession, data_dir: str, flag_at: float = 0.6,
+                   skew_safe: bool | None = None) -> DataFrame:
+    return anomaly_columns(summaries(spark, data_dir, skew_safe=skew_safe), flag_at)
 
 
 def anomaly_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
