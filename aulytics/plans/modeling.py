@@ -20,6 +20,7 @@ from aulytics.operators import sequences as seq
 from aulytics.operators import features as feat
 from aulytics.operators.prep import fit_cleaning
 from aulytics.plans.cleaning import MODEL_FEATURES, assign_folds, stored_training_snapshot
+from aulytics.plans.features import TRAINING_TABLE_SQL
 from aulytics.plans.rules import with_binary_target
 from aulytics.session import job_dir, path_exists
 
@@ -316,3 +317,53 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, k: int = 5, parall
     result = [(t, d, m, s_, (t, d) == (best[0], best[1])) for t, d, m, s_ in rows]
     return spark.createDataFrame(result, "num_trees int, max_depth int, mean_score double, "
                                          "std_score double, best boolean")
+
+
+def _squared_gap(cols: list[str], a: str = "a", b: str = "b") -> str:
+    return " + ".join(f"({a}.{c} - {b}.{c}) * ({a}.{c} - {b}.{c})" for c in cols)
+
+
+_CAREER_BANDS_SQL = """CASE WHEN grade_mean / 10 >= 9.0 THEN 0 WHEN grade_mean / 10 >= 8.5 THEN 4
+  WHEN grade_mean / 10 >= 8.0 THEN 5 WHEN grade_mean / 10 >= 7.5 THEN 1 WHEN grade_mean / 10 >= 7.0 THEN 2
+  WHEN grade_mean / 10 >= 6.5 THEN 3 WHEN grade_mean / 10 >= 6.0 THEN 6 ELSE 7 END"""
+
+# All pairs of students, written plainly: a statement of the result for small tables.
+CAREER_KNN_VOTE_SQL = "WITH snap AS (" + TRAINING_TABLE_SQL + "),\n" + f"""
+lab AS (SELECT student_id, ({_CAREER_BANDS_SQL})::INTEGER AS career_id,
+               {", ".join(f"{c}::DOUBLE AS {c}" for c in MODEL_FEATURES)} FROM snap),
+pairs AS (SELECT a.student_id AS id, b.student_id AS nid, b.career_id AS ngrp,
+                 sqrt({_squared_gap(MODEL_FEATURES)}) AS d
+          FROM lab a JOIN lab b ON a.student_id <> b.student_id),
+nn AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY d, nid) AS rk FROM pairs) t
+       WHERE rk <= 5),
+z AS (SELECT *, max((d = 0)::INTEGER) OVER (PARTITION BY id) AS anyzero FROM nn),
+w AS (SELECT id, ngrp, CASE WHEN anyzero = 1 THEN (CASE WHEN d = 0 THEN 1.0 ELSE 0.0 END)
+                            ELSE 1.0 / d END AS wt FROM z),
+v AS (SELECT id, ngrp, sum(wt) AS wt FROM w GROUP BY id, ngrp HAVING sum(wt) > 0)
+SELECT id AS student_id, ngrp::INTEGER AS career_id, (wt / sum(wt) OVER (PARTITION BY id))::DOUBLE AS probability
+FROM v
+"""
+
+_SIL_COLS = feat.SNAPSHOT_FEATURES
+
+LABEL_SILHOUETTE_SQL = "WITH snap AS (" + TRAINING_TABLE_SQL + "),\n" + f"""
+st AS (SELECT {", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in _SIL_COLS)} FROM snap),
+z AS (SELECT student_id AS id, ({_CAREER_BANDS_SQL})::INTEGER AS g,
+             {", ".join(f"CASE WHEN s_{c} = 0 OR s_{c} IS NULL THEN 0.0 ELSE ({c} - m_{c}) / s_{c} END AS {c}"
+                        for c in _SIL_COLS)}
+      FROM snap, st),
+pairs AS (SELECT a.id, a.g AS ga, b.g AS gb, sqrt({_squared_gap(_SIL_COLS)}) AS d
+          FROM z a JOIN z b ON a.id <> b.id),
+m AS (SELECT id, ga, gb, avg(d) AS md FROM pairs GROUP BY id, ga, gb),
+ab AS (SELECT id, max(CASE WHEN ga = gb THEN md END) AS a, min(CASE WHEN ga <> gb THEN md END) AS b
+       FROM m GROUP BY id),
+s AS (SELECT z.id, z.g, CASE WHEN ab.a IS NULL OR ab.b IS NULL THEN 0.0
+                             WHEN ab.a = 0 AND ab.b = 0 THEN 0.0
+                             ELSE (ab.b - ab.a) / greatest(ab.a, ab.b) END AS s
+      FROM z LEFT JOIN ab ON ab.id = z.id)
+SELECT g AS career_id, count(*)::BIGINT AS size,
+       (count(*) * 100.0 / (SELECT count(*) FROM s))::DOUBLE AS percent, avg(s)::DOUBLE AS mean_silhouette
+FROM s GROUP BY g
+UNION ALL
+SELECT -1, count(*)::BIGINT, 100.0::DOUBLE, avg(s)::DOUBLE FROM s
+"""

@@ -164,6 +164,15 @@ def test_cluster_order_and_membership(spark, sf001):
     assert all(a[r.student_id] == r.cluster_id for r in mem.itertuples())
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_neighbour_queries_match_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_matches_sql(modeling.career_knn_vote(spark, data_dir), data_dir, modeling.CAREER_KNN_VOTE_SQL,
+                       key=["student_id", "career_id"], tol=1e-9)
+    assert_matches_sql(modeling.label_silhouette(spark, data_dir), data_dir, modeling.LABEL_SILHOUETTE_SQL,
+                       key=["career_id"], tol=1e-9)
+
+
 def test_trend_by_group_matches_sql(spark, sf001):
     assert_matches_sql(dashboards.trend_by_group(spark, sf001), sf001, dashboards.TREND_BY_GROUP_SQL,
                        key=["curso_id", "trend_id"])
