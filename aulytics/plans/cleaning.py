@@ -381,3 +381,21 @@ r AS (
   FROM a)
 SELECT id, len(reasons) = 0 AS valid, reasons FROM r
 """
+
+
+# The split and fold assignments of this module written as SQL (seed 42).
+HASH_SPLIT_SQL = "WITH snap AS (" + TRAINING_TABLE_SQL + """),
+b AS (SELECT student_id, (('0x' || substr(md5(student_id::VARCHAR || ':42'), 1, 8))::UBIGINT % 100)::INTEGER AS k
+      FROM snap)
+SELECT student_id, CASE WHEN k < 72 THEN 'train' WHEN k < 80 THEN 'validation' ELSE 'test' END AS split FROM b
+"""
+
+STRATIFIED_FOLDS_SQL = "WITH snap AS (" + TRAINING_TABLE_SQL + """),
+k AS (SELECT CASE WHEN min((grade_mean >= 50)::INT) = max((grade_mean >= 50)::INT)
+                  THEN quantile_cont(grade_mean, 0.5) ELSE 50.0 END::DOUBLE AS thr FROM snap),
+l AS (SELECT student_id, (grade_mean >= thr)::INTEGER AS label FROM snap, k)
+SELECT student_id, label,
+       ((row_number() OVER (PARTITION BY label ORDER BY md5(student_id::VARCHAR || ':42'), student_id) - 1) % 5)::INTEGER
+         AS fold
+FROM l
+"""

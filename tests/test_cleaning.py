@@ -19,6 +19,8 @@ CASES = [
     (C.validate_student_profiles, C.VALIDATE_STUDENT_PROFILES_SQL, ["id"]),
     (C.validate_activity_records, C.VALIDATE_ACTIVITY_RECORDS_SQL, ["id"]),
     (C.training_snapshot, C.TRAINING_SNAPSHOT_SQL, ["student_id"]),
+    (C.hash_split, C.HASH_SPLIT_SQL, ["student_id"]),
+    (C.stratified_folds, C.STRATIFIED_FOLDS_SQL, ["student_id"]),
 ]
 
 
