@@ -399,3 +399,31 @@ SELECT student_id, label,
          AS fold
 FROM l
 """
+
+
+def _clean_training_sql() -> str:
+    feats = MODEL_FEATURES
+    ctes = ["snap AS (" + TRAINING_TABLE_SQL + ")",
+            """k AS (SELECT CASE WHEN min((grade_mean >= 50)::INT) = max((grade_mean >= 50)::INT)
+                  THEN quantile_cont(grade_mean, 0.5) ELSE 50.0 END::DOUBLE AS thr FROM snap)""",
+            "lab AS (SELECT student_id, (grade_mean >= thr)::INTEGER AS label, "
+            + ", ".join(f"{c}::DOUBLE AS {c}" for c in feats) + " FROM snap, k)",
+            "d AS (SELECT min(student_id) AS student_id, label, " + ", ".join(feats)
+            + " FROM lab GROUP BY label, " + ", ".join(feats) + ")",
+            "s0 AS (SELECT student_id, label, " + ", ".join(
+                f"coalesce({c}, (SELECT avg({c}) FROM d)) AS {c}" for c in feats) + " FROM d)"]
+    for i, c in enumerate(feats):
+        ctes.append(f"q{i} AS (SELECT quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.75) AS q3 FROM s{i})")
+        ctes.append(f"s{i + 1} AS (SELECT s{i}.* FROM s{i}, q{i} "
+                    f"WHERE {c} >= q1 - 1.5 * (q3 - q1) AND {c} <= q3 + 1.5 * (q3 - q1))")
+    last = f"s{len(feats)}"
+    ctes.append("p AS (SELECT " + ", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS sd_{c}" for c in feats)
+                + f" FROM {last})")
+    select = ", ".join(f"(CASE WHEN sd_{c} = 0 OR sd_{c} IS NULL THEN 0.0 ELSE ({c} - m_{c}) / sd_{c} END)::DOUBLE "
+                       f"AS {c}" for c in feats)
+    return "WITH " + ",\n".join(ctes) + f"\nSELECT student_id, label, {select} FROM {last}, p"
+
+
+# The full cleaning written as SQL, for tables whose training rows have no nulls (the stored
+# training table is zero-filled, so no column is sparse).
+CLEAN_TRAINING_TABLE_SQL = _clean_training_sql()

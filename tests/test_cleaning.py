@@ -21,6 +21,7 @@ CASES = [
     (C.training_snapshot, C.TRAINING_SNAPSHOT_SQL, ["student_id"]),
     (C.hash_split, C.HASH_SPLIT_SQL, ["student_id"]),
     (C.stratified_folds, C.STRATIFIED_FOLDS_SQL, ["student_id"]),
+    (C.clean_training_table, C.CLEAN_TRAINING_TABLE_SQL, ["student_id"]),
 ]
 
 
