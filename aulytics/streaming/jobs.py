@@ -90,20 +90,29 @@ _STUDENT_DAY = T.StructType([
 
 
 def attendance_stream_daily(spark: SparkSession, data_dir: str, source: str | None = None,
-                            out_dir: str | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            out_dir: str | None = None, max_files_per_trigger: int | None = None,
+                            max_lateness: str | None = None) -> DataFrame:
     """Daily attendance rate across students, maintained from the attendance stream.
 
     State is per (day, student) so the daily distinct-student count stays
-    exact; the daily rows are a small aggregate of the current state.
+    exact; the daily rows are a small aggregate of the current state.  By
+    default no record is ever too late; ``max_lateness`` (when the source
+    guarantees it) adds an event-time watermark over daily windows so that
+    finished days leave the state store.
     """
     changes, ckpt = _dirs(spark, data_dir, "attendance_daily", out_dir)
     src = table_stream(spark, source or table_path(data_dir, "attendance"), SCHEMAS["attendance"],
                        max_files_per_trigger)
-    per = (src.filter(F.col("estudiante_id").isNotNull())
-              .groupBy(utc_day("fecha_asistencia").alias("day"), F.col("estudiante_id").alias("student_id"))
-              .agg(F.count(F.lit(1)).alias("records"),
-                   F.count(F.when(F.col("estado") == "presente", 1)).alias("present")))
+    known = src.filter(F.col("estudiante_id").isNotNull())
+    aggs = [F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("estado") == "presente", 1)).alias("present")]
+    if max_lateness:
+        per = (known.withWatermark("fecha_asistencia", max_lateness)
+                    .groupBy(F.window("fecha_asistencia", "1 day"), F.col("estudiante_id").alias("student_id"))
+                    .agg(*aggs)
+                    .select(utc_day(F.col("window.start")).alias("day"), "student_id", "records", "present"))
+    else:
+        per = known.groupBy(utc_day("fecha_asistencia").alias("day"),
+                            F.col("estudiante_id").alias("student_id")).agg(*aggs)
     run_to_end(per.writeStream.outputMode("update").foreachBatch(changelog_writer(changes)), ckpt)
     cur = latest_rows(spark, changes, ["day", "student_id"], _STUDENT_DAY)
     daily = cur.groupBy("day").agg(F.sum("records").alias("records"), F.sum("present").alias("present"),

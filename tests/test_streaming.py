@@ -72,6 +72,15 @@ def test_attendance_stream(spark, sf001, scratch):
     assert_matches_sql(got, sf001, jobs.ATTENDANCE_DAILY_SQL, key=["day"])
 
 
+def test_attendance_stream_with_watermark(spark, sf001, scratch):
+    # Records are stored in time order; a retaken record follows within two hours.
+    def run(src, out):
+        return jobs.attendance_stream_daily(spark, sf001, source=src, out_dir=out, max_files_per_trigger=1,
+                                            max_lateness="1 day")
+    got = _two_phase(run, os.path.join(sf001, "attendance.parquet"), scratch)
+    assert_matches_sql(got, sf001, jobs.ATTENDANCE_DAILY_SQL, key=["day"])
+
+
 def test_risk_alert_stream_out_of_order(spark, odd, scratch):
     def run(src, out):
         return jobs.risk_alert_stream(spark, odd, source=src, out_dir=out, max_files_per_trigger=1)
