@@ -63,9 +63,20 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
 
 
+def select_features(df: DataFrame, features: list[str]) -> tuple[DataFrame, list[str]]:
+    """Keep the requested columns that exist (in request order); report the missing ones."""
+    present = [c for c in features if c in df.columns]
+    return df.select(*present), [c for c in features if c not in df.columns]
+
+
 def impute(df: DataFrame, numeric: list[str], text: list[str], strategy: str = "mean",
            fill_text: str = "unknown") -> tuple[DataFrame, dict]:
-    """Fill numeric nulls with the column mean or exact median; text nulls with 'unknown'."""
+    """Fill numeric nulls with the column mean or exact median; text nulls with 'unknown'.
+
+    Strategy 'drop' instead removes rows with a null in any of the columns.
+    """
+    if strategy == "drop":
+        return df.na.drop(subset=numeric + text), {}
     if strategy == "mean":
         row = df.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in numeric]).collect()[0]
         values = {c: row[c] for c in numeric}

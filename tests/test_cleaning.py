@@ -86,3 +86,16 @@ def test_sorted_quantiles_match_in_memory(spark, odd):
         assert large[c] == pytest.approx(small[c], rel=1e-12), c
     empty = users.filter(F.lit(False))
     assert exact_quantiles(empty, ["desempeno_promedio"], [0.5], in_memory_rows=0)["desempeno_promedio"] == [None]
+
+
+def test_select_features_and_drop_strategy(spark):
+    from aulytics.operators import cleaning
+    # Made-up rows with gaps.
+    df = spark.createDataFrame([(1, 2.0, "x"), (2, None, "y"), (3, 4.0, None)], "id long, a double, t string")
+    kept, missing = cleaning.select_features(df, ["t", "a", "nope"])
+    assert kept.columns == ["t", "a"] and missing == ["nope"]
+    dropped, _ = cleaning.impute(df, ["a"], ["t"], "drop")
+    assert [r.id for r in dropped.collect()] == [1]
+    filled, values = cleaning.impute(df, ["a"], ["t"], "median")
+    assert values == {"a": 3.0}
+    assert sorted((r.id, r.a, r.t) for r in filled.collect()) == [(1, 2.0, "x"), (2, 3.0, "y"), (3, 4.0, "unknown")]
