@@ -9,22 +9,23 @@ offset plus its index inside the partition.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aulytics.session import cut_lineage
+
 
 def with_global_rank(df: DataFrame, order: list[Column | str], rank_col: str = "rank") -> DataFrame:
     """Add a 0-based consecutive rank in ``order`` (which should be total).
 
-    The sorted frame is persisted so the counted partitions and the ranked
-    rows are the same; the caller gets a persisted frame and may
-    ``unpersist()`` it when done.
+    The sorted frame is materialised with a reliable checkpoint in the
+    shared checkpoint folder, so the counted partitions and the ranked rows
+    are the same rows even if an executor is lost, and no executor memory
+    stays pinned after the call.
     """
-    ranked = (df.orderBy(*order)
-                .withColumn("_pid", F.spark_partition_id())
-                .withColumn("_mid", F.monotonically_increasing_id())
-                .persist(StorageLevel.MEMORY_AND_DISK))
+    ranked = cut_lineage(df.orderBy(*order)
+                           .withColumn("_pid", F.spark_partition_id())
+                           .withColumn("_mid", F.monotonically_increasing_id()))
     counts = {r["_pid"]: r["c"] for r in
               ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("c")).collect()}
     offsets, acc = {}, 0
