@@ -245,8 +245,16 @@ FROM latest ORDER BY rank LIMIT 10
 
 def risk_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each consecutive pair of a student's scorings whose level differs."""
-    r = read_table(spark, data_dir, "risk_predictions").filter(
-        F.col("score_riesgo").isNotNull() & F.col("estudiante_id").isNotNull())
+    return scoring_alerts(read_table(spark, data_dir, "risk_predictions"))
+
+
+def scoring_alerts(scorings: DataFrame) -> DataFrame:
+    """Level-change alerts of consecutive scorings per student (time, then id).
+
+    A student's scorings are one per scoring run, so the per-student window
+    is bounded by the number of runs, not by data volume.
+    """
+    r = scorings.filter(F.col("score_riesgo").isNotNull() & F.col("estudiante_id").isNotNull())
     w = Window.partitionBy("estudiante_id").orderBy("fecha_prediccion", "id")
     pairs = r.select(F.col("id").alias("prediction_id"), F.col("estudiante_id").alias("student_id"),
                      F.col("fecha_prediccion").alias("at"),

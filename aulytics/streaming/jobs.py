@@ -8,19 +8,16 @@ resumes from its checkpoint, so a restart neither loses nor double-counts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.window import Window
 
 from aulytics.functions import rules
 from aulytics.functions.dates import utc_day
 from aulytics.operators.features import LEARNING_TYPES, STUDY_WEEKS
 from aulytics.operators import sequences as seq
+from aulytics.plans.rules import scoring_alerts
 from aulytics.session import job_dir, path_exists
 from aulytics.sources.tables import SCHEMAS, read_table, table_path
 from aulytics.streaming.sinks import changelog_writer, latest_rows, run_to_end, table_stream
@@ -137,78 +134,47 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("at", T.TimestampType()), T.StructField("prev_score", T.DoubleType()),
     T.StructField("score", T.DoubleType()), T.StructField("prev_level", T.StringType()),
     T.StructField("level", T.StringType()), T.StructField("direction", T.StringType())])
-_ALERT_OUT = T.StructType(ALERT_SCHEMA.fields + [T.StructField("deleted", T.BooleanType())])
-_SCORINGS_STATE = T.StructType([
-    T.StructField("ts", T.ArrayType(T.LongType())), T.StructField("ids", T.ArrayType(T.LongType())),
-    T.StructField("scores", T.ArrayType(T.DoubleType()))])
-
-
-def _levels(scores: np.ndarray) -> np.ndarray:
-    return np.where(scores >= rules.RISK_HIGH, 2, np.where(scores >= rules.RISK_MEDIUM, 1, 0))
-
-
-def _alerts(ts: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> dict[int, tuple]:
-    """Alerts of one student's scorings sorted by (time, id): later id -> pair values."""
-    names = {2: rules.RISK_LABELS[0], 1: rules.RISK_LABELS[1], 0: rules.RISK_LABELS[2]}
-    lv = _levels(scores)
-    out = {}
-    for i in range(1, len(ids)):
-        if lv[i] != lv[i - 1]:
-            out[int(ids[i])] = (int(ts[i]), float(scores[i - 1]), float(scores[i]), names[int(lv[i - 1])],
-                                names[int(lv[i])], "up" if lv[i] > lv[i - 1] else "down")
-    return out
-
-
-def _risk_alert_state(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    (student,) = key
-    if state.exists:
-        ts0, ids0, sc0 = (np.array(x) for x in state.get)
-    else:
-        ts0, ids0, sc0 = np.array([], dtype=np.int64), np.array([], dtype=np.int64), np.array([], dtype=float)
-    new = pd.concat(list(pdfs), ignore_index=True)
-    order0 = np.lexsort((ids0, ts0))
-    ts0, ids0, sc0 = ts0[order0], ids0[order0], sc0[order0]
-    before = _alerts(ts0, ids0, sc0)
-    ts = np.concatenate([ts0, new["ts"].to_numpy(dtype=np.int64)])
-    ids = np.concatenate([ids0, new["id"].to_numpy(dtype=np.int64)])
-    sc = np.concatenate([sc0, new["score_riesgo"].to_numpy(dtype=float)])
-    ids, keep = np.unique(ids, return_index=True)  # a replayed scoring replaces itself
-    ts, sc = ts[keep], sc[keep]
-    order = np.lexsort((ids, ts))
-    ts, ids, sc = ts[order], ids[order], sc[order]
-    after = _alerts(ts, ids, sc)
-    rows = []
-    for pid, v in after.items():
-        if before.get(pid) != v:
-            rows.append((pid, student, v[0], v[1], v[2], v[3], v[4], v[5], False))
-    for pid, v in before.items():
-        if pid not in after:
-            rows.append((pid, student, v[0], v[1], v[2], v[3], v[4], v[5], True))
-    state.update((ts.tolist(), ids.tolist(), sc.tolist()))
-    cols = ["prediction_id", "student_id", "at", "prev_score", "score", "prev_level", "level",
-            "direction", "deleted"]
-    out = pd.DataFrame(rows, columns=cols)
-    out["at"] = pd.to_datetime(out["at"], unit="us", utc=True)
-    yield out
-
-
 def risk_alert_stream(spark: SparkSession, data_dir: str, source: str | None = None,
                       out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Risk-level change alerts maintained as scorings arrive, in any order.
 
-    Each student's scorings are the state (one value per nightly run); a
-    scoring that arrives after a later one re-derives that student's alerts,
-    and only alerts that changed are emitted (with a deleted flag when an
-    earlier alert no longer holds), so each alert is written once.
+    Each micro-batch stores its scorings (overwritten per batch id, so a
+    replay replaces itself) and recomputes, with the batch alert rule, only
+    the students it touched, from all their stored scorings.  Only alerts
+    that are new or changed are written, plus a deleted record for an alert
+    that no longer holds (a late scoring can land between two earlier ones),
+    so each alert is emitted once and the current table equals the batch
+    definition.
     """
-    changes, ckpt = _dirs(spark, data_dir, "risk_alerts", out_dir)
+    base = out_dir or job_dir(spark, data_dir, "streams/risk_alerts")
+    facts_dir, changes, ckpt = f"{base}/facts", f"{base}/changes", f"{base}/checkpoint"
     src = table_stream(spark, source or table_path(data_dir, "risk_predictions"),
                        SCHEMAS["risk_predictions"], max_files_per_trigger)
-    rows = src.filter(F.col("score_riesgo").isNotNull() & F.col("estudiante_id").isNotNull()).select(
-        "estudiante_id", "id", "score_riesgo", F.unix_micros("fecha_prediccion").alias("ts"))
-    alerts = rows.groupBy("estudiante_id").applyInPandasWithState(
-        _risk_alert_state, _ALERT_OUT, _SCORINGS_STATE, "append", GroupStateTimeout.NoTimeout)
-    run_to_end(alerts.writeStream.outputMode("append").foreachBatch(changelog_writer(changes)), ckpt)
+    rows = src.filter(F.col("score_riesgo").isNotNull() & F.col("estudiante_id").isNotNull()) \
+        .select("id", "estudiante_id", "score_riesgo", "fecha_prediccion")
+    cols = [f.name for f in ALERT_SCHEMA.fields]
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        sp = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{facts_dir}/batch_id={batch_id}")
+        stored = sp.read.parquet(facts_dir).filter(F.col("batch_id") <= batch_id)
+        touched = sp.read.parquet(f"{facts_dir}/batch_id={batch_id}").select("estudiante_id").distinct()
+        history = stored.join(touched, "estudiante_id", "left_semi").drop("batch_id").dropDuplicates(["id"])
+        now = scoring_alerts(history).select(*cols)
+        out = now.withColumn("deleted", F.lit(False))
+        if path_exists(sp, changes):
+            log = sp.read.parquet(changes).filter(F.col("batch_id") < batch_id)
+            last = Window.partitionBy("prediction_id").orderBy(F.col("batch_id").desc())
+            before = (log.withColumn("_rn", F.row_number().over(last)).filter("_rn = 1 AND NOT deleted")
+                         .select(*cols)
+                         .join(touched.withColumnRenamed("estudiante_id", "student_id"), "student_id", "left_semi"))
+            changed = now.join(before, cols, "left_anti").withColumn("deleted", F.lit(False))
+            gone = before.join(now.select("prediction_id"), "prediction_id", "left_anti") \
+                .withColumn("deleted", F.lit(True))
+            out = changed.unionByName(gone)
+        out.write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
+
+    run_to_end(rows.writeStream.foreachBatch(process), ckpt)
     return latest_rows(spark, changes, ["prediction_id"], ALERT_SCHEMA, deleted_col="deleted") \
         if _exists(spark, changes) else spark.createDataFrame([], ALERT_SCHEMA)
 
