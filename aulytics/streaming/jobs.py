@@ -40,14 +40,18 @@ def activity_stream_learning_minutes(spark: SparkSession, data_dir: str, source:
                                      max_lateness: str | None = None) -> DataFrame:
     """Per-student daily learning minutes; redeliveries count once, late events update their day.
 
-    By default nothing is dropped whatever the arrival order: ids seen are
-    kept in the state store for deduplication and every (student, day)
-    total stays open.  When the source guarantees how late events can be,
-    ``max_lateness`` (for example "11 days" for a 10-day promise) turns on
-    an event-time watermark: ids are deduplicated within it and finished
-    days are evicted from state, which keeps state bounded at scale.
+    By default nothing is dropped whatever the arrival order, and nothing is
+    kept in stream state: each micro-batch stores its events partitioned by
+    day (overwritten per batch id, so a replay replaces itself) and
+    recomputes only the (student, day) totals it touched from the stored
+    events of those days, counting each activity id once.  When the source
+    guarantees how late events can be, ``max_lateness`` (for example
+    "11 days" for a 10-day promise) uses a watermarked streaming aggregate
+    instead: ids are deduplicated within the watermark and finished days
+    leave the state store.
     """
-    changes, ckpt = _dirs(spark, data_dir, "activity_learning_minutes", out_dir)
+    base = out_dir or job_dir(spark, data_dir, "streams/activity_learning_minutes")
+    facts_dir, changes, ckpt = f"{base}/facts", f"{base}/changes", f"{base}/checkpoint"
     src = table_stream(spark, source or table_path(data_dir, "activity"), SCHEMAS["activity"],
                        max_files_per_trigger)
     known = src.filter(F.col("estudiante_id").isNotNull())
@@ -57,10 +61,22 @@ def activity_stream_learning_minutes(spark: SparkSession, data_dir: str, source:
         events = known.withWatermark("fecha_hora", max_lateness).dropDuplicatesWithinWatermark(["id"])
         agg = events.groupBy(F.col("estudiante_id").alias("student_id"), F.window("fecha_hora", "1 day")).agg(*aggs)
         out = agg.select("student_id", utc_day(F.col("window.start")).alias("day"), "events", "learning_minutes")
-    else:
-        events = known.dropDuplicates(["id"])
-        out = events.groupBy(F.col("estudiante_id").alias("student_id"), utc_day("fecha_hora").alias("day")).agg(*aggs)
-    run_to_end(out.writeStream.outputMode("update").foreachBatch(changelog_writer(changes)), ckpt)
+        run_to_end(out.writeStream.outputMode("update").foreachBatch(changelog_writer(changes)), f"{ckpt}-watermark")
+        return latest_rows(spark, changes, ["student_id", "day"], LEARNING_SCHEMA)
+    rows = known.select("id", F.col("estudiante_id").alias("student_id"), "tipo_actividad", "duracion_minutos",
+                        utc_day("fecha_hora").alias("day"))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        sp = batch.sparkSession
+        batch.repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{facts_dir}/batch_id={batch_id}")
+        stored = sp.read.parquet(facts_dir).filter(F.col("batch_id") <= batch_id)
+        touched = sp.read.parquet(f"{facts_dir}/batch_id={batch_id}").select("student_id", "day").distinct()
+        # The join on the partition column lets Spark prune stored days that were not touched.
+        events = stored.join(touched, ["student_id", "day"], "left_semi").dropDuplicates(["id"])
+        events.groupBy("student_id", "day").agg(*aggs) \
+            .write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
+
+    run_to_end(rows.writeStream.foreachBatch(process), ckpt)
     return latest_rows(spark, changes, ["student_id", "day"], LEARNING_SCHEMA)
 
 
