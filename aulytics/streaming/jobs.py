@@ -42,9 +42,9 @@ def activity_stream_learning_minutes(spark: SparkSession, data_dir: str, source:
 
     By default nothing is dropped whatever the arrival order, and nothing is
     kept in stream state: each micro-batch stores its events partitioned by
-    day (overwritten per batch id, so a replay replaces itself) and
+    month (overwritten per batch id, so a replay replaces itself) and
     recomputes only the (student, day) totals it touched from the stored
-    events of those days, counting each activity id once.  When the source
+    events of those months, counting each activity id once.  When the source
     guarantees how late events can be, ``max_lateness`` (for example
     "11 days" for a 10-day promise) uses a watermarked streaming aggregate
     instead: ids are deduplicated within the watermark and finished days
@@ -64,15 +64,16 @@ def activity_stream_learning_minutes(spark: SparkSession, data_dir: str, source:
         run_to_end(out.writeStream.outputMode("update").foreachBatch(changelog_writer(changes)), f"{ckpt}-watermark")
         return latest_rows(spark, changes, ["student_id", "day"], LEARNING_SCHEMA)
     rows = known.select("id", F.col("estudiante_id").alias("student_id"), "tipo_actividad", "duracion_minutos",
-                        utc_day("fecha_hora").alias("day"))
+                        utc_day("fecha_hora").alias("day")).withColumn("month", F.trunc("day", "month"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         sp = batch.sparkSession
-        batch.repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{facts_dir}/batch_id={batch_id}")
+        batch.repartition("month").write.mode("overwrite").partitionBy("month") \
+            .parquet(f"{facts_dir}/batch_id={batch_id}")
         stored = sp.read.parquet(facts_dir).filter(F.col("batch_id") <= batch_id)
-        touched = sp.read.parquet(f"{facts_dir}/batch_id={batch_id}").select("student_id", "day").distinct()
-        # The join on the partition column lets Spark prune stored days that were not touched.
-        events = stored.join(touched, ["student_id", "day"], "left_semi").dropDuplicates(["id"])
+        touched = sp.read.parquet(f"{facts_dir}/batch_id={batch_id}").select("student_id", "month", "day").distinct()
+        # Joining on the partition column lets Spark prune stored months that were not touched.
+        events = stored.join(touched, ["student_id", "month", "day"], "left_semi").dropDuplicates(["id"])
         events.groupBy("student_id", "day").agg(*aggs) \
             .write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
 
