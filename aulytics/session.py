@@ -38,7 +38,8 @@ def job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     Keyed by a hash of the input folder so runs on different datasets never
     share snapshots or models.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    key = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    tag = hashlib.sha1(key.encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/aulytics/{tag}/{job}"
 
 
