@@ -50,7 +50,7 @@ def activity_stream_learning_minutes(spark: SparkSession, data_dir: str, source:
     instead: ids are deduplicated within the watermark and finished days
     leave the state store.
     """
-    base = out_dir or job_dir(spark, data_dir, "streams/activity_learning_minutes")
+    base = out_dir or job_dir(spark, data_dir, "streams/learning_minutes_by_day")
     facts_dir, changes, ckpt = f"{base}/facts", f"{base}/changes", f"{base}/checkpoint"
     src = table_stream(spark, source or table_path(data_dir, "activity"), SCHEMAS["activity"],
                        max_files_per_trigger)
@@ -163,7 +163,7 @@ def risk_alert_stream(spark: SparkSession, data_dir: str, source: str | None = N
     so each alert is emitted once and the current table equals the batch
     definition.
     """
-    base = out_dir or job_dir(spark, data_dir, "streams/risk_alerts")
+    base = out_dir or job_dir(spark, data_dir, "streams/risk_alert_history")
     facts_dir, changes, ckpt = f"{base}/facts", f"{base}/changes", f"{base}/checkpoint"
     src = table_stream(spark, source or table_path(data_dir, "risk_predictions"),
                        SCHEMAS["risk_predictions"], max_files_per_trigger)
@@ -225,7 +225,7 @@ def grade_anomaly_stream(spark: SparkSession, data_dir: str, source: str | None
     rows upsert the current table; a 'flip' record is written whenever a
     student's is_anomaly changes.
     """
-    base = out_dir or job_dir(spark, data_dir, "streams/grade_anomaly")
+    base = out_dir or job_dir(spark, data_dir, "streams/grade_anomaly_history")
     facts_dir, changes, ckpt = f"{base}/facts", f"{base}/changes", f"{base}/checkpoint"
     src = table_stream(spark, source or table_path(data_dir, "grades"), SCHEMAS["grades"], max_files_per_trigger)
     a = read_table(spark, data_dir, "assignments").filter(F.col("estudiante_id").isNotNull()) \
@@ -264,7 +264,7 @@ def grade_anomaly_stream(spark: SparkSession, data_dir: str, source: str | None
 
 def anomaly_flips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every recorded change of a student's anomaly flag, in batch order."""
-    changes, _ = _dirs(spark, data_dir, "grade_anomaly", out_dir)
+    changes, _ = _dirs(spark, data_dir, "grade_anomaly_history", out_dir)
     return spark.read.parquet(changes).filter(F.col("kind") == "flip")
 
 
