@@ -14,11 +14,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aulytics.llm.components import connected_components
 from aulytics.llm.joins import broadcast_if_small
+from aulytics.llm.sieve import build_sieve, may_hold
 from aulytics.llm.text import TextSlice, mix, slices, windows
 from aulytics.session import cut_lineage
 
@@ -55,13 +57,14 @@ def _set_key(s: np.ndarray) -> int:
 def frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent shingles of all documents, sorted by hash, with estimated document counts.
 
-    Each slice of documents reports the shingles that several of its documents
+    Each batch of documents reports the shingles that several of its documents
     share, so that the many unique shingles are never shuffled.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column(1)):
-                token, count = np.unique(np.concatenate(shingle_sets(part)), return_counts=True)
+            sets = [s for part in slices(batch.column(1)) for s in shingle_sets(part)]
+            if sets:
+                token, count = np.unique(np.concatenate(sets), return_counts=True)
                 twice = count > 1
                 yield pa.RecordBatch.from_arrays([pa.array(token[twice].view(np.int64)), pa.array(count[twice].astype(np.int64))], ["token", "seen"])
 
@@ -81,37 +84,58 @@ def frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _signatures(texts: DataFrame) -> DataFrame:
-    """Per document: set size, set fingerprint, required matches and the leading shingles."""
-    token, seen = frequent_shingles(texts)
-    shared = texts.sparkSession.sparkContext.broadcast((token, seen))
-
+    """Size and fingerprint of every document's shingle set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, counts = shared.value
         for batch in batches:
             for part in slices(batch.column(1)):
-                n, node, matches, lead = [], [], [], []
-                for s in shingle_sets(part):
-                    need = -(-3 * len(s) // 4)
-                    if len(frequent) and len(s):
-                        at = np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)
-                        often = np.where(frequent[at] == s, counts[at], 0)
-                        order = np.argsort(often, kind="stable")
-                        cost = often[order[: len(s) - need + 1]].mean()
-                        s, often = s[order], often[order]
-                    else:
-                        cost = 0
-                    # each fourfold growth of the expected lists asks for one more shared shingle
-                    level = int(min(4, need, 1 + np.log2(max(cost, 1)) // 2)) if len(s) else 0
-                    n.append(len(s))
-                    node.append(_set_key(np.sort(s)) if len(s) else None)
-                    matches.append(level)
-                    lead.append(s[: len(s) - need + level].view(np.int64))
-                ends = np.cumsum([0, *map(len, lead)], dtype=np.int32)
+                sets = shingle_sets(part)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(part.first, len(part)), pa.array(n, pa.int64()), pa.array(node, pa.int64()), pa.array(matches, pa.int64()),
-                     pa.ListArray.from_arrays(ends, np.concatenate(lead))], ["doc_id", "n", "node", "matches", "lead"])
+                    [batch.column(0).slice(part.first, len(part)), pa.array([len(s) for s in sets], pa.int64()),
+                     pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64())], ["doc_id", "n", "node"])
+
+    return texts.mapInArrow(run, "doc_id long, n long, node long")
+
+
+def _leading(s: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> tuple[int, np.ndarray, int]:
+    """How many shingles a similar set must share with the leading ones of this set, those, and how many of them are rare."""
+    need, cost, rare = -(-3 * len(s) // 4), 0.0, len(s)
+    if len(frequent):
+        at = np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)
+        often = np.where(frequent[at] == s, counts[at], 0)
+        order = np.argsort(often, kind="stable")
+        cost = float(often[order[: len(s) - need + 1]].mean())
+        s, rare = s[order], int((often == 0).sum())
+    matches = int(min(4, need, 1 + np.log2(max(cost, 1)) // 2))  # fourfold longer lists ask for one more shared shingle
+    lead = s[: len(s) - need + matches]
+    return matches, lead, min(rare, len(lead))
+
 
-    return texts.mapInArrow(run, "doc_id long, n long, node long, matches long, lead array<long>")
+def _lists(texts: DataFrame, nodes: DataFrame, dictionary: Broadcast, sieve: Broadcast | None = None) -> DataFrame:
+    """One row per document and leading shingle, for one document of each set.
+
+    A sieve leaves out most shingles that no other document leads with.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chosen = batch.column(2).to_numpy()
+            for part in slices(batch.column(1)):
+                rows, tokens, places = [], [], []
+                for k, s in enumerate(shingle_sets(part)):
+                    node = _set_key(s) if len(s) else None
+                    if node == chosen[part.first + k]:
+                        matches, lead, rare = _leading(s, *dictionary.value)
+                        kept = np.arange(len(lead)) if sieve is None else np.flatnonzero(may_hold(sieve.value, lead))
+                        rows.append((node, len(s), matches, rare, len(kept)))
+                        tokens.append(lead[kept])
+                        places.append(kept)
+                if rows:
+                    columns = np.array(rows, np.int64)
+                    repeated = np.repeat(columns[:, :4], columns[:, 4], axis=0).T
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, np.ascontiguousarray(repeated)), pa.array(np.concatenate(tokens).view(np.int64)),
+                                                      pa.array(np.concatenate(places))], ["node", "n", "matches", "rare", "token", "place"])
+
+    documents = texts.join(broadcast_if_small(nodes), "doc_id").select("doc_id", "text", "node")
+    return documents.mapInArrow(run, "node long, n long, matches long, rare long, token long, place long")
 
 
 def _sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -130,8 +154,11 @@ def _sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     return documents.mapInArrow(run, "node long, shingles array<long>").join(chosen.select("node"), "node", "left_semi").dropDuplicates(["node"])
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs with 100 * intersection >= 75 * union."""
+def _verified(pairs: DataFrame, texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs with 100 * intersection >= 75 * union; only their sets are built."""
+    pairs = cut_lineage(pairs)
+    met = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = cut_lineage(_sets(texts, cut_lineage(nodes.join(met, "node"))))
     one, two = (sets.select(F.col("node").alias(k), F.col("shingles").alias(f"s{k}")) for k in "ab")
     both = pairs.select("a", "b").join(one, "a").join(two, "b").withColumn("common", F.size(F.array_intersect("sa", "sb")))
     return both.where(100 * F.col("common") >= 75 * (F.size("sa") + F.size("sb") - F.col("common"))).select("a", "b")
@@ -152,20 +179,26 @@ def similar_sets(texts: DataFrame, signatures: DataFrame) -> DataFrame:
 
     Every similar pair is either linked or connected through other links.
     """
-    nodes = signatures.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("matches").alias("matches"), F.first("lead").alias("lead"))
-    lists = nodes.select("node", "doc_id", "n", "matches", F.size("lead").alias("taken"), F.explode("lead").alias("token"))
-    repeated = cut_lineage(lists.groupBy("token").count().where("count > 1").select("token"))
-    lists = cut_lineage(lists.join(broadcast_if_small(repeated), "token", "left_semi"))
-    # Leading shingles that no other document leads with can't be common: they bound the overlap.
-    most = (lists.groupBy("node").agg(F.count(F.lit(1)).alias("met"), F.first("n").alias("n"), F.first("taken").alias("taken"))
-            .select("node", (F.col("n") - F.col("taken") + F.col("met")).alias("most"), F.col("n").alias("size"))
-            .where(28 * F.col("most") >= 21 * F.col("size")).select("node", "most"))
-    lists = cut_lineage(lists.join(most, "node"))
+    context = texts.sparkSession.sparkContext
+    nodes = cut_lineage(signatures.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")))
+    dictionary = context.broadcast(frequent_shingles(texts))
+    repeated = cut_lineage(_lists(texts, nodes, dictionary).groupBy("token").count().where("count > 1").select("token"))
+    sieve = build_sieve(repeated)
+    lists = _lists(texts, nodes, dictionary, None if sieve is None else context.broadcast(sieve))
+    lists = cut_lineage(lists.join(repeated, "token", "left_semi"))
+    # A document that leads with a frequent shingle leads with all its rare ones.  If two such documents
+    # meet, rare ones that nobody else leads with are not common to them, which bounds their overlap.
+    own, is_rare = Window.partitionBy("node"), F.col("place") < F.col("rare")
+    lists = lists.withColumn("most", F.when(is_rare, F.col("n")).otherwise(F.col("n") - F.col("rare") + F.count(F.when(is_rare, 1)).over(own)))
+    lists = cut_lineage(lists.where(4 * F.col("most") >= 3 * F.col("n")))
     groups = (lists.groupBy("token").agg(F.count(F.lit(1)).alias("members"), F.min("n").alias("smallest"), F.max(F.struct("most", "node", "n")).alias("pivot"))
               .where("members > 1"))
-    lists = cut_lineage(lists.join(groups, "token").where(7 * F.col("most") >= 3 * (F.col("n") + F.col("smallest"))))
-    sets = cut_lineage(_sets(texts, cut_lineage(lists.select("node", "doc_id").distinct())))
+    lists = lists.join(groups, "token").where(7 * F.col("most") >= 3 * (F.col("n") + F.col("smallest")))
+    # Of the shingles that can be common, it may miss as many as the overlap with its smallest partner
+    # allows, so the first common ones stand among the first of these.
+    spare = F.col("most") - F.ceil(3 * (F.col("n") + F.greatest(F.ceil(3 * F.col("n") / 4), F.min("smallest").over(own))) / 7)
+    lists = cut_lineage(lists.withColumns({"spare": spare, "rank": F.row_number().over(own.orderBy("place", "token"))})
+                        .where(is_rare | (F.col("rank") <= F.col("spare") + F.col("matches"))).drop("spare", "rank", "place", "rare"))
 
     long = F.col("members") > SMALL_LIST
     spread = lists.groupBy("node").agg(F.count(F.when(long, 1)).alias("in_long"), F.count(F.when(~long, 1)).alias("in_short"))
@@ -175,7 +208,7 @@ def similar_sets(texts: DataFrame, signatures: DataFrame) -> DataFrame:
     to_pivot = (long_lists.where((F.col("node") != F.col("pivot.node")) & (7 * F.col("most") >= 3 * (F.col("n") + F.col("pivot.n"))))
                 .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")))
     first = _pairs(short_lists, short_lists, F.col("x.node") < F.col("y.node")).union(to_pivot).distinct()
-    links = cut_lineage(_verified(first, sets))
+    links = cut_lineage(_verified(first, texts, nodes))
 
     # Members of a long list that are connected already need no comparison; the others meet the whole list.
     known = connected_components(links)
@@ -185,7 +218,7 @@ def similar_sets(texts: DataFrame, signatures: DataFrame) -> DataFrame:
     labelled = cut_lineage(labelled.join(largest, "token").drop("pivot"))
     apart = (F.col("x.group") != F.col("y.group")) & ((F.col("y.group") == F.col("y.main")) | (F.col("x.node") < F.col("y.node")))
     rest = _pairs(labelled.where("group != main"), labelled, apart)
-    return links.union(_verified(rest, sets))
+    return links.union(_verified(rest, texts, nodes))
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

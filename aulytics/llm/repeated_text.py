@@ -10,23 +10,24 @@ maximal repeats with all their occurrences.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulytics.llm.joins import broadcast_if_small
-from aulytics.llm.text import TextSlice, slices
+from aulytics.llm.sieve import build_sieve, may_hold
+from aulytics.llm.text import TextSlice, mix, slices
 from aulytics.session import cut_lineage
 
 #: Shortest repeat, in bytes.
 LENGTH = 100
 ANCHOR = 16
 #: Bytes of text in one suffix array.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 #: An anchor with more different surroundings is resolved window by window, which needs no common task.
 MAX_STRETCHES = 20_000
 
@@ -67,19 +68,55 @@ def anchored_stretches(part: TextSlice) -> tuple[np.ndarray, ...]:
     return anchors[chosen[begin]], part.span_hash(sums, begin, end), part.doc_of(begin), begin, end
 
 
-def _stretches(texts: DataFrame) -> DataFrame:
+def _stretches(texts: DataFrame, anchors: Broadcast | None = None) -> DataFrame:
+    """One row per anchor of every text, without those that the sieve doesn't hold."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0)
             for part in slices(batch.column(1)):
-                anchor, body, doc, begin, end = anchored_stretches(part)
-                base = part.offsets[doc]
-                columns = [pa.array(anchor.view(np.int64)), pa.array(body.view(np.int64)), ids.take(pa.array(doc + part.first)), pa.array(begin - base), pa.array((end - begin).astype(np.int32))]
+                found = anchored_stretches(part)
+                if anchors is not None:
+                    held = may_hold(anchors.value, found[0])
+                    found = tuple(x[held] for x in found)
+                anchor, body, doc, begin, end = found
+                columns = [pa.array(anchor.view(np.int64)), pa.array(body.view(np.int64)), ids.take(pa.array(doc + part.first)),
+                           pa.array(begin - part.offsets[doc]), pa.array((end - begin).astype(np.int32))]
                 yield pa.RecordBatch.from_arrays(columns, ["anchor", "body", "doc_id", "start", "size"])
 
     return texts.mapInArrow(run, "anchor long, body long, doc_id long, start long, size int")
 
 
+def _place_keys(doc_id: np.ndarray, start: np.ndarray) -> np.ndarray:
+    return mix(mix(doc_id.astype(np.int64).view(np.uint64)) + start.astype(np.uint64))
+
+
+def _hashed_places(places: DataFrame) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = _place_keys(batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], ["place"])
+
+    return places.select(F.coalesce("doc_id", F.lit(0)), "start").mapInArrow(run, "place long")
+
+
+def _bytes_of(texts: DataFrame, places: Broadcast | None) -> DataFrame:
+    """The contents of stretches, without those whose place the sieve doesn't hold."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0)
+            for part in slices(batch.column(1)):
+                _, _, doc, begin, end = anchored_stretches(part)
+                owner, start = ids.take(pa.array(doc + part.first)), begin - part.offsets[doc]
+                if places is not None:
+                    held = np.flatnonzero(may_hold(places.value, _place_keys(owner.fill_null(0).to_numpy(), start)))
+                    owner, start, begin, end = owner.take(pa.array(held)), start[held], begin[held], end[held]
+                data = part.data.tobytes()
+                cut = [data[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
+                yield pa.RecordBatch.from_arrays([owner, pa.array(start), pa.array(cut, pa.binary())], ["doc_id", "start", "bytes"])
+
+    return texts.mapInArrow(run, "doc_id long, start long, bytes binary")
+
+
 def maximal_repeats(data: np.ndarray, ends: np.ndarray, length: int = LENGTH) -> list[tuple[int, np.ndarray]]:
     """All maximal repeats of at least ``length`` bytes: size and every start.
 
@@ -188,33 +225,11 @@ def _later_copies(rows: DataFrame) -> DataFrame:
     return rows.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "doc_id long, start long, end long")
 
 
-def _cut_out(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The bytes of the wanted stretches; for very common anchors a hash of each window instead."""
-    lists = cut_lineage(wanted.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "size", "common")).alias("cuts")))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc, text, cuts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                body = (text or "").encode()
-                for c in cuts:
-                    a, b = c["start"], c["start"] + c["size"]
-                    if c["common"]:
-                        for i in range(a, b - LENGTH + 1):
-                            key = int.from_bytes(hashlib.blake2b(body[i : i + LENGTH], digest_size=8).digest(), "little", signed=True)
-                            rows.append((key, doc, i, None))
-                    else:
-                        rows.append((c["anchor"], doc, a, body[a:b]))
-                if len(rows) > 50_000:
-                    yield _rows(rows)
-                    rows = []
-            yield _rows(rows)
-
-    def _rows(rows: list[tuple]) -> pa.RecordBatch:
-        kinds = {"anchor": pa.int64(), "doc_id": pa.int64(), "start": pa.int64(), "bytes": pa.binary()}
-        return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds.values())], list(kinds))
-
-    return texts.join(broadcast_if_small(lists), "doc_id").select("doc_id", "text", "cuts").mapInArrow(run, "anchor long, doc_id long, start long, bytes binary")
+def _window_hashes(stretches: DataFrame) -> DataFrame:
+    """Every 100-byte window of the stretches as a hash."""
+    at = F.explode(F.sequence(F.lit(0), F.length("bytes") - LENGTH)).alias("i")
+    return (stretches.select("doc_id", "start", "bytes", at)
+            .select("doc_id", (F.col("start") + F.col("i")).alias("start"), F.xxhash64(F.substring("bytes", F.col("i") + 1, F.lit(LENGTH))).alias("window")))
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
@@ -222,20 +237,27 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 
     Earlier means in a document of smaller id, or further ahead in the same one.
     """
-    stretches = _stretches(texts)
-    repeated = cut_lineage(stretches.groupBy("anchor").count().where("count > 1").select("anchor"))
-    stretches = cut_lineage(stretches.join(broadcast_if_small(repeated, 4_000_000), "anchor", "left_semi"))
+    context = texts.sparkSession.sparkContext
+
+    def sieve(hashes: DataFrame) -> Broadcast | None:
+        built = build_sieve(hashes)
+        return None if built is None else context.broadcast(built)
+
     place = F.struct("doc_id", "start")
-    bodies = cut_lineage(stretches.groupBy("anchor", "body").agg(F.min(place).alias("first"), F.first("size").alias("size"), F.count(F.lit(1)).alias("copies")))
+    repeated = cut_lineage(_stretches(texts).groupBy("anchor").count().where("count > 1").select("anchor"))
+    stretches = cut_lineage(_stretches(texts, sieve(repeated)).join(repeated, "anchor", "left_semi"))
+    bodies = cut_lineage(stretches.groupBy("anchor", "body").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")))
     copies = (stretches.join(bodies.where("copies > 1").select("anchor", "body", "first"), ["anchor", "body"]).where(place != F.col("first"))
               .select("doc_id", "start", (F.col("start") + F.col("size")).alias("end")))
+
     anchors = bodies.groupBy("anchor").count().where("count > 1").select("anchor", (F.col("count") > MAX_STRETCHES).alias("common"))
-    different = _cut_out(texts, bodies.join(anchors, "anchor").select("anchor", "first.*", "size", "common"))
-    different = cut_lineage(different)
-    window = different.where("bytes is null")
-    firsts = window.groupBy("anchor").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor", "first")
-    common = window.join(firsts, "anchor").where(place != F.col("first")).select("doc_id", "start", (F.col("start") + LENGTH).alias("end"))
-    return copies.union(_later_copies(different.where("bytes is not null"))).union(common)
+    different = cut_lineage(bodies.join(anchors, "anchor").select("anchor", "common", "first.*"))
+    contents = _bytes_of(texts, sieve(_hashed_places(different)))
+    different = cut_lineage(different.join(contents, ["doc_id", "start"]).select("anchor", "common", "doc_id", "start", "bytes"))
+    windows = _window_hashes(different.where("common"))
+    firsts = windows.groupBy("window").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("window", "first")
+    common = windows.join(firsts, "window").where(place != F.col("first")).select("doc_id", "start", (F.col("start") + LENGTH).alias("end"))
+    return copies.union(_later_copies(different.where("not common"))).union(common)
 
 
 def merged(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -279,7 +301,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(x, pa.int64()) for x in (sizes, removed, runs)), pa.array(kept, pa.binary())],
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return (texts.join(broadcast_if_small(gone), "doc_id", "left").select("doc_id", "text", "spans")
+    return (texts.join(broadcast_if_small(gone, "spans"), "doc_id", "left").select("doc_id", "text", "spans")
             .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Documents are processed in slices of about this many bytes.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15 | 1
