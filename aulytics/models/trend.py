@@ -80,9 +80,9 @@ class TrendModel:
         return TrendModel(CleaningModel.from_dict(meta["cleaning"]), per)
 
 
-def fit_trend(train: DataFrame, features: list[str] = TREND_FEATURES, iters: int = 50, depth: int = 5,
+def fit_trend(train: DataFrame, features: list[str] = TREND_FEATURES, iters: int = 100, depth: int = 5,
               seed: int = common.SEED) -> TrendModel:
-    cleaning, clean = fit_cleaning(train, features, "label")
+    cleaning, clean = fit_cleaning(train, features, "label", drop_outliers=False)
     data = common.sized(common.assemble(clean, cleaning.kept))
     present = sorted(r[0] for r in data.select("label").distinct().collect())
     per = {}

@@ -13,7 +13,7 @@ from aulytics.operators import cleaning
 from aulytics.operators import features as feat
 from aulytics.operators.prep import fit_cleaning
 from aulytics.operators.ranking import with_global_rank
-from aulytics.plans.features import TRAINING_TABLE_SQL, student_snapshot_dated
+from aulytics.plans.features import STUDENT_SNAPSHOT_DATED_SQL, TRAINING_TABLE_SQL, student_snapshot_dated
 from aulytics.plans.rules import with_binary_target
 from aulytics.session import job_dir
 from aulytics.sources import loaders, snapshots
@@ -249,19 +249,11 @@ def split_by_time(df: DataFrame, ts: str, days: int = 7, seed: int = 42, min_tra
     return out.withColumn("split", F.when(b < 80, "train").otherwise("test"))
 
 
-TEMPORAL_SPLIT_SQL = "WITH d AS (" + """
-SELECT u.id::BIGINT AS student_id, coalesce(ra.promedio, 0)::DOUBLE AS perf_mean,
-       coalesce(max(c.created_at), u.updated_at) AS last_update
-FROM users u
-LEFT JOIN assignments t ON t.estudiante_id = u.id
-LEFT JOIN grades c ON c.trabajo_id = t.id
-LEFT JOIN performance ra ON ra.estudiante_id = u.id
-WHERE u.tipo_usuario = 'estudiante'
-GROUP BY u.id, u.updated_at, ra.promedio""" + """),
-k AS (SELECT max(last_update) - INTERVAL 7 DAYS AS cut FROM d)
-SELECT student_id, perf_mean, last_update, cut,
-       CASE WHEN last_update <= cut THEN 'train' ELSE 'test' END AS split
-FROM d, k WHERE last_update IS NOT NULL
+TEMPORAL_SPLIT_SQL = "WITH dated AS (" + STUDENT_SNAPSHOT_DATED_SQL + """), limits AS (
+    SELECT max(last_update) - INTERVAL 7 DAYS AS cut FROM dated
+)
+SELECT student_id, perf_mean, last_update, cut, if(last_update > cut, 'test', 'train') AS split
+FROM dated CROSS JOIN limits WHERE last_update IS NOT NULL
 """
 
 ACTIVITY_TYPES = ("login", "leccion_vista", "tarea_iniciada", "tarea_completada", "recurso_descargado",

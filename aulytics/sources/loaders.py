@@ -24,11 +24,14 @@ def restrict_students(df: DataFrame, column: str,
     """Keep rows whose ``column`` is in ``student_ids``; ``None`` or empty keeps all.
 
     A DataFrame id set (first column) is applied as a left-semi join, which
-    Spark broadcasts when small and shuffles otherwise.
+    Spark broadcasts when small and shuffles otherwise.  Whether it is empty
+    is looked up once, when the query is built.
     """
     if student_ids is None:
         return df
     if isinstance(student_ids, DataFrame):
+        if student_ids.isEmpty():
+            return df
         ids = student_ids.select(F.col(student_ids.columns[0]).cast("long").alias("_sid"))
         return df.join(ids, df[column] == ids["_sid"], "left_semi")
     ids = sorted({int(i) for i in student_ids})
@@ -86,9 +89,7 @@ def first_nonempty(*alternatives: DataFrame) -> DataFrame:
 def _student_role_links(spark: SparkSession, data_dir: str, role_name: str) -> DataFrame:
     links = read_table(spark, data_dir, "user_roles").filter(F.col("model_type") == USER_MODEL)
     roles = read_table(spark, data_dir, "roles").filter(F.col("name") == role_name)
-    # roles is a fixed catalogue of a handful of rows.
-    return (links.join(F.broadcast(roles.select(F.col("id").alias("_rid"))),
-                       F.col("role_id") == F.col("_rid"), "inner")
+    return (links.join(roles.select(F.col("id").alias("_rid")), F.col("role_id") == F.col("_rid"), "inner")
                  .select(F.col("model_id").alias("_uid")).distinct())
 
 
@@ -107,7 +108,8 @@ def students_first_nonempty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def student_ids_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Student ids by role link, else 50 smallest assignment students, else 10 smallest users."""
-    s1 = _student_role_links(spark, data_dir, "student").select(F.col("_uid").alias("student_id"))
+    known = read_table(spark, data_dir, "users").select(F.col("id").alias("_uid"))
+    s1 = _student_role_links(spark, data_dir, "student").join(known, "_uid", "left_semi").select(F.col("_uid").alias("student_id"))
     a = read_table(spark, data_dir, "assignments")
     s2 = (a.select(F.col("estudiante_id").alias("student_id"))
            .filter(F.col("student_id").isNotNull()).distinct()
