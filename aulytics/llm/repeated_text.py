@@ -199,7 +199,13 @@ def _later_copies(rows: DataFrame) -> DataFrame:
             found.append((doc[row[later]], where[later], size))
         docs, begins = (np.concatenate([f[k] for f in found] or [np.zeros(0, np.int64)]) for k in (0, 1))
         sizes = np.repeat([f[2] for f in found], [len(f[0]) for f in found]).astype(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(docs), pa.array(begins), pa.array(begins + sizes)], ["doc_id", "start", "end"])
+        if not len(docs):
+            return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in ([], [], [])], ["doc_id", "start", "end"])
+        # Nested repeats cover the same bytes: one span for each run, with the documents laid end to end.
+        names, which = np.unique(docs, return_inverse=True)
+        room = int((begins + sizes).max()) + 1
+        a, b = merged(which * room + begins, which * room + begins + sizes)
+        return pa.RecordBatch.from_arrays([pa.array(names[a // room]), pa.array(a % room), pa.array(b - a // room * room)], ["doc_id", "start", "end"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
