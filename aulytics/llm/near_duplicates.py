@@ -29,6 +29,8 @@ SHINGLE_WORDS = 5
 MAX_FREQUENT = 1_000_000
 #: Shingle lists of up to this many documents are paired at once; longer ones first meet a pivot.
 SMALL_LIST = 32
+#: Shingles of a document that its rows in longer lists carry, to count those that a pair shares at once.
+CARRIED = 16
 
 
 def shingle_sets(part: TextSlice) -> list[np.ndarray]:
@@ -158,19 +160,39 @@ def _verified(pairs: DataFrame, texts: DataFrame, nodes: DataFrame) -> DataFrame
     """The pairs with 100 * intersection >= 75 * union; only their sets are built."""
     pairs = cut_lineage(pairs)
     met = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = cut_lineage(_sets(texts, cut_lineage(nodes.join(met, "node"))))
+    sets = broadcast_if_small(cut_lineage(_sets(texts, cut_lineage(nodes.join(met, "node")))), "shingles")
     one, two = (sets.select(F.col("node").alias(k), F.col("shingles").alias(f"s{k}")) for k in "ab")
     both = pairs.select("a", "b").join(one, "a").join(two, "b").withColumn("common", F.size(F.array_intersect("sa", "sb")))
     return both.where(100 * F.col("common") >= 75 * (F.size("sa") + F.size("sb") - F.col("common"))).select("a", "b")
 
 
-def _pairs(left: DataFrame, right: DataFrame, extra: Column) -> DataFrame:
-    """Pairs from common lists whose sizes and possible overlaps allow a link, with enough shared shingles."""
+def _with_carried(lists: DataFrame) -> DataFrame:
+    """Add every document's first shingles by hash, ``carried``, and the last hash that they cover, ``reach``."""
+    first = (lists.select("node", "token", F.row_number().over(Window.partitionBy("node").orderBy("token")).alias("rank"))
+             .where(F.col("rank") <= CARRIED).groupBy("node").agg(F.collect_list("token").alias("carried")))
+    reach = F.when(F.size("carried") == CARRIED, F.array_max("carried")).otherwise(F.lit(2**63 - 1))
+    return lists.join(first.withColumn("reach", reach), "node")
+
+
+def _pairs(left: DataFrame, right: DataFrame, extra: Column, carried: bool = False) -> DataFrame:
+    """Pairs from common lists whose sizes and possible overlaps allow a link, with enough shared shingles.
+
+    A pair makes one row for every shared shingle.  With ``carried``, the
+    carried ones count in the row of the first, and a pair makes no row if
+    they are all that it has and too few.
+    """
     x, y = left.alias("x"), right.alias("y")
     near = (4 * F.least("x.n", "y.n") >= 3 * F.greatest("x.n", "y.n")) & (7 * F.least("x.most", "y.most") >= 3 * (F.col("x.n") + F.col("y.n")))
+    needed, shared = F.least("x.matches", "y.matches") - F.least("x.elsewhere", "y.elsewhere"), F.lit(1)
+    if carried:
+        common, reach = F.array_intersect("x.carried", "y.carried"), F.least("x.reach", "y.reach")
+        covered = F.col("x.token") <= reach
+        worthwhile = (F.size(common) >= needed) | (reach < F.lit(2**63 - 1))
+        extra = extra & (~covered | ((F.col("x.token") == F.array_min(common)) & worthwhile))
+        shared = F.when(covered, F.size(common)).otherwise(1)
     return (x.join(y, (F.col("x.token") == F.col("y.token")) & near & extra)
             .groupBy(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
-            .agg(F.count(F.lit(1)).alias("shared"), F.first(F.least("x.matches", "y.matches") - F.least("x.elsewhere", "y.elsewhere")).alias("needed"))
+            .agg(F.sum(shared).alias("shared"), F.first(needed).alias("needed"))
             .where("shared >= needed").select("a", "b"))
 
 
@@ -215,9 +237,9 @@ def similar_sets(texts: DataFrame, signatures: DataFrame) -> DataFrame:
     labelled = long_lists.join(known, "node", "left").withColumn("group", F.coalesce("root", "node"))
     largest = (labelled.groupBy("token", "group").count().groupBy("token")
                .agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1"))
-    labelled = cut_lineage(labelled.join(largest, "token").drop("pivot"))
+    labelled = cut_lineage(_with_carried(labelled.join(largest, "token").drop("pivot")))
     apart = (F.col("x.group") != F.col("y.group")) & ((F.col("y.group") == F.col("y.main")) | (F.col("x.node") < F.col("y.node")))
-    rest = _pairs(labelled.where("group != main"), labelled, apart)
+    rest = _pairs(labelled.where("group != main"), labelled, apart, carried=True)
     return links.union(_verified(rest, texts, nodes))
 
 
