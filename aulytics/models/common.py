@@ -70,8 +70,10 @@ def sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFr
     n = df.count()
     target = max(1, math.ceil(n / rows_per_partition))
     if df.rdd.getNumPartitions() > target:
-        df = df.coalesce(target).cache()
-        df.count()
+        fewer = df.coalesce(target).cache()
+        fewer.count()
+        df.unpersist()
+        return fewer
     return df
 
 

@@ -1,62 +1,46 @@
 """Exact quantiles with linear interpolation (position p*(n-1) of the sorted values).
 
-Two strategies, chosen by a checked row count:
+Two plans with equal results, chosen by a checked row count:
 
 * up to ``in_memory_rows`` values: Spark's exact ``percentile`` aggregate,
   one pass for all columns (it keeps a value -> count map per column);
-* beyond that: a distributed sort per column (range partitioned, so no task
-  sees more than its range), per-partition counts (one row per partition to
-  the driver) and a filter that picks only the needed order statistics.
-  Memory per task stays bounded however many rows there are.
+* beyond that: a distributed rank per column (range partitioned, so no task
+  sees more than its range) and a filter that picks only the needed order
+  statistics.  Memory per task stays bounded however many rows there are.
+
+Both interpolate by the same formula, down to the last bit, so a bound taken
+from a quantile keeps the same rows whatever the size of the table.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aulytics.operators.ranking import with_global_rank
+
 IN_MEMORY_ROWS = 5_000_000
 
 
-def _positions(n: int, probs: list[float]) -> list[tuple[int, int, float]]:
-    out = []
-    for p in probs:
-        pos = p * (n - 1)
-        lo = math.floor(pos)
-        hi = min(lo + 1, n - 1)
-        out.append((lo, hi, pos - lo))
-    return out
+def _interpolated(by_rank: dict[int, float], position: float) -> float:
+    """Value at a fractional rank, weighted as Spark's ``percentile`` weights it."""
+    lower, upper = math.floor(position), math.ceil(position)
+    low, high = by_rank[lower], by_rank[upper]
+    return low if low == high else (upper - position) * low + (position - lower) * high
 
 
-def _sorted_order_statistics(df: DataFrame, column: str, probs: list[float]) -> list[float | None]:
-    vals = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    ranked = (vals.orderBy("v")
-                  .select("v", F.spark_partition_id().alias("pid"),
-                          F.monotonically_increasing_id().alias("mid"))
-                  .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        counts = {r["pid"]: r["c"] for r in ranked.groupBy("pid").agg(F.count("v").alias("c")).collect()}
-        n = sum(counts.values())
-        if n == 0:
-            return [None] * len(probs)
-        offsets, acc = {}, 0
-        for pid in sorted(counts):
-            offsets[pid] = acc
-            acc += counts[pid]
-        pos = _positions(n, probs)
-        wanted = sorted({i for lo, hi, _ in pos for i in (lo, hi)})
-        off = F.create_map(*[x for k, v in offsets.items() for x in (F.lit(k), F.lit(v))])
-        # Row index inside a partition = generated id minus the partition's base.
-        local = F.col("mid") - F.shiftleft(F.col("pid").cast("long"), 33)
-        picked = (ranked.select((off[F.col("pid")] + local).alias("rank"), "v")
-                        .where(F.col("rank").isin(wanted)).collect())
-        by_rank = {r["rank"]: r["v"] for r in picked}
-        return [by_rank[lo] + (by_rank[hi] - by_rank[lo]) * frac for lo, hi, frac in pos]
-    finally:
-        ranked.unpersist()
+def _ranked_quantiles(df: DataFrame, column: str, probs: list[float]) -> list[float | None]:
+    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
+    ranked = with_global_rank(values, ["v"])
+    n = ranked.count()
+    if n == 0:
+        return [None] * len(probs)
+    positions = [p * (n - 1) for p in probs]
+    wanted = sorted({r for x in positions for r in (math.floor(x), math.ceil(x))})
+    by_rank = {r["rank"]: r["v"] for r in ranked.where(F.col("rank").isin(wanted)).collect()}
+    return [_interpolated(by_rank, x) for x in positions]
 
 
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
@@ -73,4 +57,4 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
                 for c in columns]
         row = df.agg(*aggs).collect()[0]
         return {c: (list(row[c]) if row[c] is not None else [None] * len(probs)) for c in columns}
-    return {c: _sorted_order_statistics(df, c, probs) for c in columns}
+    return {c: _ranked_quantiles(df, c, probs) for c in columns}

@@ -2,14 +2,14 @@
 
 ``Window.orderBy(...)`` with no partition (or a partition key with two values)
 moves every row into one task.  Instead the frame is range-partitioned and
-sorted by Spark (``orderBy``), each partition's row count is collected (one
-small row per partition), and each row's global rank is its partition's
-offset plus its index inside the partition.
+sorted by Spark (``orderBy``), and each row's global rank is its partition's
+offset plus its index inside the partition.  The offsets are a table of one
+small row per partition, which is joined by broadcast.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aulytics.session import cut_lineage
@@ -26,15 +26,10 @@ def with_global_rank(df: DataFrame, order: list[Column | str], rank_col: str = "
     ranked = cut_lineage(df.orderBy(*order)
                            .withColumn("_pid", F.spark_partition_id())
                            .withColumn("_mid", F.monotonically_increasing_id()))
-    counts = {r["_pid"]: r["c"] for r in
-              ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("c")).collect()}
-    offsets, acc = {}, 0
-    for pid in sorted(counts):
-        offsets[pid] = acc
-        acc += counts[pid]
-    if not offsets:
-        return ranked.withColumn(rank_col, F.lit(None).cast("long")).drop("_pid", "_mid")
-    off = F.create_map(*[x for k, v in offsets.items() for x in (F.lit(k), F.lit(v))])
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+                     .select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
     # The generated id keeps the partition index in its upper bits.
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    return ranked.withColumn(rank_col, off[F.col("_pid")] + local).drop("_pid", "_mid")
+    return (ranked.join(F.broadcast(offsets), "_pid")
+                  .withColumn(rank_col, F.col("_offset") + local).drop("_pid", "_mid", "_offset"))

@@ -348,7 +348,7 @@ SELECT id, len(reasons) = 0 AS valid, reasons FROM r
 
 def validate_activity_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct activity id with its failing rules; clean and quarantine written."""
-    a = read_table(spark, data_dir, "activity").dropDuplicates(["id"])
+    a = read_table(spark, data_dir, "activity").distinct()
     d = F.col("duracion_minutos")
     reasons = _reasons(
         ("no_student", F.col("estudiante_id").isNull()),

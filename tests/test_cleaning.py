@@ -83,7 +83,7 @@ def test_sorted_quantiles_match_in_memory(spark, odd):
     small = exact_quantiles(users, cols, probs)
     large = exact_quantiles(users, cols, probs, in_memory_rows=0)
     for c in cols:
-        assert large[c] == pytest.approx(small[c], rel=1e-12), c
+        assert large[c] == small[c], c
     empty = users.filter(F.lit(False))
     assert exact_quantiles(empty, ["desempeno_promedio"], [0.5], in_memory_rows=0)["desempeno_promedio"] == [None]
 
