@@ -36,8 +36,7 @@ def docs(spark, rows):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def test_near_duplicates_match_all_pairs(docs, rows):
-    got = {r.doc_id: r for r in near_duplicates.near_duplicate_groups(docs).collect()}
+def groups_by_all_pairs(rows):
     sets = {}
     for i, t, *_ in rows:
         w = re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower())
@@ -45,10 +44,32 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     group = {i: i for i in sets}
     for a in sets:
         for b in sets:
-            if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+            if sets[a] and group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = {k: low if v == high else v for k, v in group.items()}
-    assert {i: (r.n_shingles, r.component_id) for i, r in got.items()} == {i: (len(s), group[i]) for i, s in sets.items()}
+    return {i: (len(s), group[i]) for i, s in sets.items()}
+
+
+def test_near_duplicates_match_all_pairs(docs, rows):
+    got = near_duplicates.near_duplicate_groups(docs).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == groups_by_all_pairs(rows)
+
+
+@pytest.mark.parametrize("carried", [2, 16])
+def test_near_duplicates_of_one_text_with_many_versions(spark, monkeypatch, carried):
+    """Versions that are too far from the pivot of their lists still find each other."""
+    monkeypatch.setattr(near_duplicates, "SMALL_LIST", 4)
+    monkeypatch.setattr(near_duplicates, "CARRIED", carried)
+    rng, base, rows = np.random.default_rng(5), words(1, 90), []
+    for i in range(90):
+        version = list(base)
+        for place in rng.choice(12, rng.integers(1, 5), replace=False):
+            version[7 * place] = f"edit{place}x{rng.integers(3)}"
+        rows.append((i, " ".join(version)))
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = groups_by_all_pairs(rows)
+    assert 1 < len({c for _, c in expected.values()}) < len(rows)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected
 
 
 def test_repeated_text_matches_brute_force(docs, rows):
