@@ -1,11 +1,12 @@
 """Removing runs of lines that repeat elsewhere in the corpus.
 
 Every line gets an id (its hash), and prefix doubling names the runs of 2, 4,
-8 ... lines that start at each line from the names of their halves.  Positions
-with equal names share at least that many lines: they are one longest-common-
-prefix interval of the suffix array over line ids.  Overlapping intervals of
-later copies join to maximal repeated runs, which are removed; the earliest
-copy stays.
+8 ... lines that start at each line from the names of their halves.  Two such
+names that overlap name a run of any length, as in a suffix array built by
+doubling.  Positions with equal names share at least that many lines: they are
+one longest-common-prefix interval.  They are grouped, not sorted, since only
+equality counts.  Overlapping intervals of later copies join to maximal
+repeated runs, which are removed; the earliest copy stays.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aulytics.session import cut_lineage
+
 #: A repeated run is removed when it has at least this many characters.
 MIN_RUN_CHARS = 100
 
@@ -32,30 +35,52 @@ def _lines(keyed: DataFrame, text_column: str) -> DataFrame:
             .repartition(*_DOC).dropDuplicates([*_DOC, "pos"]))
 
 
+def _least_runs(lines: DataFrame, min_chars: int) -> DataFrame:
+    """The shortest runs with ``min_chars`` characters from each line on and up to each line: first line, length, name.
+
+    Which lines they take depends only on their contents, so all copies of a
+    text agree on them, and together they cover every repeated run that is
+    long enough.
+    """
+    by_document = Window.partitionBy(*_DOC)
+    order = by_document.orderBy("pos")
+    levels = range(min_chars.bit_length())  # every line has a character at least, its line break
+    named = lines.withColumn("upto", F.sum("size").over(order)).withColumn("begin", F.col("upto") - F.col("size"))
+    named = named.withColumn("from0", F.col("line_id"))
+    for k in levels[1:]:
+        half = F.col(f"from{k - 1}")
+        named = named.withColumn(f"from{k}", F.xxhash64(half, F.lead(half, 1 << (k - 1)).over(order)))
+    heads = F.array(*[F.col(f"from{k}") for k in levels])
+    tails = F.array(*[F.lag(f"from{k}", (1 << k) - 1).over(order) for k in levels])
+    named = named.select(*_DOC, "pos", "begin", "upto", heads.alias("heads"), tails.alias("tails"))
+    ahead = by_document.orderBy("begin").rangeBetween(0, min_chars - 1)
+    back = by_document.orderBy("upto").rangeBetween(1 - min_chars, 0)
+
+    def run(first: Column, length: Column, chars: Column, heads: Column, tails: Column) -> Column:
+        level = F.floor(F.log2(length)).cast("int")
+        name = F.xxhash64(length, F.get(heads, level), F.get(tails, level))
+        return F.when(chars >= min_chars, F.struct(first.alias("pos"), length.alias("length"), name.alias("name")))
+
+    onward = named.withColumns({"n_ahead": F.count(F.lit(1)).over(ahead).cast("int"),
+                                "last": F.last(F.struct("upto", "tails")).over(ahead)})
+    both = onward.withColumns({"n_back": F.count(F.lit(1)).over(back).cast("int"),
+                               "first": F.first(F.struct("begin", "heads")).over(back)})
+    runs = F.array(run(F.col("pos"), F.col("n_ahead"), F.col("last.upto") - F.col("begin"), F.col("heads"), F.col("last.tails")),
+                   run(F.col("pos") - F.col("n_back") + 1, F.col("n_back"), F.col("upto") - F.col("first.begin"),
+                       F.col("first.heads"), F.col("tails")))
+    return both.select(*_DOC, F.explode(F.array_distinct(F.array_compact(runs))).alias("run")).select(*_DOC, "run.*")
+
+
 def repeated_runs(lines: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
-    """Runs of 1, 2, 4 ... lines that also start earlier in the corpus: document, first line, number of lines.
+    """Runs of lines that also start earlier in the corpus: document, first line, number of lines.
 
-    From each line the shortest such run with ``min_chars`` characters is
-    named.  Its length depends only on its contents, so all copies agree on
-    it.  Earlier means a smaller document id, or an earlier line.
+    Every run of at least ``min_chars`` characters (line breaks included) is
+    covered.  Earlier means a smaller document id, or an earlier line.
     """
-    order = Window.partitionBy(*_DOC).orderBy("pos")
-    top = min_chars.bit_length()  # an empty line counts one character, so this level always suffices
-    named = lines.withColumn("upto", F.sum("size").over(order))
-    name, chosen = F.col("line_id"), None
-    for k in range(top + 1):
-        length = 1 << k
-        if k:
-            named = named.withColumn(f"name{k}", F.xxhash64(name, F.lead(name, length // 2).over(order)))
-            name = F.col(f"name{k}")
-        chars = F.lead("upto", length - 1).over(order) - F.col("upto") + F.col("size")
-        named = named.withColumn(f"fits{k}", chars >= min_chars)
-        run = F.when(F.col(f"fits{k}"), F.struct(F.lit(length).alias("length"), name.alias("name")))
-        chosen = run if chosen is None else F.coalesce(chosen, run)
-    runs = named.select(*_DOC, "pos", chosen.alias("run")).where("run is not null").select(*_DOC, "pos", "run.*")
+    runs = cut_lineage(_least_runs(lines, min_chars))
     place = F.struct(*_DOC, "pos")
-    intervals = (runs.groupBy("name", "length").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"))
-                 .where("copies > 1").select("name", "length", "first"))
+    intervals = (runs.groupBy("name", "length").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                 .where("first != last").select("name", "length", "first"))
     return runs.join(intervals, ["name", "length"]).where(place > F.col("first")).select(*_DOC, "pos", "length")
 
 

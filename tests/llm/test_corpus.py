@@ -100,6 +100,30 @@ def test_line_runs_keep_the_first_copy(docs):
     assert got[1].body == "extra"
 
 
+def test_line_runs_match_brute_force(spark):
+    """Short lines whose runs only together are long enough, among many that repeat by chance."""
+    rng, low = random.Random(3), 30
+    block = ["a" * 12, "b" * 9, "", "c" * 14, "d"]
+    texts = [[rng.choice(["x" * 5, "y" * 11, "z" * 17, "", f"w{rng.randrange(9)}" * 4]) for _ in range(rng.randrange(1, 14))] for _ in range(40)]
+    texts += [[f"only {i}" * 3, *block, f"here {i}"] for i in range(3)]
+    got = line_dedup.remove_repeated_lines(spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"),
+                                           min_chars=low).collect()
+    seen, expected = set(), {}
+    for i, lines in enumerate(texts):
+        gone = set()
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines) + 1):
+                run = tuple(lines[a:b])
+                if sum(len(line) + 1 for line in run) >= low:
+                    if run in seen:
+                        gone.update(range(a, b))
+                    seen.add(run)
+        left = [line for k, line in enumerate(lines) if k not in gone]
+        expected[i] = (len(gone), "\n".join(left) if left else None)
+    assert {r.doc_id: (r.n_removed, r.text) for r in got} == expected
+    assert expected[42][0] == len(block)
+
+
 def test_packing_round_trip(docs, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     encoder = Tokenizer.from_file(path)
