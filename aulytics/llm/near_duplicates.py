@@ -160,7 +160,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, nodes: DataFrame) -> DataFrame
     """The pairs with 100 * intersection >= 75 * union; only their sets are built."""
     pairs = cut_lineage(pairs)
     met = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = broadcast_if_small(cut_lineage(_sets(texts, cut_lineage(nodes.join(met, "node")))), "shingles")
+    sets = _sets(texts, cut_lineage(nodes.join(met, "node")))  # both joins read one shuffle of the sets
     one, two = (sets.select(F.col("node").alias(k), F.col("shingles").alias(f"s{k}")) for k in "ab")
     both = pairs.select("a", "b").join(one, "a").join(two, "b").withColumn("common", F.size(F.array_intersect("sa", "sb")))
     return both.where(100 * F.col("common") >= 75 * (F.size("sa") + F.size("sb") - F.col("common"))).select("a", "b")
