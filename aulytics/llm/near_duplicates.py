@@ -28,7 +28,7 @@ SHINGLE_WORDS = 5
 #: Entries of the dictionary of frequent shingles; it only steers the order, never the result.
 MAX_FREQUENT = 1_000_000
 #: Shingle lists of up to this many documents are paired at once; longer ones first meet a pivot.
-SMALL_LIST = 8
+SMALL_LIST = 32
 #: Shingles of a document that its rows in longer lists carry, to count those that a pair shares at once.
 CARRIED = 16
 
