@@ -27,7 +27,7 @@ from aulytics.session import cut_lineage
 LENGTH = 100
 ANCHOR = 16
 #: Bytes of text in one suffix array.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 #: An anchor with more different surroundings is resolved window by window, which needs no common task.
 MAX_STRETCHES = 20_000
 
@@ -142,8 +142,8 @@ def maximal_repeats(data: np.ndarray, ends: np.ndarray, length: int = LENGTH) ->
     # What follows the first bytes, up to the end of the stretch, completes the order.
     tail = int((stretch_end[suffix] - suffix).max()) - length
     words = -(-max(tail, 1) // 8)
-    at = suffix[:, None] + length + np.arange(8 * words)
-    valid = at < stretch_end[suffix][:, None]
+    at = (suffix + length).astype(np.int32)[:, None] + np.arange(8 * words, dtype=np.int32)  # the largest array here
+    valid = at < stretch_end[suffix].astype(np.int32)[:, None]
     rest = np.where(valid, data[np.minimum(at, n - 1)], 0).astype(np.uint8)
     order = np.lexsort([*np.ascontiguousarray(rest).view(">u8").T[::-1], whole])
     suffix, whole, rest, valid = suffix[order], whole[order], rest[order], valid[order]
