@@ -16,7 +16,7 @@ MIN_WORDS = 20
 MAX_REPEATED_SHARE = 0.30
 REPEAT_WINDOW = 8
 
-#: Frequent function words of each language with a reference.
+#: Frequent function words of the languages that every document is compared with.
 COMMON_WORDS = {
     "en": "the of and a to in is that it was for on are with be by at from this an or as not".split(),
     "es": "de la que el en y a los del se las por un para con no una su al lo es".split(),
@@ -40,6 +40,8 @@ MAX_MEAN_DISTANCE = 0.21
 #: Shorter documents say too little about their distribution and pass that test.
 MIN_CHARS_FOR_CLASSES = 100
 MIN_WORDS_FOR_COMMON = 60
+#: Documents that make a reference for a language without listed words.
+MIN_DOCS_FOR_REFERENCE = 20
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[[ord(c) for c in "#*$%&|<>"]] = True
@@ -119,15 +121,18 @@ def base_failed() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > round(100 * MAX_REPEATED_SHARE) * F.col("n_words"))
 
 
-def language_references(measured: DataFrame) -> dict[str, np.ndarray]:
-    """Mean histograms of each listed language over all documents that pass the base rules."""
-    out = {}
+def language_references(measured: DataFrame) -> dict[str, dict[str, np.ndarray]]:
+    """Mean histograms of each language over all documents that pass the base rules.
+
+    A language without listed words needs ``MIN_DOCS_FOR_REFERENCE`` of them.
+    """
+    means = []
     for column, size in (("classes", N_CLASSES), ("common", len(VOCABULARY) + 1)):
         total = F.greatest(F.aggregate(column, F.lit(0).cast("long"), lambda a, x: a + x), F.lit(1))
-        rows = (measured.where(~base_failed() & F.col("lang").isin(*COMMON_WORDS)).groupBy("lang")
-                .agg(F.array(*[F.avg(F.get(column, k) / total) for k in range(size)]).alias("h")).orderBy("lang").collect())
-        out[column] = np.array([r["h"] for r in rows]).reshape(-1, size)  # one row per listed language
-    return out
+        means.append(F.array(*[F.avg(F.get(column, k) / total) for k in range(size)]).alias(column))
+    rows = (measured.where(~base_failed() & F.col("lang").isNotNull()).groupBy("lang").agg(F.count(F.lit(1)).alias("n"), *means)
+            .where(F.col("lang").isin(*COMMON_WORDS) | (F.col("n") >= MIN_DOCS_FOR_REFERENCE)).orderBy("lang").collect())
+    return {r["lang"]: {c: np.array([r[c]]) for c in ("classes", "common")} for r in rows}
 
 
 def jensen_shannon(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -142,6 +147,29 @@ def jensen_shannon(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return out
 
 
+def nearest_reference(lang: pa.Array, histograms: dict[str, np.ndarray], references: dict[str, dict[str, np.ndarray]]) -> list[np.ndarray]:
+    """Distance of each document from its nearest reference, for each histogram; 0 where none applies.
+
+    A document is compared with the listed languages and its own.  Without a
+    language it is compared with all, unless most of its characters are letters
+    beyond ASCII.  Nothing applies to a language without a reference.
+    """
+    plain = 2 * histograms["classes"][:, 0] <= histograms["classes"].sum(1)
+    unnamed = lang.is_null().to_numpy(zero_copy_only=False) & plain
+    names = lang.to_numpy(zero_copy_only=False)
+    own = {name: names == name for name in references}
+    known = np.logical_or.reduce([unnamed, *own.values()])
+    out = []
+    for column, counts in histograms.items():
+        share = counts / np.maximum(counts.sum(1, keepdims=True), 1)
+        nearest = np.full(len(share), np.inf)
+        for name, reference in references.items():
+            at = np.flatnonzero(known if name in COMMON_WORDS else own[name] | unnamed)
+            nearest[at] = np.minimum(nearest[at], jensen_shannon(share[at], reference[column])[:, 0])
+        out.append(np.where(np.isinf(nearest), 0, nearest))
+    return out
+
+
 def judge_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang") -> DataFrame:
     """Judge every document by repetition, length and distance from its nearest language reference.
 
@@ -149,8 +177,8 @@ def judge_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     repeated windows of eight words.  ``kept``: passes that and lies within
     the allowed Jensen-Shannon distances of a language reference, for
     character classes and for common words.  Each distance is only tested from
-    a minimum length on.  A null text has no words and fails; without any
-    usable reference nothing else is tested.  Returns one row per input row.
+    a minimum length on, and only for languages with a reference.  A null text
+    has no words and fails.  Returns one row per input row.
     """
     measured = cut_lineage(measure_documents(docs, id_column, text_column, lang_column))
     references = language_references(measured)
@@ -160,11 +188,8 @@ def judge_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
         for batch in batches:
             if not batch.num_rows:
                 continue
-            found = []
-            for column in ("classes", "common"):
-                counts = batch.column(column).flatten().to_numpy().reshape(batch.num_rows, -1)
-                share = counts / np.maximum(counts.sum(1, keepdims=True), 1)
-                found.append(jensen_shannon(share, references[column]).min(1) if len(references[column]) else np.zeros(len(share)))
+            histograms = {c: batch.column(c).flatten().to_numpy().reshape(batch.num_rows, -1) for c in ("classes", "common")}
+            found = nearest_reference(batch.column("lang"), histograms, references)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), *map(pa.array, found), batch.column("n_chars")],
                                              [*names, "char_distance", "word_distance", "n_chars"])
 

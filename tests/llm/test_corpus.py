@@ -159,6 +159,22 @@ def test_quality_counts(docs):
     assert quality_rules.judge_documents(docs.limit(0)).count() == 0
 
 
+def test_clean_texts_of_any_language_are_kept(spark):
+    """Invented texts: English, many Greek ones, a single Russian one, and one of symbols that claims to be English."""
+    rng = random.Random(8)
+
+    def prose(listed):
+        return " ".join(rng.choice(listed.split()) for _ in range(80))
+
+    greek = "και το να είναι σπίτι θάλασσα ημέρα βιβλίο μικρό μεγάλο παιδί νερό δρόμος"
+    english = "the of and a to in house river morning book small children water road quiet garden"
+    rows = [(i, prose(english), "en") for i in range(30)] + [(100 + i, prose(greek), "el") for i in range(30)]
+    rows += [(200, prose("это и на дом река утро книга дети вода дорога тихий сад"), "ru"), (201, prose(greek), None), (202, prose("#*$ %%& |<> $$#"), "en"),
+             (203, prose("#*$ %%& |<> $$#"), None), (204, prose("#*$ %%& |<> $$#"), "el")]
+    got = quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r.doc_id for r in got if not r.kept} == {202, 203, 204}
+
+
 def test_held_out_quality(spark, sf001):
     scored = quality_classifier.document_quality_scores(spark, sf001).where("held_out").join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id").toPandas()
     assert ((scored.score >= 0.3) == scored.quality).mean() > 0.9
