@@ -150,6 +150,17 @@ def test_benchmark_items_with_other_numbers_and_names(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 7), (2, 7)}
 
 
+def test_short_benchmark_items_are_found_at_every_place(spark):
+    # invented questions: eight words, four words, mostly numbers, numbers only
+    items = ["What makes the old river flow so slowly", "Who painted this ceiling", "Add 12 15 18 21 24 27 30 33 36 please", "3 1 4 1 5 9 2 6 5 3"]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    rows = [(10 * i + k, f"{' '.join(words(k, 20 + k))}{end}{item}. {' '.join(words(50 + k, 15))}")
+            for i, item in enumerate(items) for k, end in enumerate(["\n", " ", ". ", ": ", ", "])]
+    rows += [(100, " ".join(words(7, 30)) + " Add 1 2 3 4 5 6 7 8 9 please"), (101, " ".join(words(8, 30)) + " 8 7 6 5 4 3 2 1 0 9")]
+    found = decontamination.contaminated_pairs(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(10 * i + k, i) for i in range(4) for k in range(5)} | {(100, 2)}
+
+
 def test_quality_counts(docs):
     text = "a b c d e f g h\na b c d e f g h\n# x"
     rows = quality_rules.judge_documents(docs.select(F.lit(1).alias("doc_id"), F.lit(text).alias("text"), F.lit("en").alias("lang")).limit(1)).collect()
