@@ -93,14 +93,25 @@ def _probes(docs: DataFrame, lengths: list[int]) -> DataFrame:
     return words.select("_doc", F.explode(_at_every_word(lambda i, n: F.xxhash64(F.slice("_template", i + 1, n)), lengths)).alias("probe"))
 
 
+def _consistent_windows(found: DataFrame) -> DataFrame:
+    """Windows in which every value stays or becomes what most often replaces it at that place."""
+    changed = found.select("_place", F.explode(F.filter("_pairs", lambda p: p["item_slots"] != p["slots"])).alias("p"))
+    usual = (changed.groupBy("_place", F.col("p.item_slots").alias("old"), F.col("p.slots").alias("new")).agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("_place", "old").agg(F.max(F.struct("n", "new"))["new"].alias("new"))
+             .groupBy("_place").agg(F.map_from_entries(F.collect_list(F.struct("old", "new"))).alias("_usual")))
+    return (found.join(usual, "_place", "left")
+            .where(F.forall("_pairs", lambda p: (p["item_slots"] == p["slots"]) | (F.element_at("_usual", p["item_slots"]) == p["slots"]))))
+
+
 def contaminated_pairs(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                        item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
     """Documents that hold a benchmark item, possibly with other numbers, names or units.
 
     Both sides are reduced to templates and joined on hashes of eight template
-    words.  A pair is reported when, along one alignment of document and item,
-    every value of the item stands for one value of the document and the other
-    way round, and such alignments cover half of the item's windows.
+    words.  Along one alignment of document and item, each value of the item
+    either stays or becomes the value that most often replaces it; windows with
+    another value don't count.  A pair is reported when the rest covers half of
+    the item's windows.
 
     Items of fewer than eight words are found wherever those words stand, and
     items of placeholders only where they stand unchanged.
@@ -115,8 +126,10 @@ def contaminated_pairs(docs: DataFrame, benchmark: DataFrame, id_column: str = "
 
     template = _words(template_text(F.col("_text")))
     same = F.when(F.exists(template, lambda w: ~w.startswith("<")), template).otherwise(_words(F.col("_text")))
+    # of items with the same template, the one with most different values also matches copies of the others
     items = (benchmark.select(F.col(item_column).cast("long").alias("_item"), text(item_text_column).alias("_text"))
-             .groupBy(same.alias("_t")).agg(F.min_by("_text", "_item").alias("_text"), F.min("_item").alias("_item")).drop("_t"))
+             .groupBy(same.alias("_t")).agg(F.max_by("_text", F.struct(F.size(F.array_distinct(_words(F.col("_text")))), "_text")).alias("_text"),
+                                          F.min("_item").alias("_item")).drop("_t"))
     item_windows = cut_lineage(_item_windows(items))
     sizes = item_windows.groupBy("_item").agg(F.countDistinct("item_pos").alias("item_windows"))
     lengths = sorted(r["n"] for r in item_windows.select("n").distinct().collect()) or [WINDOW]
@@ -129,12 +142,10 @@ def contaminated_pairs(docs: DataFrame, benchmark: DataFrame, id_column: str = "
     words = suspects.select("_doc", _words(F.col("_text")).alias("_raw"), _words(template_text(F.col("_text"))).alias("_template"))
     found = (_windows(words, lengths).select("_doc", "pos", "window", "slots").join(broadcast_if_small(item_windows.drop("n", "probe")), "window")
              .where(~F.col("quoted") | (F.get("slots", F.lit(0)) == F.get("item_slots", F.lit(0)))))
-    pairs = F.arrays_zip("item_slots", "slots")
-    aligned = (found.groupBy("_doc", "_item", (F.col("pos") - F.col("item_pos")).alias("_shift"))
-               .agg(F.collect_set("item_pos").alias("_found"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("_pairs"))
-               .where((F.size("_pairs") == F.size(F.array_distinct(F.col("_pairs.item_slots"))))
-                      & (F.size("_pairs") == F.size(F.array_distinct(F.col("_pairs.slots"))))))
-    return (aligned.groupBy("_doc", "_item").agg(F.size(F.array_distinct(F.flatten(F.collect_set("_found")))).alias("found_windows"))
+    place = F.struct("_doc", "_item", (F.col("pos") - F.col("item_pos")).alias("shift")).alias("_place")
+    found = cut_lineage(found.select(place, "item_pos", F.arrays_zip("item_slots", "slots").alias("_pairs")))
+    consistent = _consistent_windows(found).select("_place._doc", "_place._item", "item_pos")
+    return (consistent.groupBy("_doc", "_item").agg(F.countDistinct("item_pos").alias("found_windows"))
             .join(sizes, "_item").withColumn("share", F.col("found_windows") / F.col("item_windows"))
             .where(F.col("share") >= MIN_SHARE)
             .select(F.col("_doc").alias(id_column), F.col("_item").alias(item_column), "item_windows", "found_windows", "share"))

@@ -150,6 +150,17 @@ def test_benchmark_items_with_other_numbers_and_names(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 7), (2, 7)}
 
 
+def test_benchmark_items_with_values_changed_in_some_places(spark):
+    # an invented question
+    item = "A seller has 12 apples at the market and gets 30 cents for each of the 12 apples that the people buy there"
+    texts = [item.replace("12", "30"), item.replace("12", "45", 1), item.replace("12", "45", 1).replace("12", "46", 1),
+             " ".join(f"{w}{k}" for k, w in enumerate(item.split()))]
+    bench = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = decontamination.contaminated_pairs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), bench).collect()
+    share = {r.doc_id: r.share for r in found}
+    assert share[0] == share[1] == 1 and 0.5 <= share[2] < 1 and 3 not in share
+
+
 def test_short_benchmark_items_are_found_at_every_place(spark):
     # invented questions: eight words, four words, mostly numbers, numbers only
     items = ["What makes the old river flow so slowly", "Who painted this ceiling", "Add 12 15 18 21 24 27 30 33 36 please", "3 1 4 1 5 9 2 6 5 3"]
