@@ -23,11 +23,14 @@ _PATTERNS = (
     re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 )
 
+#: An address as people write it against collectors; only those that the tagger points at count.
+_WRITTEN_ADDRESS = re.compile(r"[A-Za-z0-9._%+-]+ ?(?:@|[(\[]at[)\]]) ?[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+
 #: Stretches of labelled text that the tagger learns from, drawn by a hash of the document's id.
 MAX_TRAINING = 3000
 #: Documents that are searched for them.
 MAX_TRAINING_DOCS = 20_000
-#: Text around a digit or @ that the tagger reads.
+#: Text around a digit, @ or (at) that the tagger reads at least.
 CONTEXT = 24
 
 
@@ -37,7 +40,7 @@ def _mask(chars: str) -> np.ndarray:
     return out
 
 
-_DIGIT, _AT = _mask("0123456789"), _mask("@")
+_DIGIT, _AT, _OPEN, _CLOSE = _mask("0123456789"), _mask("@"), _mask("(["), _mask(")]")
 _NUMBER = _mask("0123456789 ().+-")
 _ADDRESS = _mask("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-@")
 
@@ -81,19 +84,37 @@ def pattern_spans(part: TextSlice) -> list[tuple[int, int, int, int]]:
     return out
 
 
+def _at_signs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every ``@``, ``(at)`` and ``[at]``."""
+    single, n = np.flatnonzero(_AT[data]), max(0, len(data) - 3)
+    spelt = np.flatnonzero(_OPEN[data[:n]] & (data[1 : n + 1] == ord("a")) & (data[2 : n + 2] == ord("t")) & _CLOSE[data[3 : n + 3]])
+    return np.concatenate([single, spelt]), np.concatenate([single + 1, spelt + 4])
+
+
 def _stretches(part: TextSlice) -> Iterator[tuple[int, int, int]]:
-    """Document, start and end of the text near digits and @, which every kind contains."""
-    near = np.flatnonzero(_DIGIT[part.data] | _AT[part.data])
-    if not len(near):
+    """Document, start and end of the text near digits and at signs, one of which every kind contains.
+
+    Around an at sign the whole name and host belong to it, also behind a space.
+    """
+    data, digit = part.data, np.flatnonzero(_DIGIT[part.data])
+    left, right = _at_signs(data)
+    if not len(digit) + len(left):
         return
-    doc = part.doc_of(near)
-    split = np.flatnonzero((np.diff(near) > 2 * CONTEXT) | (np.diff(doc) > 0)) + 1
-    for group in np.split(np.arange(len(near)), split):
-        d = int(doc[group[0]])
-        a, b = max(int(near[group[0]]) - CONTEXT, int(part.offsets[d])), min(int(near[group[-1]]) + CONTEXT + 1, int(part.offsets[d + 1]))
-        while a < b and part.data[a] & 0xC0 == 0x80:
+    padded = np.concatenate([data, [0, 0]])
+    breaks = np.concatenate([[-1], np.flatnonzero(~_ADDRESS[data]), [len(data)]])
+    name = breaks[np.searchsorted(breaks, left - (padded[left - 1] == 32)) - 1]
+    host = breaks[np.searchsorted(breaks, np.minimum(right + (padded[right] == 32), len(data)))] + 1
+    doc = part.doc_of(np.concatenate([digit, left]))
+    start = np.maximum(np.concatenate([digit - CONTEXT, np.minimum(left - CONTEXT, name)]), part.offsets[doc])
+    end = np.minimum(np.concatenate([digit + CONTEXT + 1, np.maximum(right + CONTEXT, host)]), part.offsets[doc + 1])
+    order = np.argsort(start, kind="stable")
+    start, end, doc = start[order], np.maximum.accumulate(end[order]), doc[order]
+    first = np.flatnonzero(np.concatenate([[True], start[1:] >= end[:-1]]))
+    last = np.append(first[1:], len(start)) - 1
+    for d, a, b in zip(doc[first].tolist(), start[first].tolist(), end[last].tolist(), strict=True):
+        while a < b and data[a] & 0xC0 == 0x80:
             a += 1
-        while b < part.offsets[d + 1] and part.data[b] & 0xC0 == 0x80:
+        while b < part.offsets[d + 1] and data[b] & 0xC0 == 0x80:
             b += 1
         yield d, a, b
 
@@ -136,7 +157,7 @@ def train_tagger(examples: list[tuple[str, list[Span]]], steps: int = 300, seed:
 
 
 def labelled_examples(texts: DataFrame) -> list[tuple[str, list[Span]]]:
-    """Short texts around digits and @ from a bounded sample of documents, labelled by the patterns."""
+    """Short texts around digits and at signs from a bounded sample of documents, labelled by the patterns."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
@@ -180,7 +201,7 @@ def find_personal_data(docs: DataFrame, tagger: CharTagger | None, id_column: st
                     texts = [part.data[a:b].tobytes().decode("utf-8", "replace") for _, a, b in near]
                     for (doc, a, _), text, tags in zip(near, texts, shared.value.tag_stretch([encode(t) for t in texts]), strict=True):
                         shift = int(point[a] - first[doc])
-                        for label, s, e in tag_spans(tags):
+                        for label, s, e in _whole_addresses(text, tag_spans(tags)):
                             if _plausible(label - 1, text[s:e]) and not any(x < e + shift and s + shift < y for _, x, y in base[doc]):
                                 extra[doc].append((label - 1, s + shift, e + shift))
                 kind = pa.list_(pa.struct({"kind": pa.int32(), "start": pa.int64(), "end": pa.int64()}))
@@ -192,6 +213,13 @@ def find_personal_data(docs: DataFrame, tagger: CharTagger | None, id_column: st
     return docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("string")).mapInArrow(run, f"doc_id long, base {spans}, spans {spans}")
 
 
+def _whole_addresses(text: str, tagged: list[Span]) -> list[Span]:
+    """Tagged spans, with those on a part of a written address widened to all of it."""
+    written = [m.span() for m in _WRITTEN_ADDRESS.finditer(text)] if any(label == 1 for label, _, _ in tagged) else []
+    out = [next(((1, a, b) for a, b in written if label == 1 and a < e and s < b), (label, s, e)) for label, s, e in tagged]
+    return list(dict.fromkeys(out))
+
+
 def _plausible(kind: int, text: str) -> bool:
     """Whether a tagged span has what its kind needs: card numbers still have to pass their check digit."""
     digits = sum(c.isdigit() for c in text)

@@ -210,6 +210,16 @@ def test_patterns_and_tagger_find_personal_data(spark):
     assert row[1].spans == []
 
 
+def test_tagger_finds_whole_addresses_without_digits(spark, sf001):
+    # made-up addresses
+    addresses = ["jo.miller (at) mail.example.org", "anna(at)example.net", "info [at] school.example.com",
+                 "maria.lopez (at) students.department.university.example.org", "jo.smith @ students.department.university.example.org"]
+    texts = [f"Please write to {a} if there is more to say about it" for a in addresses] + ["They look (at) the house and the garden. It is nice"]
+    model = personal_data.train_tagger(personal_data.labelled_examples(spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")))
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).orderBy("doc_id").collect()
+    assert [[texts[r.doc_id][s.start:s.end] for s in r.spans] for r in found] == [*([a] for a in addresses), []]
+
+
 def test_tagger_learns_and_its_gradient_is_right():
     rng = np.random.default_rng(0)
     model = tagger.CharTagger(1, hidden=4)
