@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from aulytics.llm.text import slices
 from aulytics.llm.tokens import shared_tokenizer
+from aulytics.session import cut_lineage
 
 #: Sequence lengths, longest first.  All but the longest are never padded.
 TIERS = (2048, 1024, 512, 256, 128, 64)
@@ -22,6 +23,10 @@ END_OF_TEXT = 1
 BLOCK_TOKENS = 4_000_000
 #: Tokens of one optimiser step; sequences are dealt to steps of equal size.
 STEP_TOKENS = 64 * 2048
+#: The end of a task's documents is dealt to parts of a step, which are then joined across tasks.
+STEP_PARTS = 8
+#: Steps joined from several tasks are numbered from here on, beyond those of any task.
+JOINED_STEPS = 1 << 62
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long, sequence_length long, step_group long")
@@ -110,11 +115,33 @@ def step_groups(sizes: np.ndarray, step_tokens: int = STEP_TOKENS) -> np.ndarray
     return out
 
 
-def _pack_block(doc_ids: np.ndarray, ids: np.ndarray, lengths: np.ndarray, sequence: int) -> tuple[pa.RecordBatch, int]:
+def _last_step_groups(sizes: np.ndarray) -> np.ndarray:
+    """Whole steps as far as the sequences go; the parts left over are negative, to be joined with those of other tasks."""
+    parts = step_groups(sizes, STEP_TOKENS // STEP_PARTS)
+    whole = (int(parts.max()) + 1) // STEP_PARTS
+    return np.where(parts < whole * STEP_PARTS, parts // STEP_PARTS, -1 - parts)
+
+
+def _join_steps(packed: DataFrame) -> DataFrame:
+    """Join the parts of steps that tasks left over to steps of nearly equal token counts."""
+    parts = packed.where("step_group < 0").groupBy("step_group").agg(F.sum("length").alias("n")).orderBy("step_group").collect()
+    if not parts:
+        return packed
+    sizes = np.array([r["n"] for r in parts], np.int64)
+    groups = max(1, round(int(sizes.sum()) / STEP_TOKENS))
+    joined = (np.cumsum(sizes) - (sizes + 1) // 2) * groups // sizes.sum() + JOINED_STEPS
+    names = packed.sparkSession.createDataFrame([(r["step_group"], int(g)) for r, g in zip(parts, joined, strict=True)], "step_group long, _joined long")
+    return (packed.join(F.broadcast(names), "step_group", "left").withColumn("step_group", F.coalesce("_joined", "step_group"))
+            .select(*packed.columns))
+
+
+def _pack_block(doc_ids: np.ndarray, ids: np.ndarray, lengths: np.ndarray, sequence: int, step: int, last: bool) -> tuple[pa.RecordBatch, int, int]:
     plan = plan_sequences(lengths)
     base = np.cumsum(lengths) - lengths
     sizes = np.array([sum(b - a for _, a, b in s) for s in plan], np.int64)
-    steps = step_groups(sizes)
+    steps = _last_step_groups(sizes) if last else step_groups(sizes)
+    following = step + int(steps.max()) + 1
+    steps = np.where(steps < 0, steps - step, steps + step)
     rows = []
     for k, window in enumerate(plan):
         offset = 0
@@ -124,7 +151,7 @@ def _pack_block(doc_ids: np.ndarray, ids: np.ndarray, lengths: np.ndarray, seque
             offset += b - a
     columns = np.array(rows, np.int64).reshape(-1, 9).T
     names = [c.split()[0] for c in PIECES.split(", ")]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names), sequence + len(plan)
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names), sequence + len(plan), following
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -135,7 +162,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_i
     end-of-text id, so a null or empty text is a document of one token.
     Repeated ids are packed as separate documents.  Each task packs the
     documents it reads, in blocks of bounded size, without a shuffle;
-    ``sequence_id`` holds the task's number in its upper bits.
+    ``sequence_id`` holds the task's number in its upper bits.  The sequences
+    of one ``step_group`` hold about ``STEP_TOKENS`` tokens.
 
     The tokenizer file is read where the job is started and sent to the tasks.
     """
@@ -147,7 +175,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_i
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = shared_tokenizer(definition.value)
-        sequence = TaskContext.get().partitionId() << 32
+        sequence = step = TaskContext.get().partitionId() << 32
         held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         size = 0
         for batch in batches:
@@ -158,14 +186,14 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_i
                 held.append((keys[part.first : part.first + len(part)], np.insert(ids, ends, END_OF_TEXT), counts + 1))
                 size += len(held[-1][1])
                 if size >= BLOCK_TOKENS:
-                    out, sequence = _pack_block(*map(np.concatenate, zip(*held, strict=True)), sequence)
+                    out, sequence, step = _pack_block(*map(np.concatenate, zip(*held, strict=True)), sequence, step, last=False)
                     yield out
                     held, size = [], 0
         if held:
-            yield _pack_block(*map(np.concatenate, zip(*held, strict=True)), sequence)[0]
+            yield _pack_block(*map(np.concatenate, zip(*held, strict=True)), sequence, step, last=True)[0]
 
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    return rows.mapInArrow(pack, PIECES)
+    return _join_steps(cut_lineage(rows.mapInArrow(pack, PIECES)))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

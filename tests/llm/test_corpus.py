@@ -141,6 +141,14 @@ def test_packing_round_trip(docs, rows):
     assert max(places.values()) <= 2048
 
 
+def test_steps_are_equal_across_tasks_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr(packing, "BLOCK_TOKENS", 300_000)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = spark.createDataFrame([(i, " ".join(words(i, 900))) for i in range(400)], "doc_id long, text string").repartition(5)
+    steps = [r.n for r in packing.pack_documents(texts, path).groupBy("step_group").agg(F.sum("length").alias("n")).collect()]
+    assert len(steps) > 5 and max(steps) < 1.3 * packing.STEP_TOKENS and min(steps) > 0.7 * packing.STEP_TOKENS
+
+
 def test_benchmark_items_with_other_numbers_and_names(spark):
     item = "A farmer called Maria sells 12 apples to her neighbour for 30 cents each and counts what she earned that day"
     changed = item.replace("Maria", "Jonas").replace("12", "45").replace("30", "99")
