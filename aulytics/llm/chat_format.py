@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 Message = tuple[str, str]  # role, text
 Template = Callable[[list[Message]], str]
 
-#: Turns a template sees at once; longer conversations go on from the last turn of the previous stretch.
+#: Turns of one stretch: longer conversations are first tried in stretches that go on from the last turn before.
 MAX_TURNS = 64
 
 _START, _END = "<|im_start|>", "<|im_end|>\n"
@@ -68,14 +69,27 @@ def render_turns(messages: list[Message], template: Template) -> Rendered:
     The template is a black box.  If a longer prefix doesn't start with the
     text of the shorter one, the template rewrites history and no span would
     be right, so :class:`HistoryRewritten` is raised.
+
+    Rendering all prefixes takes time with the square of the turns.  A long
+    conversation is therefore rendered in stretches, which only counts if they
+    join to the text of the whole conversation.
     """
+    if len(messages) > MAX_TURNS:
+        with suppress(Exception):  # a template may refuse a stretch, such as one that begins with an answer
+            out = _render_stretches(messages, template, MAX_TURNS)
+            if out.text == template(messages):
+                return out
+    return _render_stretches(messages, template, max(1, len(messages)))
+
+
+def _render_stretches(messages: list[Message], template: Template, turns: int) -> Rendered:
     out = Rendered()
     pieces: list[str] = []
     at = 0
-    for first in range(0, len(messages), MAX_TURNS):
+    for first in range(0, len(messages), turns):
         head = messages[max(0, first - 1) : first]
         before = template(head) if head else ""
-        for k in range(first, min(first + MAX_TURNS, len(messages))):
+        for k in range(first, min(first + turns, len(messages))):
             now = template(head + messages[first : k + 1])
             if not now.startswith(before):
                 raise HistoryRewritten(f"turn {k} changes the text before it")

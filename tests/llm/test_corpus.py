@@ -256,6 +256,25 @@ def test_chat_round_trip_and_rewritten_history(spark):
     assert chat_format.conversation_digests(frame).first().n_turns == 2
 
 
+def test_long_conversations_are_rendered_as_a_whole():
+    # made-up turns
+    turns = [("assistant" if k % 2 else "user", f"turn {k}") for k in range(150)]
+
+    def numbered(messages):
+        if messages[0][0] != "user":
+            raise ValueError("the user speaks first")
+        return "".join(f"{k} {role}: {text}\n" for k, (role, text) in enumerate(messages))
+
+    def rewriting(messages):
+        return ("long " if len(messages) > 100 else "") + chat_format.turn_marks(messages)
+
+    done = chat_format.render_turns(turns, numbered)
+    assert done.text == numbered(turns)
+    assert [done.text[a:b] for a, b in done.bodies] == [t for _, t in turns]
+    with pytest.raises(chat_format.HistoryRewritten):
+        chat_format.render_turns(turns, rewriting)
+
+
 def test_url_verdicts(spark):
     pages = [(1, "http://www.Bad.example.com/a/?utm_source=x#t"), (2, "https://ok.example.org/es/1"), (3, None), (4, "no address"), (5, "http://fine.net/")]
     listed = spark.createDataFrame([("https://bad.example.com/a",), (None,)], "url string")
