@@ -171,7 +171,8 @@ def labelled_examples(texts: DataFrame) -> list[tuple[str, list[Span]]]:
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()), pa.array([r[2] for r in rows], pa.string()),
                                               pa.array([r[3] for r in rows], pa.list_(pa.list_(pa.int64())))], ["doc_id", "start", "text", "spans"])
 
-    some = texts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING_DOCS)
+    chosen = texts.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING_DOCS)
+    some = texts.join(F.broadcast(chosen), "doc_id", "left_semi").select("doc_id", "text")
     rows = some.mapInArrow(run, "doc_id long, start long, text string, spans array<array<long>>")
     rows = rows.orderBy(F.xxhash64("text"), "text").limit(MAX_TRAINING).collect()
     return [(r["text"], [tuple(s) for s in r["spans"]]) for r in rows]
