@@ -29,8 +29,12 @@ BANDS, BAND_BINS = 42, 6
 BINS = 256
 #: Sketch bits, one a bin, in which two documents of similarity 0.8 may differ: 26 are expected, and over 56 seen once in a hundred million.
 MAX_DIFFERENT_BITS = 56
+#: Bits of the parity map: each shingle flips one, so two sets differ in at least as many shingles as their maps in bits.
+PARITY_BITS = 1024
+#: Documents whose signatures a task computes at once.
+CHUNK = 1000
 #: Every round of stars takes so many times as many centres in each bucket as the one before.
-MORE_CENTRES = 8
+MORE_CENTRES = 64
 
 _U = np.uint64
 _SALT = mix(np.arange(1, BINS + 1, dtype=_U))
@@ -80,33 +84,51 @@ def _buckets(signature: np.ndarray) -> np.ndarray:
 
 
 def _sketch(signature: np.ndarray) -> np.ndarray:
-    """One bit a bin, as four 64-bit words."""
-    return np.packbits((mix(signature + _SALT) & _U(1)).astype(np.uint8), axis=1).view(np.int64)
+    """One bit a bin."""
+    return np.packbits((mix(signature + _SALT) & _U(1)).astype(np.uint8), axis=1)
+
+
+def _parity(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
+    place = np.repeat(np.arange(len(first) - 1), np.diff(first)) * PARITY_BITS + (shingles % _U(PARITY_BITS)).astype(np.int64)
+    return np.packbits((np.bincount(place, minlength=(len(first) - 1) * PARITY_BITS) & 1).astype(np.uint8).reshape(-1, PARITY_BITS), axis=1)
+
+
+def _longs(rows: np.ndarray, missing: np.ndarray) -> pa.Array:
+    """Rows of bytes or 64-bit numbers as lists of longs, or null."""
+    rows = np.ascontiguousarray(rows).view(np.int64)
+    lists = pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel()), rows.shape[1]).cast(pa.list_(pa.int64()))
+    return pa.compute.if_else(pa.array(missing), pa.scalar(None, lists.type), lists)
 
 
 def _describe(texts: DataFrame) -> DataFrame:
-    """Size, fingerprint, sketch and buckets of every document's shingle set; the last three are null without shingles."""
+    """Size, fingerprint, bit maps and buckets of every document's shingle set; all but the size are null without shingles."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(1)):
-                shingles, first = shingle_sets(part)
-                size = np.diff(first)
-                sums = np.concatenate([np.zeros(1, _U), np.cumsum(mix(shingles), dtype=_U)])
-                key = mix((sums[first[1:]] - sums[first[:-1]]) ^ size.astype(_U)).view(np.int64)
-                signature, none = signatures(shingles, first), pa.array(size == 0)
-                lists = [pa.FixedSizeListArray.from_arrays(pa.array(np.ascontiguousarray(v).view(np.int64).ravel()), v.shape[1]).cast(pa.list_(pa.int64()))
-                         for v in (_sketch(signature), _buckets(signature))]
-                described = [pa.compute.if_else(none, pa.scalar(None, v.type), v) for v in (pa.array(key), *lists)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first, len(part)), pa.array(size), *described],
-                                                 ["doc_id", "n", "key", "sketch", "buckets"])
+                every, ends = shingle_sets(part)
+                for k in range(0, len(part), CHUNK):
+                    first = ends[k : k + CHUNK + 1]
+                    shingles, first = every[first[0] : first[-1]], first - first[0]
+                    size = np.diff(first)
+                    sums = np.concatenate([np.zeros(1, _U), np.cumsum(mix(shingles), dtype=_U)])
+                    key = mix((sums[first[1:]] - sums[first[:-1]]) ^ size.astype(_U)).view(np.int64)
+                    signature = signatures(shingles, first)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).slice(part.first + k, len(size)), pa.array(size), pa.array(key, mask=size == 0),
+                         *(_longs(v, size == 0) for v in (_sketch(signature), _parity(shingles, first), _buckets(signature)))],
+                        ["doc_id", "n", "key", "sketch", "parity", "buckets"])
+
+    return texts.mapInArrow(run, "doc_id long, n long, key long, sketch array<long>, parity array<long>, buckets array<long>")
+
 
-    return texts.mapInArrow(run, "doc_id long, n long, key long, sketch array<long>, buckets array<long>")
+def _different_bits(column: str, words: int) -> Column:
+    return sum((F.bit_count(F.col(f"x.{column}")[k].bitwiseXOR(F.col(f"y.{column}")[k])) for k in range(words)), F.lit(0))
 
 
-def _may_link(x: str, y: str) -> Column:
-    """Whether sizes and sketches of two documents allow a similarity of 0.8."""
-    different = sum((F.bit_count(F.col(f"{x}.sketch")[k].bitwiseXOR(F.col(f"{y}.sketch")[k])) for k in range(BINS // 64)), F.lit(0))
-    return (5 * F.least(f"{x}.n", f"{y}.n") >= 4 * F.greatest(f"{x}.n", f"{y}.n")) & (different <= MAX_DIFFERENT_BITS)
+def _may_link() -> Column:
+    """Whether sizes and bit maps of two documents ``x`` and ``y`` allow a similarity of 0.8, where at most a ninth of all shingles differ."""
+    return ((5 * F.least("x.n", "y.n") >= 4 * F.greatest("x.n", "y.n")) & (_different_bits("sketch", BINS // 64) <= MAX_DIFFERENT_BITS)
+            & (9 * _different_bits("parity", PARITY_BITS // 64) <= F.col("x.n") + F.col("y.n")))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -126,29 +148,29 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _linked(members: DataFrame, texts: DataFrame) -> DataFrame | None:
-    """Groups of documents as ``node`` and ``root``, from stars in buckets with columns ``bucket``, ``node``, ``n`` and ``sketch``.
+    """Groups of documents as ``node`` and ``root``, from stars in buckets with columns ``bucket``, ``node``, ``n`` and bit maps.
 
     A centre meets all members of its bucket that it isn't connected with, and
     then leaves the bucket.  A bucket is done when the rest of it is connected,
     so every pair that shares a bucket has met or is connected in the end.
+    The first centre connects most of its bucket, so later ones meet few members.
     """
     links, groups, centres = None, None, 1
     members = cut_lineage(members.withColumn("root", F.col("node")))
     while True:
-        roots = members.groupBy("bucket", "root").count().groupBy("bucket").agg(
-            F.count(F.lit(1)).alias("roots"), F.max_by("root", F.struct("count", "root")).alias("main")).where("roots > 1").drop("roots")
-        members = cut_lineage(members.join(broadcast_if_small(cut_lineage(roots)), "bucket"))
+        unfinished = members.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("bucket")
+        members = cut_lineage(members.join(broadcast_if_small(cut_lineage(unfinished)), "bucket", "left_semi"))
         if members.isEmpty():
             return groups
-        chosen = cut_lineage(members.where("root != main").groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(centres)).alias("part"))
-                             .agg(F.min(F.struct("node", "n", "sketch", "root")).alias("c")).select("bucket", "c.*"))
-        x, y = members.alias("x"), broadcast_if_small(chosen).alias("y")
-        pairs = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") != F.col("y.root")) & _may_link("x", "y"))
+        chosen = cut_lineage(members.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(centres)).alias("part"))
+                             .agg(F.min(F.struct("node", "n", "sketch", "parity", "root")).alias("c")).select("bucket", "c.*"))
+        x, y = members.alias("x"), broadcast_if_small(chosen, "parity").alias("y")
+        pairs = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") != F.col("y.root")) & _may_link())
                  .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
         found = _confirmed(cut_lineage(pairs), texts)
         links = cut_lineage(found if links is None else links.union(found))
         groups = connected_components(links)
-        members = (members.drop("main", "root").join(broadcast_if_small(chosen.select("bucket", "node")), ["bucket", "node"], "left_anti")
+        members = (members.drop("root").join(broadcast_if_small(chosen.select("bucket", "node")), ["bucket", "node"], "left_anti")
                    .join(broadcast_if_small(groups), "node", "left").withColumn("root", F.coalesce("root", "node")))
         centres *= MORE_CENTRES
 
@@ -165,9 +187,9 @@ def minhash_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     described = cut_lineage(_describe(texts))
     sets = cut_lineage(described.where("key is not null and doc_id is not null").groupBy("key")
-                       .agg(F.min(F.struct("doc_id", "n", "sketch", "buckets")).alias("d")).select("key", F.col("d.doc_id").alias("node"), "d.n", "d.sketch", "d.buckets"))
+                       .agg(F.min(F.struct("doc_id", "n", "sketch", "parity", "buckets")).alias("d")).select("key", F.col("d.doc_id").alias("node"), "d.n", "d.sketch", "d.parity", "d.buckets"))
     shared = cut_lineage(sets.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count().where("count > 1").select("bucket"))
-    members = sets.select("node", "n", "sketch", F.explode("buckets").alias("bucket")).join(broadcast_if_small(shared), "bucket", "left_semi")
+    members = sets.select("node", "n", "sketch", "parity", F.explode("buckets").alias("bucket")).join(broadcast_if_small(shared), "bucket", "left_semi")
     groups = _linked(members, texts)
     roots = sets.select("key", "node")
     roots = roots.withColumn("root", F.col("node")) if groups is None else roots.join(groups, "node", "left")

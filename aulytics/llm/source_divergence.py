@@ -28,6 +28,8 @@ MIN_DOCUMENTS = 10
 TOP_TERMS = 10
 #: Text that a task splits at once, in bytes; a longer document is split alone.
 SLICE_BYTES = 1 << 22
+#: Counts that a task gathers before it merges and hands them on.
+MERGED_COUNTS = 1_000_000
 #: Most entries (terms times sources) that a shard holds, but for a single term.
 SHARD_ENTRIES = 1 << 20
 
@@ -59,6 +61,11 @@ def count_terms(batch: pa.RecordBatch) -> pa.Table:
                      "term": term.dictionary.take(counted["term"]).cast(pa.string()), "seen": counted["seen_sum"], "documents": counted["count_all"]})
 
 
+def merge_counts(counts: list[pa.Table]) -> list[pa.RecordBatch]:
+    merged = pa.concat_tables(counts).group_by(["lang", "source", "term"]).aggregate([("seen", "sum"), ("documents", "sum")])
+    return merged.rename_columns(["lang", "source", "term", "seen", "documents"]).to_batches(max_chunksize=100_000)
+
+
 def _share(count: np.ndarray, whole: np.ndarray) -> np.ndarray:
     """1 + floor(10**9 * count / whole), in steps that stay within 64 bits."""
     out, rest = count // whole, count % whole
@@ -122,9 +129,15 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_t
         raise ValueError(f"at most {TOP_TERMS} terms")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = []
         for batch in batches:
             for part in _slices(batch):
-                yield from count_terms(part).combine_chunks().to_batches()
+                counts.append(count_terms(part))
+                if sum(map(len, counts)) > MERGED_COUNTS:
+                    yield from merge_counts(counts)
+                    counts = []
+        if counts:
+            yield from merge_counts(counts)
 
     texts = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")])
     counts = cut_lineage(texts.mapInArrow(count, "lang string, source string, term string, seen long, documents long")
