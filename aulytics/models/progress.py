@@ -7,6 +7,8 @@ expands to every degree-2 product of the features.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import PolynomialExpansion, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -41,37 +43,62 @@ def trajectory(pred: F.Column, actual: F.Column) -> F.Column:
     return F.when(d > 0.1, "improving").when(d < -0.1, "declining").otherwise("stable")
 
 
+@dataclass
+class ProgressModel:
+    """Both fits and the statistics that standardize their features."""
+
+    linear: PipelineModel
+    polynomial: PipelineModel
+    scaling: dict[str, dict]
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``pred_linear`` and ``pred_poly``, the default prediction; the features come back standardized."""
+        rows = standardize_with(rows, self.scaling, MODEL_FEATURES)
+        return self.polynomial.transform(self.linear.transform(rows).drop("features")).drop("features", "poly")
+
+    def save(self, spark: SparkSession, path: str, extra: dict | None = None) -> None:
+        self.linear.write().overwrite().save(f"{path}/linear")
+        self.polynomial.write().overwrite().save(f"{path}/polynomial")
+        lin, poly = self.linear.stages[-1], self.polynomial.stages[-1]
+        coef = {"linear": {"intercept": lin.intercept, "coefficients": dict(zip(MODEL_FEATURES, lin.coefficients.toArray().tolist()))},
+                "polynomial": {"intercept": poly.intercept, "coefficients": poly.coefficients.toArray().tolist()}}
+        common.write_json(spark, f"{path}/metadata", {"features": MODEL_FEATURES, "scaling": self.scaling, "coefficients": coef,
+                                                      "default": "polynomial", "trained_at": common.now_iso(), **(extra or {})})
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> ProgressModel:
+        common.require(spark, f"{path}/metadata", "progress model")
+        return ProgressModel(PipelineModel.load(f"{path}/linear"), PipelineModel.load(f"{path}/polynomial"),
+                             common.read_json(spark, f"{path}/metadata")["scaling"])
+
+
+def with_target(snapshot: DataFrame) -> DataFrame:
+    return snapshot.select("student_id", "grade_mean", *[F.col(c).cast("double").alias(c) for c in MODEL_FEATURES])
+
+
+def fit_progress(train: DataFrame) -> ProgressModel:
+    params = {r["column_name"]: r.asDict() for r in cleaning.scaling_params(train, MODEL_FEATURES).collect()}
+    scaled = standardize_with(train, params, MODEL_FEATURES)
+    linear, polynomial = (p.fit(scaled) for p in _pipelines(MODEL_FEATURES))
+    return ProgressModel(linear, polynomial, params)
+
+
 def train_progress_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, save and evaluate both regressions; return predictions for test students."""
     out = job_dir(spark, data_dir, "models/progress")
-    snap = stored_training_snapshot(spark, data_dir)
-    rows = snap.select("student_id", "grade_mean", *[F.col(c).cast("double").alias(c) for c in MODEL_FEATURES])
+    rows = with_target(stored_training_snapshot(spark, data_dir))
     if rows.count() < MIN_ROWS:
         raise ValueError(f"progress model needs at least {MIN_ROWS} students")
-    split = split_of(F.col("student_id"), train=80, validation=0)
-    rows = rows.withColumn("split", split)
-    train = rows.filter(F.col("split") == "train")
-    params = {r["column_name"]: r.asDict() for r in cleaning.scaling_params(train, MODEL_FEATURES).collect()}
-    lin_p, poly_p = _pipelines(MODEL_FEATURES)
-    train_s = standardize_with(train, params, MODEL_FEATURES)
-    lin, poly = lin_p.fit(train_s), poly_p.fit(train_s)
-    test = standardize_with(rows.filter(F.col("split") == "test"), params, MODEL_FEATURES)
-    scored = poly.transform(lin.transform(test).drop("features")).select(
+    rows = rows.withColumn("split", split_of(F.col("student_id"), train=80, validation=0))
+    model = fit_progress(rows.filter(F.col("split") == "train"))
+    scored = model.predict(rows.filter(F.col("split") == "test")).select(
         "student_id", F.col("grade_mean").alias("actual"), "pred_linear", "pred_poly")
     scored = scored.withColumn("trajectory", trajectory(F.col("pred_poly"), F.col("actual")))
     scored.write.mode("overwrite").parquet(f"{out}/test_scores")
     stored = spark.read.parquet(f"{out}/test_scores")
     metrics = {"linear": common.regression_metrics(stored, "actual", "pred_linear"),
                "polynomial": common.regression_metrics(stored, "actual", "pred_poly")}
-    lin.write().overwrite().save(f"{out}/linear")
-    poly.write().overwrite().save(f"{out}/polynomial")
-    coef = {"linear": {"intercept": lin.stages[-1].intercept,
-                       "coefficients": dict(zip(MODEL_FEATURES, lin.stages[-1].coefficients.toArray().tolist()))},
-            "polynomial": {"intercept": poly.stages[-1].intercept,
-                           "coefficients": poly.stages[-1].coefficients.toArray().tolist()}}
-    common.write_json(spark, f"{out}/metadata", {"features": MODEL_FEATURES, "scaling": params,
-                                                 "coefficients": coef, "test_metrics": metrics,
-                                                 "default": "polynomial", "trained_at": common.now_iso()})
+    model.save(spark, out, {"test_metrics": metrics})
     common.write_json(spark, f"{out}/test_metrics", metrics)
     return stored
 

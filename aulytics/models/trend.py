@@ -9,6 +9,8 @@ sum 1.  Absent classes get probability 0.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +26,13 @@ TREND_FEATURES = MODEL_FEATURES
 N_CLASSES = 4
 
 
+def with_label(snapshot: DataFrame) -> DataFrame:
+    return snapshot.withColumn("label", rules.trend_from_stats("grade_mean", "grade_var", "grade_count"))
+
+
 def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot rows with the trend label and a stratified 80/20 split (test = fold 0 of 5)."""
-    snap = stored_training_snapshot(spark, data_dir)
-    lab = snap.withColumn("label", rules.trend_from_stats("grade_mean", "grade_var", "grade_count"))
-    folds = assign_folds(lab, "label", 5)
+    folds = assign_folds(with_label(stored_training_snapshot(spark, data_dir)), "label", 5)
     return folds.withColumn("split", F.when(F.col("fold") == 0, "test").otherwise("train")).drop("fold")
 
 
@@ -85,15 +89,16 @@ def fit_trend(train: DataFrame, features: list[str] = TREND_FEATURES, iters: int
     cleaning, clean = fit_cleaning(train, features, "label", drop_outliers=False)
     data = common.sized(common.assemble(clean, cleaning.kept))
     present = sorted(r[0] for r in data.select("label").distinct().collect())
-    per = {}
-    for k in present:
-        yk = data.withColumn("_y", (F.col("label") == k).cast("double"))
-        if len(present) == 1:
-            continue
-        per[k] = GBTClassifier(maxIter=iters, maxDepth=depth, seed=seed, labelCol="_y").fit(yk)
-    data.unpersist()
-    if not per:
+    if len(present) < 2:
         raise ValueError("trend model needs at least two label classes")
+
+    def fit(k: int) -> GBTClassificationModel:
+        one_class = data.withColumn("_y", (F.col("label") == k).cast("double"))
+        return GBTClassifier(maxIter=iters, maxDepth=depth, seed=seed, labelCol="_y").fit(one_class)
+
+    with ThreadPoolExecutor(len(present)) as pool:  # each round of boosting is a small job, so the classes share the cluster
+        per = dict(zip(present, pool.map(fit, present), strict=True))
+    data.unpersist()
     return TrendModel(cleaning, per)
 
 

@@ -41,7 +41,13 @@ def _grade_aggs(g: F.Column) -> list[F.Column]:
 
 
 def student_features(spark: SparkSession, data_dir: str, student_ids=None) -> DataFrame:
-    """Grade, attendance and learning-activity blocks per student, zero-filled.
+    """Grade, attendance and learning-activity blocks per student, zero-filled."""
+    return feature_blocks(loaders.grade_facts(spark, data_dir, student_ids), loaders.attendance_facts(spark, data_dir, student_ids),
+                          loaders.activity_facts(spark, data_dir, student_ids))
+
+
+def feature_blocks(grades: DataFrame, attendance: DataFrame, activity: DataFrame) -> DataFrame:
+    """The three feature blocks of the students in the given facts, zero-filled.
 
     The three fact sources are unioned into one row shape and reduced by a
     single ``groupBy(student_id)`` with per-source conditional aggregates:
@@ -50,13 +56,10 @@ def student_features(spark: SparkSession, data_dir: str, student_ids=None) -> Da
     row for it, exactly as with the outer joins.
     """
     null_d, null_i = F.lit(None).cast("double"), F.lit(None).cast("int")
-    g = loaders.grade_facts(spark, data_dir, student_ids).select(
-        "student_id", F.col("grade").cast("double").alias("grade"), null_i.alias("present"),
-        null_d.alias("minutes"), F.lit(0).alias("src"))
-    t = loaders.attendance_facts(spark, data_dir, student_ids).select(
-        "student_id", null_d.alias("grade"), F.col("present"), null_d.alias("minutes"), F.lit(1).alias("src"))
-    v = (loaders.activity_facts(spark, data_dir, student_ids)
-         .filter(F.col("tipo_actividad").isin(*LEARNING_TYPES))
+    g = grades.select("student_id", F.col("grade").cast("double").alias("grade"), null_i.alias("present"),
+                      null_d.alias("minutes"), F.lit(0).alias("src"))
+    t = attendance.select("student_id", null_d.alias("grade"), F.col("present"), null_d.alias("minutes"), F.lit(1).alias("src"))
+    v = (activity.filter(F.col("tipo_actividad").isin(*LEARNING_TYPES))
          .select("student_id", null_d.alias("grade"), null_i.alias("present"),
                  F.col("duracion_minutos").alias("minutes"), F.lit(2).alias("src")))
     p = F.col("present")
@@ -89,15 +92,17 @@ def snapshot_students(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaders.students_by_type(spark, data_dir).select(F.col("id").alias("student_id"))
 
 
-def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_table(spark: SparkSession, data_dir: str, grades: DataFrame | None = None) -> DataFrame:
     """Grade and submission aggregates per student, restricted to students, zero-filled.
 
+    ``grades`` are the grade facts to use, by default all.
+
     Grade facts and delivered assignments are unioned into one row shape and
     reduced by a single ``groupBy(student_id)`` (one partially aggregated
     shuffle); a student is present when either source has a row for it.
     """
     null_d, null_s = F.lit(None).cast("double"), F.lit(None).cast("string")
-    g = loaders.grade_facts(spark, data_dir).select(
+    g = (loaders.grade_facts(spark, data_dir) if grades is None else grades).select(
         "student_id", F.col("grade").cast("double").alias("grade"), F.lit(False).alias("is_sub"),
         null_d.alias("attempts"), null_d.alias("days"), null_d.alias("lookups"), null_s.alias("estado"))
     a = read_table(spark, data_dir, "assignments").filter(
