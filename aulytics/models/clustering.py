@@ -12,7 +12,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aulytics.models import common
+from aulytics.models import common, registry
 from aulytics.operators import cleaning, neighbors
 from aulytics.operators import features as feat
 from aulytics.plans.cleaning import stored_training_snapshot
@@ -131,6 +131,7 @@ def student_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     stats.write.mode("overwrite").parquet(f"{path}/cluster_stats")
     overall = stored.agg(F.avg("silhouette")).collect()[0][0]
     common.write_json(spark, f"{path}/summary", {"mean_silhouette": overall})
+    registry.register(spark, data_dir, "clustering", FEATURES, {"mean_silhouette": overall}, path)
     return stored
 
 

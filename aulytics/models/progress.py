@@ -15,7 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aulytics.models import common
+from aulytics.models import common, registry
 from aulytics.operators import cleaning
 from aulytics.plans.cleaning import MODEL_FEATURES, split_of, stored_training_snapshot
 from aulytics.session import job_dir, path_exists
@@ -100,6 +100,7 @@ def train_progress_model(spark: SparkSession, data_dir: str) -> DataFrame:
                "polynomial": common.regression_metrics(stored, "actual", "pred_poly")}
     model.save(spark, out, {"test_metrics": metrics})
     common.write_json(spark, f"{out}/test_metrics", metrics)
+    registry.register(spark, data_dir, "progress", MODEL_FEATURES, metrics, out)
     return stored
 
 

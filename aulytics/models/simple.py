@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulytics.functions import rules
-from aulytics.models import common
+from aulytics.models import common, registry
 from aulytics.plans.cleaning import hash_bucket, split_by_time
 from aulytics.plans.features import student_snapshot, student_snapshot_dated
 from aulytics.session import job_dir, path_exists
@@ -106,6 +106,7 @@ def train_simple_models(spark: SparkSession, data_dir: str, trees: int = 50, dep
             "run": run_id, "model": spec.name, "trained_at": common.now_iso(), "metrics": metrics,
             "n_train": n_train, "n_test": n_test,
             "path": f"{out}/runs/{run_id.replace(':', '-')}/{spec.name}"})
+        registry.register(spark, data_dir, spec.name, list(spec.features), metrics, f"{out}/runs/{run_id.replace(':', '-')}/{spec.name}")
         data.unpersist()
     snap.unpersist()
     return common.metrics_frame(spark, rows)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulytics.functions import rules
-from aulytics.models import common
+from aulytics.models import common, registry
 from aulytics.operators.prep import CleaningModel, fit_cleaning
 from aulytics.plans.cleaning import MODEL_FEATURES, assign_folds, stored_training_snapshot
 from aulytics.session import job_dir, path_exists
@@ -122,4 +122,5 @@ def train_trend_model(spark: SparkSession, data_dir: str, **params) -> DataFrame
     dist = {rules.TRENDS[r["label"]]: r["count"] for r in rows.groupBy("label").count().collect()}
     model.save(spark, out, {"test_metrics": metrics, "class_distribution": dist})
     common.write_json(spark, f"{out}/test_metrics", {"metrics": metrics, "class_distribution": dist})
+    registry.register(spark, data_dir, "trend", TREND_FEATURES, metrics, out)
     return stored

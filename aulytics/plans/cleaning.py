@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from aulytics.plans.rules import with_binary_target
 from aulytics.session import job_dir
 from aulytics.sources import loaders, snapshots
 from aulytics.sources.tables import read_table
+from aulytics.sources.versions import SnapshotVersions, source_fingerprint
 
 log = logging.getLogger(__name__)
 
@@ -27,22 +29,40 @@ OUTLIER_COLUMNS = ["grade_mean", "grade_var", "n_assignments", "mean_attempts",
 MODEL_FEATURES = [c for c in feat.SNAPSHOT_FEATURES if c != "grade_mean"]
 
 
-def stored_training_snapshot(spark: SparkSession, data_dir: str, max_age_hours: float = 24.0) -> DataFrame:
-    """The stored training snapshot, rebuilt when missing or older than ``max_age_hours``."""
-    path = job_dir(spark, data_dir, "training_snapshot")
-    if not snapshots.is_fresh(spark, path, max_age_hours):
-        snapshots.write_snapshot(feat.training_table(spark, data_dir), path, feat.SNAPSHOT_FEATURES)
-    return snapshots.load_snapshot(spark, path)
+SNAPSHOT_SOURCES = ["users", "assignments", "grades"]
+
+
+def _write_training_snapshot(spark: SparkSession, data_dir: str) -> SnapshotVersions:
+    versions = SnapshotVersions(spark, job_dir(spark, data_dir, "training_snapshots"))
+    sources = source_fingerprint(spark, data_dir, SNAPSHOT_SOURCES)  # taken first: a change while writing leads to a new version
+    versions.write(feat.training_table(spark, data_dir), feat.SNAPSHOT_FEATURES, {"sources": sources})
+    return versions
+
+
+def stored_training_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest stored training snapshot; a new version is written when its source tables have changed."""
+    versions = SnapshotVersions(spark, job_dir(spark, data_dir, "training_snapshots"))
+    path = versions.path()
+    if path is None or snapshots.read_metadata(spark, path)["sources"] != source_fingerprint(spark, data_dir, SNAPSHOT_SOURCES):
+        versions = _write_training_snapshot(spark, data_dir)
+    return versions.load()
 
 
 def training_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the training table, store it with metadata, reload it and log its size and age."""
-    path = job_dir(spark, data_dir, "training_snapshot")
-    meta = snapshots.write_snapshot(feat.training_table(spark, data_dir), path, feat.SNAPSHOT_FEATURES)
-    info = snapshots.snapshot_info(spark, path).collect()[0]
-    log.info("training snapshot: %d rows, %.3f MB, %.4f h old (%s)", meta["rows"], info["size_mb"],
-             info["age_hours"], path)
-    return snapshots.load_snapshot(spark, path)
+    """Build the training table, store it as a new version with metadata, reload it and log its size and age."""
+    versions = _write_training_snapshot(spark, data_dir)
+    info = snapshots.snapshot_info(spark, versions.path()).collect()[0]
+    log.info("training snapshot: %d rows, %.3f MB, %.4f h old (%s)", info["rows"], info["size_mb"], info["age_hours"], versions.path())
+    return versions.load()
+
+
+def drop_old_snapshots(spark: SparkSession, data_dir: str, keep: int = 1) -> DataFrame:
+    """Store the training snapshot three times in an empty place, drop all but the newest ``keep`` and report every version."""
+    versions = SnapshotVersions(spark, job_dir(spark, data_dir, f"snapshot_versions/{uuid.uuid4().hex}"))
+    for _ in range(3):
+        versions.write(feat.training_table(spark, data_dir), feat.SNAPSHOT_FEATURES)
+    versions.drop_old(keep)
+    return versions.report()
 
 
 TRAINING_SNAPSHOT_SQL = TRAINING_TABLE_SQL

@@ -5,6 +5,7 @@ from __future__ import annotations
 import statistics
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import PolynomialExpansion, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -14,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from aulytics.functions import rules
-from aulytics.models import career, clustering, common, progress, risk, simple, trend
+from aulytics.models import career, clustering, common, progress, registry, risk, simple, trend
 from aulytics.operators import cleaning, neighbors
 from aulytics.operators import sequences as seq
 from aulytics.operators import features as feat
@@ -22,7 +23,7 @@ from aulytics.operators.prep import fit_cleaning
 from aulytics.plans.cleaning import MODEL_FEATURES, assign_folds, stored_training_snapshot
 from aulytics.plans.features import TRAINING_TABLE_SQL
 from aulytics.plans.rules import with_binary_target
-from aulytics.session import job_dir, path_exists
+from aulytics.session import cut_lineage, job_dir, path_exists
 
 
 def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,6 +190,39 @@ def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_students(spark, data_dir)
 
 
+def _load_clusters(spark: SparkSession, path: str) -> dict:
+    return common.read_json(spark, f"{path}/metadata")
+
+
+def _load_pipeline(spark: SparkSession, path: str) -> PipelineModel:
+    return PipelineModel.load(path)
+
+
+# How the models of each training job are loaded from their path.
+SAVED_MODELS = {
+    train_risk_model: {"risk": risk.RiskEnsemble.load}, train_career_model: {"career": career.CareerModel.load},
+    train_trend_model: {"trend": trend.TrendModel.load}, train_progress_model: {"progress": progress.ProgressModel.load},
+    student_clustering: {"clustering": _load_clusters},
+    train_simple_models: dict.fromkeys(["grade_regressor", "high_performer", "performance_band", "performance_regressor"], _load_pipeline),
+}
+
+
+def model_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved model with its features, latest metrics, training time and path; trains those that are not saved yet.
+
+    Fails when a listed model can't be loaded from its path.
+    """
+    known = {r["model"] for r in registry.registered(spark, data_dir).select("model").collect()}
+    for train, models in SAVED_MODELS.items():
+        if not known.issuperset(models):
+            train(spark, data_dir)
+    loaders = {name: load for models in SAVED_MODELS.values() for name, load in models.items()}
+    rows = cut_lineage(registry.registered(spark, data_dir).where(F.col("model").isin(*loaders)))
+    for r in rows.select("model", "path").collect():
+        loaders[r["model"]](spark, r["path"])
+    return rows
+
+
 def feature_importance_report(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Top features per saved model, importances normalized to sum 1 per model."""
     for name, trainer in (("risk", risk.train_risk_model), ("trend", trend.train_trend_model),
