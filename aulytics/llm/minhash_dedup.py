@@ -33,8 +33,6 @@ MAX_DIFFERENT_BITS = 56
 PARITY_BITS = 1024
 #: Documents whose signatures a task computes at once.
 CHUNK = 1000
-#: Every round of stars takes so many times as many centres in each bucket as the one before.
-MORE_CENTRES = 64
 
 _U = np.uint64
 _SALT = mix(np.arange(1, BINS + 1, dtype=_U))
@@ -147,32 +145,33 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.where(100 * F.col("common") >= 80 * (F.size("sa") + F.size("sb") - F.col("common"))).select("a", "b")
 
 
-def _linked(members: DataFrame, texts: DataFrame) -> DataFrame | None:
+def _met(members: DataFrame, centres: DataFrame, texts: DataFrame) -> DataFrame:
+    """Confirmed links of centres with members of their bucket that they aren't connected with yet."""
+    x, y = members.alias("x"), broadcast_if_small(centres, "parity").alias("y")
+    pairs = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") != F.col("y.root")) & _may_link())
+             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
+    return cut_lineage(_confirmed(cut_lineage(pairs), texts))
+
+
+def _linked(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Groups of documents as ``node`` and ``root``, from stars in buckets with columns ``bucket``, ``node``, ``n`` and bit maps.
 
-    A centre meets all members of its bucket that it isn't connected with, and
-    then leaves the bucket.  A bucket is done when the rest of it is connected,
-    so every pair that shares a bucket has met or is connected in the end.
-    The first centre connects most of its bucket, so later ones meet few members.
+    The first centre of a bucket meets all its members and then leaves it.
+    Most of the others are connected by then.  Those outside of the largest
+    connected part become centres too, so every pair that shares a bucket has
+    met or is connected in the end.
     """
-    links, groups, centres = None, None, 1
     members = cut_lineage(members.withColumn("root", F.col("node")))
-    while True:
-        unfinished = members.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("bucket")
-        members = cut_lineage(members.join(broadcast_if_small(cut_lineage(unfinished)), "bucket", "left_semi"))
-        if members.isEmpty():
-            return groups
-        chosen = cut_lineage(members.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(centres)).alias("part"))
-                             .agg(F.min(F.struct("node", "n", "sketch", "parity", "root")).alias("c")).select("bucket", "c.*"))
-        x, y = members.alias("x"), broadcast_if_small(chosen, "parity").alias("y")
-        pairs = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") != F.col("y.root")) & _may_link())
-                 .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
-        found = _confirmed(cut_lineage(pairs), texts)
-        links = cut_lineage(found if links is None else links.union(found))
-        groups = connected_components(links)
-        members = (members.drop("root").join(broadcast_if_small(chosen.select("bucket", "node")), ["bucket", "node"], "left_anti")
-                   .join(broadcast_if_small(groups), "node", "left").withColumn("root", F.coalesce("root", "node")))
-        centres *= MORE_CENTRES
+    first = cut_lineage(members.groupBy("bucket").agg(F.min(F.struct("node", "n", "sketch", "parity", "root")).alias("c")).select("bucket", "c.*"))
+    links = _met(members, first, texts)
+    groups = connected_components(links)
+    rest = members.drop("root").join(broadcast_if_small(first.select("bucket", "node")), ["bucket", "node"], "left_anti")
+    rest = cut_lineage(rest.join(broadcast_if_small(groups), "node", "left").withColumn("root", F.coalesce("root", "node")))
+    parts = (rest.groupBy("bucket", "root").count().groupBy("bucket")
+             .agg(F.count(F.lit(1)).alias("parts"), F.max_by("root", F.struct("count", "root")).alias("main")).where("parts > 1").drop("parts"))
+    rest = cut_lineage(rest.join(broadcast_if_small(cut_lineage(parts)), "bucket"))
+    found = _met(rest, rest.where("root != main"), texts)
+    return groups if found.isEmpty() else connected_components(links.union(found))
 
 
 def minhash_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -190,10 +189,7 @@ def minhash_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
                        .agg(F.min(F.struct("doc_id", "n", "sketch", "parity", "buckets")).alias("d")).select("key", F.col("d.doc_id").alias("node"), "d.n", "d.sketch", "d.parity", "d.buckets"))
     shared = cut_lineage(sets.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count().where("count > 1").select("bucket"))
     members = sets.select("node", "n", "sketch", "parity", F.explode("buckets").alias("bucket")).join(broadcast_if_small(shared), "bucket", "left_semi")
-    groups = _linked(members, texts)
-    roots = sets.select("key", "node")
-    roots = roots.withColumn("root", F.col("node")) if groups is None else roots.join(groups, "node", "left")
-    roots = roots.select("key", F.coalesce("root", "node").alias("root"))
+    roots = sets.select("key", "node").join(_linked(members, texts), "node", "left").select("key", F.coalesce("root", "node").alias("root"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id"))
     return (described.select("doc_id", "n", "key").join(roots, "key", "left")
             .select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"))
