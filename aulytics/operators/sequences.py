@@ -297,8 +297,11 @@ def anomaly_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recent_columns(summaries(spark, data_dir))
+
+
+def recent_columns(s: DataFrame) -> DataFrame:
     """Last grade against the mean of all earlier grades (5 % band)."""
-    s = summaries(spark, data_dir)
     cur, m = F.col("last"), F.col("mean_before_last")
     label = (F.when(F.col("n") < 2, "unknown").when(cur > 1.05 * m, "improving")
               .when(cur < 0.95 * m, "declining").otherwise("stable"))

@@ -14,6 +14,7 @@ from aulytics.operators import cleaning
 from aulytics.operators import features as feat
 from aulytics.operators.prep import fit_cleaning
 from aulytics.operators.ranking import with_global_rank
+from aulytics.operators.sequences import grade_sequences
 from aulytics.plans.features import STUDENT_SNAPSHOT_DATED_SQL, TRAINING_TABLE_SQL, student_snapshot_dated
 from aulytics.plans.rules import with_binary_target
 from aulytics.session import job_dir
@@ -439,3 +440,52 @@ def _clean_training_sql() -> str:
 # The full cleaning written as SQL, for tables whose training rows have no nulls (the stored
 # training table is zero-filled, so no column is sparse).
 CLEAN_TRAINING_TABLE_SQL = _clean_training_sql()
+
+
+def validate_risk_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored risk prediction with its failing rules; clean and quarantine tables are written."""
+    stored = read_table(spark, data_dir, "risk_predictions")
+    known = read_table(spark, data_dir, "users").select(F.col("id").alias("_user")).distinct()
+
+    def outside(c: str) -> F.Column:
+        return ~F.col(c).between(0, 1)  # NaN is larger than any number
+
+    reasons = _reasons(
+        ("missing_score", F.col("score_riesgo").isNull()), ("score_range", outside("score_riesgo")),
+        ("confidence_range", F.col("confianza").isNull() | outside("confianza")), ("unknown_student", F.col("_user").isNull()))
+    checked = stored.join(known, stored["estudiante_id"] == known["_user"], "left").select(*[stored[c] for c in stored.columns], reasons.alias("reasons"))
+    checked = checked.withColumn("valid", F.size("reasons") == 0)
+    return _split_and_store(spark, checked, job_dir(spark, data_dir, "validate_risk_predictions"), True).select("id", "valid", "reasons")
+
+
+VALIDATE_RISK_PREDICTIONS_SQL = """
+WITH r AS (
+  SELECT id, list_filter([
+    CASE WHEN score_riesgo IS NULL THEN 'missing_score' END, CASE WHEN NOT score_riesgo BETWEEN 0 AND 1 THEN 'score_range' END,
+    CASE WHEN confianza IS NULL OR NOT confianza BETWEEN 0 AND 1 THEN 'confidence_range' END,
+    CASE WHEN NOT EXISTS (SELECT 1 FROM users u WHERE u.id = estudiante_id) THEN 'unknown_student' END], lambda x: x IS NOT NULL) AS reasons
+  FROM risk_predictions)
+SELECT id, len(reasons) = 0 AS valid, reasons FROM r
+"""
+
+
+def validate_grade_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each student's grade sequence with its failing rules; whole sequences go to the clean or the quarantine table."""
+    sequences = grade_sequences(spark, data_dir)
+    bad = F.size(F.filter("grades", lambda g: ~g.between(0, 100))).cast("long")
+    checked = sequences.withColumn("out_of_range", bad)
+    checked = checked.withColumn("reasons", _reasons(("too_short", F.col("n") < 2), ("grade_range", F.col("out_of_range") > 0)))
+    checked = checked.withColumn("valid", F.size("reasons") == 0)
+    return _split_and_store(spark, checked, job_dir(spark, data_dir, "validate_grade_sequences"), True).select(
+        "student_id", "n", "out_of_range", "valid", "reasons")
+
+
+VALIDATE_GRADE_SEQUENCES_SQL = """
+WITH s AS (
+  SELECT estudiante_id AS student_id, count(*) AS n, count(*) FILTER (NOT puntaje BETWEEN 0 AND 100) AS out_of_range
+  FROM grades g JOIN assignments a ON a.id = g.trabajo_id
+  WHERE estudiante_id IS NOT NULL AND puntaje IS NOT NULL AND fecha_calificacion IS NOT NULL GROUP BY 1)
+SELECT student_id, n, out_of_range, n >= 2 AND out_of_range = 0 AS valid,
+       list_filter([CASE WHEN n < 2 THEN 'too_short' END, CASE WHEN out_of_range > 0 THEN 'grade_range' END], lambda x: x IS NOT NULL) AS reasons
+FROM s
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as _dt
 import math
 import os
+import pathlib
 import tempfile
 
 import duckdb
@@ -17,8 +18,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-from aulytics.sources.tables import SOURCE_TABLES
-
 
 def _data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -64,13 +63,11 @@ def odd() -> str:
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with every source table registered as a view."""
+    """A DuckDB connection with every stored table registered as a view."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in SOURCE_TABLES:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for path in pathlib.Path(data_dir).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 

@@ -176,3 +176,13 @@ def test_neighbour_queries_match_sql(spark, request, which):
 def test_trend_by_group_matches_sql(spark, sf001):
     assert_matches_sql(dashboards.trend_by_group(spark, sf001), sf001, dashboards.TREND_BY_GROUP_SQL,
                        key=["curso_id", "trend_id"])
+
+
+def test_vocational_results_are_repaired_and_ranked(spark, sf0001):
+    tests = career.latest_vocational_results(spark, sf0001).toPandas()
+    assert tests.student_id.is_unique and not tests.isna().any().any()
+    assert tests.tasa_entrega.between(0, 1).all() and tests.area_dominante.between(0, 100).all()
+    top = career.vocational_career_match(spark, sf0001).toPandas()
+    assert set(top.student_id) == set(tests.student_id) and (top.compatibility <= top.confidence + 1e-12).all()
+    for _, ranked in top.sort_values("rank").groupby("student_id"):
+        assert list(ranked["rank"]) == list(range(1, len(ranked) + 1)) and ranked.confidence.is_monotonic_decreasing

@@ -2,6 +2,8 @@
 
 import pytest
 
+from aulytics.plans import cleaning as C
+from aulytics.plans import courses as CO
 from aulytics.plans import loading as L
 from aulytics.plans import profiles as PR
 from aulytics.plans import rules as R
@@ -43,6 +45,11 @@ CASES = [
     (S.anomaly_scores, S.ANOMALY_SCORES_SQL, ["student_id"], False),
     (S.anomaly_baseline, S.ANOMALY_BASELINE_SQL, None, False),
     (S.recent_trend, S.RECENT_TREND_SQL, ["student_id"], False),
+    (S.anomaly_report, S.ANOMALY_REPORT_SQL, ["student_id"], False),
+    (CO.course_report, CO.COURSE_REPORT_SQL, ["curso_id"], False),
+    (CO.course_gradebook, CO.COURSE_GRADEBOOK_SQL, ["curso_id", "student_id"], False),
+    (C.validate_risk_predictions, C.VALIDATE_RISK_PREDICTIONS_SQL, ["id"], False),
+    (C.validate_grade_sequences, C.VALIDATE_GRADE_SEQUENCES_SQL, ["student_id"], False),
 ]
 
 
