@@ -28,6 +28,8 @@ LENGTH = 100
 ANCHOR = 16
 #: Bytes of text in one suffix array.
 BLOCK_BYTES = 1 << 18
+#: Documents that a task cuts at once; their texts are held several times while it does.
+CUT_ROWS = 250
 #: An anchor with more different surroundings is resolved window by window, which needs no common task.
 MAX_STRETCHES = 20_000
 
@@ -294,7 +296,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     gone = cut_lineage(gone.mapInArrow(merge, f"doc_id long, spans {_SPANS}"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(k, CUT_ROWS) for whole in batches for k in range(0, whole.num_rows, CUT_ROWS)):
             rows = []
             for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
                 body, at, kept = (text or "").encode(), 0, []
