@@ -11,6 +11,7 @@ forest of 50 trees of depth 10.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
@@ -112,25 +113,23 @@ def train_simple_models(spark: SparkSession, data_dir: str, trees: int = 50, dep
     return common.metrics_frame(spark, rows)
 
 
-def training_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = job_dir(spark, data_dir, "models/simple") + "/training_log"
-    return spark.read.json(path)
-
-
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the latest simple-model run with the previous one; decide replacements.
+    """Train the simple models anew and decide for each whether it replaces the one in use.
 
-    A model replaces the current one when its new test metric (r2 for
-    regressors, accuracy for classifiers) beats the previous value, or when
-    there is no previous value.  The decision is appended to the training
-    log, and the ``current`` pointer of a model only moves on replacement.
+    A model replaces the one in use when its test metric (r2 for regressors,
+    accuracy for classifiers) is better, or when there is none.  The one in use
+    is the last that was accepted, however many were refused since.  The
+    decisions are entries of the training log too.
     """
     out = job_dir(spark, data_dir, "models/simple")
     if not path_exists(spark, f"{out}/training_log"):
         train_simple_models(spark, data_dir)
     train_simple_models(spark, data_dir)
-    log = [r.asDict(recursive=True) for r in training_log(spark, data_dir).filter(F.col("run").isNotNull())
-           .select("run", "model", "metrics", "path").collect()]
+    entries = [json.loads(r[0]) for r in spark.read.text(f"{out}/training_log").collect()]
+    log = [e for e in entries if "model" in e]
+    in_use = {}
+    for e in sorted((e for e in entries if "decisions" in e), key=lambda e: e["at"]):
+        in_use |= {d["model"]: d["current"] for d in e["decisions"]}
     runs = sorted({r["run"] for r in log})
     new_run = runs[-1]
     old_run = runs[-2] if len(runs) > 1 else None
@@ -139,15 +138,14 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, kind in kinds.items():
         metric = "r2" if kind == "regressor" else "accuracy"
         new = next((r for r in log if r["run"] == new_run and r["model"] == name), None)
-        old = next((r for r in log if r["run"] == old_run and r["model"] == name), None) if old_run else None
+        old = next((r for r in log if r["model"] == name and (r["path"] == in_use[name] if name in in_use else r["run"] == old_run)), None)
         new_v = new["metrics"][metric] if new else None
         old_v = old["metrics"][metric] if old else None
         replace = new_v is not None and (old_v is None or new_v > old_v)
         rows.append((name, metric, old_v, new_v, replace))
         decisions.append({"model": name, "metric": metric, "old": old_v, "new": new_v, "replace": replace,
                           "current": (new or {}).get("path") if replace else (old or {}).get("path")})
-    common.append_json(spark, f"{out}/comparison_log", {"run": new_run, "previous": old_run,
-                                                         "decisions": decisions, "at": common.now_iso()})
+    common.append_json(spark, f"{out}/training_log", {"compared": new_run, "decisions": decisions, "at": common.now_iso()})
     return spark.createDataFrame(rows, "model string, metric string, old_value double, new_value double, "
                                        "replace boolean")
 
