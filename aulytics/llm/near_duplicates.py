@@ -56,6 +56,20 @@ def _set_key(s: np.ndarray) -> int:
     return int(mix(np.array([mix(s + np.uint64(len(s))).sum(dtype=np.uint64)]))[0].view(np.int64))
 
 
+def _parity_maps(sets: list[np.ndarray]) -> pa.Array:
+    """Two to four bits for every shingle of a set, in 64-bit words; each shingle flips one bit.
+
+    Two sets differ in at least as many shingles as their maps in bits.  A map's
+    length is a power of two, so a longer one folds to the length of a shorter.
+    """
+    maps = []
+    for s in sets:
+        bits = 1 << max(6, int(2 * len(s)).bit_length())
+        maps.append(np.packbits((np.bincount((s & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).astype(np.uint8)).view(np.int64))
+    ends = np.cumsum([0, *map(len, maps)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate(maps) if maps else np.zeros(0, np.int64))
+
+
 def frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent shingles of all documents, sorted by hash, with estimated document counts.
 
@@ -86,16 +100,16 @@ def frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _signatures(texts: DataFrame) -> DataFrame:
-    """Size and fingerprint of every document's shingle set."""
+    """Size, fingerprint and parity map of every document's shingle set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(1)):
                 sets = shingle_sets(part)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(part.first, len(part)), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64())], ["doc_id", "n", "node"])
+                     pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64()), _parity_maps(sets)], ["doc_id", "n", "node", "parity"])
 
-    return texts.mapInArrow(run, "doc_id long, n long, node long")
+    return texts.mapInArrow(run, "doc_id long, n long, node long, parity array<long>")
 
 
 def _leading(s: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> tuple[int, np.ndarray, int]:
@@ -156,11 +170,28 @@ def _sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     return documents.mapInArrow(run, "node long, shingles array<long>").join(chosen.select("node"), "node", "left_semi").dropDuplicates(["node"])
 
 
+def _possible(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs whose parity maps allow a link, with the number of different bits.
+
+    At most a seventh of all shingles of two linked sets differ.  Their sizes
+    differ by a third at most, so one map is as long as the other or twice as long.
+    """
+    def word(side: str, k: Column) -> Column:
+        own = F.col(f"m{side}.parity")
+        return F.when(F.size(own) == F.col("words"), F.get(own, k)).otherwise(F.get(own, k).bitwiseXOR(F.get(own, k + F.col("words"))))
+
+    one, two = (nodes.select(F.col("node").alias(k), F.struct("n", "parity").alias(f"m{k}")) for k in "ab")
+    met = pairs.join(one, "a").join(two, "b").where(4 * F.least("ma.n", "mb.n") >= 3 * F.greatest("ma.n", "mb.n"))
+    met = met.withColumn("words", F.least(F.size("ma.parity"), F.size("mb.parity")))
+    different = F.aggregate(F.sequence(F.lit(0), F.col("words") - 1), F.lit(0), lambda total, k: total + F.bit_count(word("a", k).bitwiseXOR(word("b", k))))
+    return cut_lineage(met.select("a", "b", different.alias("different"), (F.col("ma.n") + F.col("mb.n")).alias("total"))
+                       .where("7 * different <= total").select("a", "b", "different"))
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The pairs with 100 * intersection >= 75 * union; only their sets are built."""
-    pairs = cut_lineage(pairs)
+    """The stored pairs with 100 * intersection >= 75 * union; only their sets are built."""
     met = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = _sets(texts, cut_lineage(nodes.join(met, "node")))  # both joins read one shuffle of the sets
+    sets = _sets(texts, cut_lineage(nodes.select("node", "doc_id").join(met, "node")))  # both joins read one shuffle of the sets
     one, two = (sets.select(F.col("node").alias(k), F.col("shingles").alias(f"s{k}")) for k in "ab")
     both = pairs.select("a", "b").join(one, "a").join(two, "b").withColumn("common", F.size(F.array_intersect("sa", "sb")))
     return both.where(100 * F.col("common") >= 75 * (F.size("sa") + F.size("sb") - F.col("common"))).select("a", "b")
@@ -202,11 +233,12 @@ def similar_sets(texts: DataFrame, signatures: DataFrame) -> DataFrame:
     Every similar pair is either linked or connected through other links.
     """
     context = texts.sparkSession.sparkContext
-    nodes = cut_lineage(signatures.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")))
+    nodes = cut_lineage(signatures.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("parity").alias("parity")))
     dictionary = context.broadcast(frequent_shingles(texts))
-    repeated = cut_lineage(_lists(texts, nodes, dictionary).groupBy("token").count().where("count > 1").select("token"))
+    chosen = nodes.select("node", "doc_id")
+    repeated = cut_lineage(_lists(texts, chosen, dictionary).groupBy("token").count().where("count > 1").select("token"))
     sieve = build_sieve(repeated)
-    lists = _lists(texts, nodes, dictionary, None if sieve is None else context.broadcast(sieve))
+    lists = _lists(texts, chosen, dictionary, None if sieve is None else context.broadcast(sieve))
     lists = cut_lineage(lists.join(repeated, "token", "left_semi"))
     # A document that leads with a frequent shingle leads with all its rare ones.  If two such documents
     # meet, rare ones that nobody else leads with are not common to them, which bounds their overlap.
@@ -230,16 +262,23 @@ def similar_sets(texts: DataFrame, signatures: DataFrame) -> DataFrame:
     to_pivot = (long_lists.where((F.col("node") != F.col("pivot.node")) & (7 * F.col("most") >= 3 * (F.col("n") + F.col("pivot.n"))))
                 .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")))
     first = _pairs(short_lists, short_lists, F.col("x.node") < F.col("y.node")).union(to_pivot).distinct()
-    links = cut_lineage(_verified(first, texts, nodes))
+    # Every set first meets the most similar of its partners.  That connects most groups, whose other pairs need no comparison.
+    first = _possible(first, nodes)
+    nearest = cut_lineage(first.groupBy("b").agg(F.min(F.struct("different", "a")).alias("best")).select("best.a", "b"))
+    links = cut_lineage(_verified(nearest, texts, nodes))
+    known = connected_components(links)
+    root_a, root_b = (known.select(F.col("node").alias(k), F.col("root").alias(f"root_{k}")) for k in "ab")
+    open_pairs = (first.join(nearest, ["a", "b"], "left_anti").join(root_a, "a", "left").join(root_b, "b", "left")
+                  .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"))
 
     # Members of a long list that are connected already need no comparison; the others meet the whole list.
-    known = connected_components(links)
     labelled = long_lists.join(known, "node", "left").withColumn("group", F.coalesce("root", "node"))
     largest = (labelled.groupBy("token", "group").count().groupBy("token")
                .agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1"))
     labelled = cut_lineage(_with_carried(labelled.join(largest, "token").drop("pivot")))
     apart = (F.col("x.group") != F.col("y.group")) & ((F.col("y.group") == F.col("y.main")) | (F.col("x.node") < F.col("y.node")))
     rest = _pairs(labelled.where("group != main"), labelled, apart, carried=True)
+    rest = _possible(rest.union(open_pairs).distinct(), nodes).select("a", "b")
     return links.union(_verified(rest, texts, nodes))
 
 
