@@ -268,8 +268,11 @@ def similar_sets(texts: DataFrame, signatures: DataFrame) -> DataFrame:
     links = cut_lineage(_verified(nearest, texts, nodes))
     known = connected_components(links)
     root_a, root_b = (known.select(F.col("node").alias(k), F.col("root").alias(f"root_{k}")) for k in "ab")
-    open_pairs = (first.join(nearest, ["a", "b"], "left_anti").join(root_a, "a", "left").join(root_b, "b", "left")
-                  .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"))
+    apart = cut_lineage(first.join(nearest, ["a", "b"], "left_anti").join(root_a, "a", "left").join(root_b, "b", "left")
+                        .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"))
+    if not apart.isEmpty():
+        links = cut_lineage(links.union(_verified(apart, texts, nodes)))
+        known = connected_components(links)
 
     # Members of a long list that are connected already need no comparison; the others meet the whole list.
     labelled = long_lists.join(known, "node", "left").withColumn("group", F.coalesce("root", "node"))
@@ -278,7 +281,7 @@ def similar_sets(texts: DataFrame, signatures: DataFrame) -> DataFrame:
     labelled = cut_lineage(_with_carried(labelled.join(largest, "token").drop("pivot")))
     apart = (F.col("x.group") != F.col("y.group")) & ((F.col("y.group") == F.col("y.main")) | (F.col("x.node") < F.col("y.node")))
     rest = _pairs(labelled.where("group != main"), labelled, apart, carried=True)
-    rest = _possible(rest.union(open_pairs).distinct(), nodes).select("a", "b")
+    rest = _possible(rest, nodes).select("a", "b")
     return links.union(_verified(rest, texts, nodes))
 
 
