@@ -171,7 +171,7 @@ def _sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _possible(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The pairs whose parity maps allow a link, with the number of different bits.
+    """The pairs whose parity maps allow a link.
 
     At most a seventh of all shingles of two linked sets differ.  Their sizes
     differ by a third at most, so one map is as long as the other or twice as long.
@@ -184,8 +184,7 @@ def _possible(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     met = pairs.join(one, "a").join(two, "b").where(4 * F.least("ma.n", "mb.n") >= 3 * F.greatest("ma.n", "mb.n"))
     met = met.withColumn("words", F.least(F.size("ma.parity"), F.size("mb.parity")))
     different = F.aggregate(F.sequence(F.lit(0), F.col("words") - 1), F.lit(0), lambda total, k: total + F.bit_count(word("a", k).bitwiseXOR(word("b", k))))
-    return cut_lineage(met.select("a", "b", different.alias("different"), (F.col("ma.n") + F.col("mb.n")).alias("total"))
-                       .where("7 * different <= total").select("a", "b", "different"))
+    return cut_lineage(met.where(7 * different <= F.col("ma.n") + F.col("mb.n")).select("a", "b"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -262,27 +261,17 @@ def similar_sets(texts: DataFrame, signatures: DataFrame) -> DataFrame:
     to_pivot = (long_lists.where((F.col("node") != F.col("pivot.node")) & (7 * F.col("most") >= 3 * (F.col("n") + F.col("pivot.n"))))
                 .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")))
     first = _pairs(short_lists, short_lists, F.col("x.node") < F.col("y.node")).union(to_pivot).distinct()
-    # Every set first meets the most similar of its partners.  That connects most groups, whose other pairs need no comparison.
-    first = _possible(first, nodes)
-    nearest = cut_lineage(first.groupBy("b").agg(F.min(F.struct("different", "a")).alias("best")).select("best.a", "b"))
-    links = cut_lineage(_verified(nearest, texts, nodes))
-    known = connected_components(links)
-    root_a, root_b = (known.select(F.col("node").alias(k), F.col("root").alias(f"root_{k}")) for k in "ab")
-    apart = cut_lineage(first.join(nearest, ["a", "b"], "left_anti").join(root_a, "a", "left").join(root_b, "b", "left")
-                        .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"))
-    if not apart.isEmpty():
-        links = cut_lineage(links.union(_verified(apart, texts, nodes)))
-        known = connected_components(links)
+    links = cut_lineage(_verified(_possible(first, nodes), texts, nodes))
 
     # Members of a long list that are connected already need no comparison; the others meet the whole list.
+    known = connected_components(links)
     labelled = long_lists.join(known, "node", "left").withColumn("group", F.coalesce("root", "node"))
     largest = (labelled.groupBy("token", "group").count().groupBy("token")
                .agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1"))
     labelled = cut_lineage(_with_carried(labelled.join(largest, "token").drop("pivot")))
     apart = (F.col("x.group") != F.col("y.group")) & ((F.col("y.group") == F.col("y.main")) | (F.col("x.node") < F.col("y.node")))
     rest = _pairs(labelled.where("group != main"), labelled, apart, carried=True)
-    rest = _possible(rest, nodes).select("a", "b")
-    return links.union(_verified(rest, texts, nodes))
+    return links.union(_verified(_possible(rest, nodes), texts, nodes))
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
