@@ -1,15 +1,9 @@
 """Exact quantiles with linear interpolation (position p*(n-1) of the sorted values).
 
-Two plans with equal results, chosen by a checked row count:
-
-* up to ``in_memory_rows`` values: Spark's exact ``percentile`` aggregate,
-  one pass for all columns (it keeps a value -> count map per column);
-* beyond that: a distributed rank per column (range partitioned, so no task
-  sees more than its range) and a filter that picks only the needed order
-  statistics.  Memory per task stays bounded however many rows there are.
-
-Both interpolate by the same formula, down to the last bit, so a bound taken
-from a quantile keeps the same rows whatever the size of the table.
+One pass sketches each column, which brackets every wanted rank between two
+values.  A second pass counts the rows up to each bracket and sorts only the
+values inside, fewer than one in 10,000 of a large column.  Both passes are
+partially aggregated, so no task holds a column, whatever its size.
 """
 
 from __future__ import annotations
@@ -19,42 +13,37 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aulytics.operators.ranking import with_global_rank
-
-IN_MEMORY_ROWS = 5_000_000
+#: A sketched rank is off by at most one row in this many.
+ACCURACY = 100_000
+#: How far a bracket may reach from its quantile, as shares of all rows.
+MARGINS = (3 / ACCURACY, 0.001, 0.01, 1.0)
 
 
-def _interpolated(by_rank: dict[int, float], position: float) -> float:
+def _interpolated(position: float, low: float, high: float) -> float:
     """Value at a fractional rank, weighted as Spark's ``percentile`` weights it."""
-    lower, upper = math.floor(position), math.ceil(position)
-    low, high = by_rank[lower], by_rank[upper]
-    return low if low == high else (upper - position) * low + (position - lower) * high
-
-
-def _ranked_quantiles(df: DataFrame, column: str, probs: list[float]) -> list[float | None]:
-    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    ranked = with_global_rank(values, ["v"])
-    n = ranked.count()
-    if n == 0:
-        return [None] * len(probs)
-    positions = [p * (n - 1) for p in probs]
-    wanted = sorted({r for x in positions for r in (math.floor(x), math.ceil(x))})
-    by_rank = {r["rank"]: r["v"] for r in ranked.where(F.col("rank").isin(wanted)).collect()}
-    return [_interpolated(by_rank, x) for x in positions]
-
-
-def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
-                    in_memory_rows: int = IN_MEMORY_ROWS,
-                    known_rows: int | None = None) -> dict[str, list[float | None]]:
-    """Exact interpolated quantiles of each column over its non-null values.
-
-    ``known_rows`` (an upper bound on the rows of ``df``) skips the count
-    that picks the strategy.
-    """
-    n_rows = df.count() if known_rows is None else known_rows
-    if n_rows <= in_memory_rows:
-        aggs = [F.percentile(F.col(c).cast("double"), F.array(*[F.lit(p) for p in probs])).alias(c)
-                for c in columns]
-        row = df.agg(*aggs).collect()[0]
-        return {c: (list(row[c]) if row[c] is not None else [None] * len(probs)) for c in columns}
-    return {c: _ranked_quantiles(df, c, probs) for c in columns}
+    return low if low == high else (math.ceil(position) - position) * low + (position - math.floor(position)) * high
+
+
+def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> dict[str, list[float | None]]:
+    """Exact interpolated quantiles of each column over its non-null values; None without values."""
+    values = [F.col(c).cast("double") for c in columns]
+    reach = {(p, m, side): min(1.0, max(0.0, p + side * m)) for p in probs for m in MARGINS for side in (-1, 1)}
+    shares = sorted(set(reach.values()))
+    sketch = df.agg(*[F.struct(F.count(v), F.percentile_approx(v, shares, ACCURACY)).alias(f"c{i}") for i, v in enumerate(values)]).first()
+
+    brackets = {}
+    for i, (n, found) in enumerate(sketch):
+        if n:
+            margin = next((m for m in MARGINS if m >= 2 / ACCURACY + 2 / n), 1.0)
+            for j, p in enumerate(probs):
+                brackets[i, j] = tuple(found[shares.index(reach[p, margin, side])] for side in (-1, 1))
+    out = {c: [None] * len(probs) for c in columns}
+    if not brackets:
+        return out
+    inside = df.agg(*[F.struct(F.count(F.when(values[i] <= low, 1)), F.sort_array(F.collect_list(F.when((values[i] > low) & (values[i] < high), values[i]))))
+                      .alias(f"b{i}_{j}") for (i, j), (low, high) in brackets.items()]).first()
+    for ((i, j), (low, high)), (below, between) in zip(brackets.items(), inside, strict=True):
+        position = probs[j] * (sketch[i][0] - 1)
+        ends = [low if r < below else between[r - below] if r - below < len(between) else high for r in (math.floor(position), math.ceil(position))]
+        out[columns[i]][j] = _interpolated(position, *ends)
+    return out

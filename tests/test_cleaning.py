@@ -75,17 +75,20 @@ def test_label_encode_rejects_unseen(spark):
         cleaning.apply_codes(bad, "v", codes, "code").collect()
 
 
-def test_sorted_quantiles_match_in_memory(spark, odd):
+def test_quantiles_match_the_percentile_aggregate(spark, odd):
     from aulytics.operators.quantiles import exact_quantiles
-    users = spark.read.parquet(f"{odd}/users.parquet").repartition(5)
-    cols = ["desempeno_promedio", "tareas_completadas", "actividad_hoy"]
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
-    small = exact_quantiles(users, cols, probs)
-    large = exact_quantiles(users, cols, probs, in_memory_rows=0)
-    for c in cols:
-        assert large[c] == small[c], c
+    users = spark.read.parquet(f"{odd}/users.parquet").repartition(5)
+    # Made-up columns: all different, mostly ties, and one value followed by another right at the median.
+    many = spark.range(300_000).select((F.col("id") * 7919 % 300_007 / 7).alias("apart"), F.greatest(F.lit(0), F.col("id") - 200_000).alias("ties"),
+                                       (F.col("id") >= 150_000).cast("int").alias("halves"))
+    for df, cols in ((users, ["desempeno_promedio", "tareas_completadas", "actividad_hoy"]), (many, many.columns),
+                     *((many.limit(n), ["apart"]) for n in (1, 2, 3, 250))):
+        df = df.cache()
+        exact = df.agg(*[F.percentile(F.col(c).cast("double"), F.array(*map(F.lit, probs))).alias(c) for c in cols]).first()
+        assert exact_quantiles(df, cols, probs) == {c: list(exact[c]) for c in cols}
     empty = users.filter(F.lit(False))
-    assert exact_quantiles(empty, ["desempeno_promedio"], [0.5], in_memory_rows=0)["desempeno_promedio"] == [None]
+    assert exact_quantiles(empty, ["desempeno_promedio"], [0.5]) == {"desempeno_promedio": [None]}
 
 
 def test_select_features_and_drop_strategy(spark):
