@@ -16,11 +16,12 @@ from aulytics.llm.text import TextSlice, slices
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, int]  # place of the kind in KINDS, start, end
 
+#: A match without its group is no find: the first characters go by at once there, so a long run is read only once.
 _PATTERNS = (
-    re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?"),
+    re.compile(r"[0-9]++(\.[0-9]+\.[0-9]+\.[0-9]+)?"),
     re.compile(r"[0-9]([\x20-]?[0-9])+"),
-    re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
+    re.compile(r"(\+[0-9][\x20().0-9-]+[0-9])"),
 )
 
 #: An address as people write it against collectors; only those that the tagger points at count.
@@ -46,9 +47,9 @@ _ADDRESS = _mask("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789
 
 
 def _passes(kind: int, match: str) -> bool:
-    digits = [int(c) for c in match if c.isdigit()]
     if kind == 1:
-        return all(int(part) <= 255 for part in match.split("."))
+        return all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in match.split("."))
+    digits = [int(c) for c in match if c in "0123456789"]
     if kind == 2:
         doubled = [d if k % 2 == 0 else 2 * d - 9 * (d > 4) for k, d in enumerate(reversed(digits))]
         return 13 <= len(digits) <= 19 and sum(doubled) % 10 == 0
@@ -80,7 +81,7 @@ def pattern_spans(part: TextSlice) -> list[tuple[int, int, int, int]]:
         for doc, a, b in zip(part.doc_of(start).tolist(), start.tolist(), end.tolist(), strict=True):
             run = part.data[a:b].tobytes().decode("ascii")
             for kind in kinds:
-                out += [(doc, kind, a + m.start(), a + m.end()) for m in _PATTERNS[kind].finditer(run) if _passes(kind, m[0])]
+                out += [(doc, kind, a + m.start(), a + m.end()) for m in _PATTERNS[kind].finditer(run) if m[1] and _passes(kind, m[0])]
     return out
 
 
@@ -223,8 +224,7 @@ def _whole_addresses(text: str, tagged: list[Span]) -> list[Span]:
 
 def _plausible(kind: int, text: str) -> bool:
     """Whether a tagged span has what its kind needs: card numbers still have to pass their check digit."""
-    digits = sum(c.isdigit() for c in text)
-    if text != text.strip() or not digits and kind:
+    if text != text.strip() or kind and not re.search("[0-9]", text):
         return False
     if kind == 0:
         return re.search(r"(@|[(\[]at[)\]])[ ]?[\w-]+\.", text) is not None
@@ -240,5 +240,8 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         names = F.array(*map(F.lit, KINDS))
         return F.array_join(F.transform(column, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
+    def number(kind: int) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [number(k).alias(f"n_{name}") for k, name in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))

@@ -6,12 +6,14 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from aulytics.llm import (chat_format, decontamination, line_dedup, near_duplicates, packing, personal_data, quality_classifier,
                           quality_rules, repeated_text, tagger, url_filter)
+from aulytics.llm.text import slices
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, body string"
 
@@ -218,6 +220,21 @@ def test_patterns_and_tagger_find_personal_data(spark):
     assert row[1].spans == []
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    # made-up addresses and numbers
+    texts = ["a.b@c.example d@e.example then f@g.example", "10.0.0.1 or 4111 1111 1111 1111", "+1 (017) 555-7713 and +1 (017) 555-7714 in 300.1.1.1", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = personal_data.document_personal_data(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [tuple(r)[1:5] for r in rows] == [(3, 0, 0, 0), (0, 1, 1, 0), (0, 0, 0, 2), (0, 0, 0, 0)]
+
+
+def test_other_digits_and_long_runs_in_numbers():
+    # made-up numbers; the first holds a raised two, the others very many digits
+    assert not personal_data._plausible(2, "4111 1111 1111 111²")
+    part = next(slices(pa.array(["1" * 100_000 + ".1.1.1", "x" * 100_000 + "@", "0" * 5000 + "1.2.3.4"])))
+    assert [(d, k, b - a) for d, k, a, b in personal_data.pattern_spans(part)] == [(2, 1, 5007)]
+
+
 def test_tagger_finds_whole_addresses_without_digits(spark, sf001):
     # made-up addresses
     addresses = ["jo.miller (at) mail.example.org", "anna(at)example.net", "info [at] school.example.com",
