@@ -33,6 +33,28 @@ def test_knn_matches_brute_force(spark):
         assert np.allclose(mine.d, [c[0] for c in cands])
 
 
+def test_knn_only_visits_cells_in_reach(spark, monkeypatch):
+    """Made-up points in 30 far groups, with copies: exact neighbours, and few cells for each point."""
+    rng = np.random.default_rng(3)
+    vec = np.repeat(rng.integers(0, 1000, (30, 3)) * 100.0, 40, axis=0) + rng.random((1200, 3))
+    vec[1100:] = vec[:100]
+    visits = []
+
+    def counted(*args, search=neighbors._cells_in_reach):
+        visits.append(search(*args))
+        return visits[-1]
+
+    monkeypatch.setattr(neighbors, "_cells_in_reach", counted)
+    pts = _points(spark, [(i, 0, v.tolist()) for i, v in enumerate(vec)])
+    got = {(r.id, r["rank"]): r.nid for r in neighbors.knn(pts, pts, 4, block_rows=20).collect()}
+    for i, v in enumerate(vec):
+        gap = vec - v
+        d = np.sqrt((gap * gap).sum(axis=1))
+        d[i] = math.inf
+        assert [got[i, k] for k in range(1, 5)] == np.lexsort((np.arange(len(vec)), d))[:4].tolist()
+    assert visits[0].count() < 5 * len(vec)
+
+
 def test_silhouette_matches_brute_force(spark):
     pts = _points(spark, POINTS)
     got = {r.id: r.s for r in neighbors.silhouette(pts, block_rows=3).collect()}
