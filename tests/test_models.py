@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from aulytics.models import career, clustering, explain, progress, risk, simple, trend
+from aulytics.models import career, clustering, common, explain, progress, risk, simple, trend
 from aulytics.operators import neighbors
 from aulytics.plans import cleaning as C
 from aulytics.plans import dashboards, modeling
@@ -148,6 +148,14 @@ def test_shapley_sums_and_matches_exact(spark, sf001, risk_scores):
             assert got == pytest.approx(phi, abs=0.02)
 
 
+def test_training_rows_are_spread_over_the_cores(spark):
+    few, many = (common.sized(spark.range(n).coalesce(1)) for n in (100, 4 * common.MIN_TASK_ROWS))
+    assert few.rdd.getNumPartitions() == 1
+    assert many.rdd.getNumPartitions() == min(4, spark.sparkContext.defaultParallelism)
+    assert max(many.groupBy(F.spark_partition_id()).count().toPandas()["count"]) < 1.1 * common.MIN_TASK_ROWS
+    few.unpersist(), many.unpersist()
+
+
 def test_trend_model_laws(spark, sf001):
     t = trend.train_trend_model(spark, sf001).toPandas()
     for r in t.itertuples():
