@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aulytics.models import career, clustering, common, explain, progress, risk, simple, trend
 from aulytics.operators import neighbors
+from aulytics.operators.prep import CleaningModel
 from aulytics.plans import cleaning as C
 from aulytics.plans import dashboards, modeling
 from tests.conftest import assert_matches_sql
@@ -148,6 +149,24 @@ def test_shapley_sums_and_matches_exact(spark, sf001, risk_scores):
             assert got == pytest.approx(phi, abs=0.02)
 
 
+def test_shapley_steps_are_summed_where_they_are_scored(spark, capsys):
+    """Made-up additive model: exact values, and the walks are neither broadcast nor sorted."""
+    class Additive(risk.RiskEnsemble):
+        def score_clean(self, clean):
+            return clean.withColumn("p_pass", 0.5 + 0.1 * F.col("a") - 0.02 * F.col("b"))
+
+    model = Additive(["a", "b"], CleaningModel(["a", "b"], [], {}, [], {}), None, None)
+    students = spark.createDataFrame([(1, 2.0, 0.0), (2, -1.0, 5.0)], "student_id long, a double, b double")
+    background = spark.createDataFrame([(float(i), float(i % 3)) for i in range(7)], "a double, b double")
+    contrib = explain.shapley_contributions(model, students, background, rounds=2)
+    got = {(r.student_id, r.feature): r.contribution for r in contrib.collect()}
+    mean_b = sum(i % 3 for i in range(7)) / 7
+    assert got == pytest.approx({(1, "a"): -0.1, (1, "b"): 0.02 * mean_b, (2, "a"): -0.4, (2, "b"): -0.02 * (5 - mean_b)}, abs=1e-12)
+    contrib.explain()
+    after_pairing, pairing, _ = capsys.readouterr().out.partition("CartesianProduct")
+    assert pairing and "Join" not in after_pairing and "Window" not in after_pairing
+
+
 def test_training_rows_are_spread_over_the_cores(spark):
     few, many = (common.sized(spark.range(n).coalesce(1)) for n in (100, 4 * common.MIN_TASK_ROWS))
     assert few.rdd.getNumPartitions() == 1
