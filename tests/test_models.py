@@ -167,6 +167,17 @@ def test_shapley_steps_are_summed_where_they_are_scored(spark, capsys):
     assert pairing and "Join" not in after_pairing and "Window" not in after_pairing
 
 
+def test_kernel_features_come_in_batches(spark, capsys):
+    rng = np.random.default_rng(5)
+    weights, offsets, points = rng.normal(size=(20, 3)), rng.uniform(0, 6, 20), rng.normal(size=(50, 3))  # made-up points
+    rows = spark.createDataFrame([tuple(map(float, p)) for p in points], "a double, b double, c double")
+    waves = rows.select(career.rff_vector(["a", "b", "c"], weights, offsets).alias("v"))
+    got = np.array([r.v.toArray() for r in waves.collect()])
+    assert np.allclose(got, math.sqrt(2 / 20) * np.cos(points @ weights.T + offsets), rtol=0, atol=1e-12)
+    waves.explain()
+    assert "ArrowEvalPython" in capsys.readouterr().out
+
+
 def test_training_rows_are_spread_over_the_cores(spark):
     few, many = (common.sized(spark.range(n).coalesce(1)) for n in (100, 4 * common.MIN_TASK_ROWS))
     assert few.rdd.getNumPartitions() == 1
