@@ -236,8 +236,7 @@ def similar_sets(texts: DataFrame, signatures: DataFrame) -> DataFrame:
     dictionary = context.broadcast(frequent_shingles(texts))
     chosen = nodes.select("node", "doc_id")
     repeated = cut_lineage(_lists(texts, chosen, dictionary).groupBy("token").count().where("count > 1").select("token"))
-    sieve = build_sieve(repeated)
-    lists = _lists(texts, chosen, dictionary, None if sieve is None else context.broadcast(sieve))
+    lists = _lists(texts, chosen, dictionary, context.broadcast(build_sieve(repeated)))
     lists = cut_lineage(lists.join(repeated, "token", "left_semi"))
     # A document that leads with a frequent shingle leads with all its rare ones.  If two such documents
     # meet, rare ones that nobody else leads with are not common to them, which bounds their overlap.

@@ -101,22 +101,22 @@ def _hashed_places(places: DataFrame) -> DataFrame:
     return places.select(F.coalesce("doc_id", F.lit(0)), "start").mapInArrow(run, "place long")
 
 
-def _bytes_of(texts: DataFrame, places: Broadcast | None) -> DataFrame:
-    """The contents of stretches, without those whose place the sieve doesn't hold."""
+def _bytes_of(texts: DataFrame, places: Broadcast) -> DataFrame:
+    """The contents of stretches beside their anchors, without those whose place the sieve doesn't hold."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0)
             for part in slices(batch.column(1)):
-                _, _, doc, begin, end = anchored_stretches(part)
+                anchor, _, doc, begin, end = anchored_stretches(part)
                 owner, start = ids.take(pa.array(doc + part.first)), begin - part.offsets[doc]
-                if places is not None:
-                    held = np.flatnonzero(may_hold(places.value, _place_keys(owner.fill_null(0).to_numpy(), start)))
-                    owner, start, begin, end = owner.take(pa.array(held)), start[held], begin[held], end[held]
+                held = np.flatnonzero(may_hold(places.value, _place_keys(owner.fill_null(0).to_numpy(), start)))
+                owner, start, begin, end = owner.take(pa.array(held)), start[held], begin[held], end[held]
                 data = part.data.tobytes()
                 cut = [data[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays([owner, pa.array(start), pa.array(cut, pa.binary())], ["doc_id", "start", "bytes"])
+                yield pa.RecordBatch.from_arrays([pa.array(anchor[held].view(np.int64)), owner, pa.array(start), pa.array(cut, pa.binary())],
+                                                 ["anchor", "doc_id", "start", "bytes"])
 
-    return texts.mapInArrow(run, "doc_id long, start long, bytes binary")
+    return texts.mapInArrow(run, "anchor long, doc_id long, start long, bytes binary")
 
 
 def maximal_repeats(data: np.ndarray, ends: np.ndarray, length: int = LENGTH) -> list[tuple[int, np.ndarray]]:
@@ -247,9 +247,8 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     """
     context = texts.sparkSession.sparkContext
 
-    def sieve(hashes: DataFrame) -> Broadcast | None:
-        built = build_sieve(hashes)
-        return None if built is None else context.broadcast(built)
+    def sieve(hashes: DataFrame) -> Broadcast:
+        return context.broadcast(build_sieve(hashes))
 
     place = F.struct("doc_id", "start")
     repeated = cut_lineage(_stretches(texts).groupBy("anchor").count().where("count > 1").select("anchor"))
@@ -260,12 +259,13 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 
     anchors = bodies.groupBy("anchor").count().where("count > 1").select("anchor", (F.col("count") > MAX_STRETCHES).alias("common"))
     different = cut_lineage(bodies.join(anchors, "anchor").select("anchor", "common", "first.*"))
-    contents = _bytes_of(texts, sieve(_hashed_places(different)))
-    different = cut_lineage(different.join(contents, ["doc_id", "start"]).select("anchor", "common", "doc_id", "start", "bytes"))
-    windows = _window_hashes(different.where("common"))
+    # The sieve also lets a few other stretches through: they are parts of the texts too, so what repeats in them is a repeat.
+    contents = _bytes_of(texts, sieve(_hashed_places(different))).where("doc_id is not null")
+    crowded = F.broadcast(different.where("common").select("anchor").distinct())
+    windows = _window_hashes(cut_lineage(contents.join(crowded, "anchor", "left_semi")))
     firsts = windows.groupBy("window").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("window", "first")
     common = windows.join(firsts, "window").where(place != F.col("first")).select("doc_id", "start", (F.col("start") + LENGTH).alias("end"))
-    return copies.union(_later_copies(different.where("not common"))).union(common)
+    return copies.union(_later_copies(contents.join(crowded, "anchor", "left_anti"))).union(common)
 
 
 def merged(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,6 @@
 """A Bloom filter of hashes that tasks use to drop rows before a shuffle.
 
-It lets through everything it holds and little else; an exact join follows.
+It lets through everything it holds and little else, so what follows must be right for other rows too.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest filter (8 bytes a block, 4 hashes in each).
+#: Largest filter (8 bytes a block, 4 hashes in each; beyond that the blocks fill up and let more through).
 MAX_SIEVE_BLOCKS = 8_000_000
 
 
@@ -29,11 +29,9 @@ def may_hold(sieve: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return (sieve[block] & bits) == bits
 
 
-def build_sieve(tokens: DataFrame) -> np.ndarray | None:
-    """A Bloom filter of the stored column of hashes ``tokens``, or None beyond its size bound."""
-    blocks = tokens.count() // 4 + 1
-    if blocks > MAX_SIEVE_BLOCKS:
-        return None
+def build_sieve(tokens: DataFrame) -> np.ndarray:
+    """A Bloom filter of the stored column of hashes ``tokens``."""
+    blocks = min(tokens.count() // 4 + 1, MAX_SIEVE_BLOCKS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from aulytics.llm import (chat_format, decontamination, line_dedup, near_duplicates, packing, personal_data, quality_classifier,
-                          quality_rules, repeated_text, tagger, url_filter)
+                          quality_rules, repeated_text, sieve, tagger, url_filter)
 from aulytics.llm.text import slices
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, body string"
@@ -88,6 +88,23 @@ def test_repeated_text_matches_brute_force(docs, rows):
         assert (got[i].n_bytes, got[i].n_removed) == (len(body), int(gone.sum()))
 
 
+@pytest.mark.parametrize("stretches", [1, 20_000])
+def test_repeated_text_with_a_full_sieve(docs, monkeypatch, stretches):
+    """More places than the sieve has room for: it still drops rows or lets them through, and the result is the same."""
+    expected = sorted(map(tuple, repeated_text.remove_repeats(docs).collect()))
+    monkeypatch.setattr(sieve, "MAX_SIEVE_BLOCKS", 1)
+    monkeypatch.setattr(repeated_text, "MAX_STRETCHES", stretches)
+    assert sorted(map(tuple, repeated_text.remove_repeats(docs).collect())) == expected
+
+
+def test_sieve_beyond_its_largest_size(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "MAX_SIEVE_BLOCKS", 100)
+    tokens = np.random.default_rng(1).integers(0, 2**63, 3000)
+    built = sieve.build_sieve(spark.createDataFrame([(int(t),) for t in tokens[:1000]], "token long"))
+    held = sieve.may_hold(built, tokens.astype(np.uint64))
+    assert len(built) == 100 and held[:1000].all() and not held[1000:].all()
+
+
 def test_maximal_repeats_list_all_occurrences():
     data = np.frombuffer(b"xabcdeyzabcdewqabcde", np.uint8)
     found = {(size, tuple(sorted(at.tolist()))) for size, at in repeated_text.maximal_repeats(data, np.array([len(data)]), 4)}
