@@ -8,6 +8,8 @@ with column expressions (three centroids: no join at all).
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,13 +47,9 @@ def fit_clusters(spark: SparkSession, data_dir: str) -> dict:
                                          for c in FEATURES])
     params = {r["column_name"]: r.asDict() for r in cleaning.scaling_params(filled, FEATURES).collect()}
     data = common.assemble(_scaled(filled, params), FEATURES).cache()
-    best = None
-    for seed in range(STARTS):
-        m = KMeans(k=K, seed=seed, maxIter=100, initMode="k-means||").fit(data)
-        cost = m.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, m)
-    model = best[1]
+    data.count()
+    starts = [KMeans(k=K, seed=seed, maxIter=100, initMode="k-means||") for seed in range(STARTS)]
+    model = min(common.together(partial(s.fit, data) for s in starts), key=lambda m: m.summary.trainingCost)
     assigned = model.transform(data).select("student_id", "prediction")
     order = (assigned.join(snap.select("student_id", "grade_mean"), "student_id")
              .groupBy("prediction").agg(F.avg("grade_mean").alias("g")).orderBy("g").collect())
@@ -61,7 +59,7 @@ def fit_clusters(spark: SparkSession, data_dir: str) -> dict:
     for old, new in remap.items():
         centroids[new] = [float(x) for x in centers[old]]
     data.unpersist()
-    meta = {"features": FEATURES, "scaling": params, "centroids": centroids, "cost": best[0],
+    meta = {"features": FEATURES, "scaling": params, "centroids": centroids, "cost": model.summary.trainingCost,
             "trained_at": common.now_iso()}
     common.write_json(spark, f"{out}/metadata", meta)
     return meta

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
@@ -90,8 +91,9 @@ def train_simple_models(spark: SparkSession, data_dir: str, trees: int = 50, dep
     out = job_dir(spark, data_dir, "models/simple")
     run_id = common.now_iso()
     snap = student_snapshot(spark, data_dir).cache()
-    rows = []
-    for spec in specs():
+    snap.count()
+
+    def train_one(spec: Spec) -> list[tuple]:
         data = complete_rows(snap, spec)
         b = hash_bucket(F.concat_ws(":", F.col("student_id").cast("string"),
                                     F.coalesce(F.col("perf_mean").cast("string"), F.lit("null"))))
@@ -101,16 +103,17 @@ def train_simple_models(spark: SparkSession, data_dir: str, trees: int = 50, dep
         model, scored = fit_and_score(spec, train, test, trees, depth)
         metrics = evaluate(spec, scored)
         model.write().overwrite().save(f"{out}/runs/{run_id.replace(':', '-')}/{spec.name}")
-        for k, v in metrics.items():
-            rows.append((spec.name, k, float(v), n_train, n_test))
         common.append_json(spark, f"{out}/training_log", {
             "run": run_id, "model": spec.name, "trained_at": common.now_iso(), "metrics": metrics,
             "n_train": n_train, "n_test": n_test,
             "path": f"{out}/runs/{run_id.replace(':', '-')}/{spec.name}"})
         registry.register(spark, data_dir, spec.name, list(spec.features), metrics, f"{out}/runs/{run_id.replace(':', '-')}/{spec.name}")
         data.unpersist()
+        return [(spec.name, k, float(v), n_train, n_test) for k, v in metrics.items()]
+
+    rows = common.together(partial(train_one, spec) for spec in specs())
     snap.unpersist()
-    return common.metrics_frame(spark, rows)
+    return common.metrics_frame(spark, [r for one in rows for r in one])
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
