@@ -83,10 +83,13 @@ def _renew(spark: SparkSession, name: str, old: DataFrame, new: DataFrame, path:
     recipe, for_test = RECIPES[name], split_of(F.col("student_id"), train=80, validation=0) == "test"
     rows = recipe.label(new)
     test = cut_lineage(rows.where(for_test))
-    answers, models = {}, {}
-    for age, snapshot in (("old", recipe.label(old)), ("new", rows)):
-        models[age] = recipe.fit(snapshot.where(~for_test))
-        answers[age] = cut_lineage(recipe.ask(models[age], test))
+
+    def learn(snapshot: DataFrame) -> tuple[Any, DataFrame]:
+        model = recipe.fit(snapshot.where(~for_test))
+        return model, cut_lineage(recipe.ask(model, test))
+
+    learnt = dict(zip(("old", "new"), common.together([lambda: learn(recipe.label(old)), lambda: learn(rows)]), strict=True))
+    models, answers = ({age: pair[k] for age, pair in learnt.items()} for k in (0, 1))
     values = {age: recipe.value(a) for age, a in answers.items()}
     replaced = values["new"] > values["old"]
     winner = "new" if replaced else "old"
