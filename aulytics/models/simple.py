@@ -63,9 +63,9 @@ def _estimator(spec: Spec, trees: int, depth: int, seed: int):
     asm = VectorAssembler(inputCols=list(spec.features), outputCol="features")
     if spec.kind == "regressor":
         est = RandomForestRegressor(numTrees=trees, maxDepth=depth, seed=seed, labelCol="label",
-                                    featureSubsetStrategy="all")
+                                    featureSubsetStrategy="all", cacheNodeIds=True)
     else:
-        est = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, labelCol="label")
+        est = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, labelCol="label", cacheNodeIds=True)
     return Pipeline(stages=[asm, est])
 
 
