@@ -49,7 +49,9 @@ def fit_clusters(spark: SparkSession, data_dir: str) -> dict:
     data = common.assemble(_scaled(filled, params), FEATURES).cache()
     data.count()
     starts = [KMeans(k=K, seed=seed, maxIter=100, initMode="k-means||") for seed in range(STARTS)]
-    model = min(common.together(partial(s.fit, data) for s in starts), key=lambda m: m.summary.trainingCost)
+    # KMeans keeps its converted points between iterations only when its input isn't itself a cached table.
+    points = data.select("features")
+    model = min(common.together(partial(s.fit, points) for s in starts), key=lambda m: m.summary.trainingCost)
     assigned = model.transform(data).select("student_id", "prediction")
     order = (assigned.join(snap.select("student_id", "grade_mean"), "student_id")
              .groupBy("prediction").agg(F.avg("grade_mean").alias("g")).orderBy("g").collect())
