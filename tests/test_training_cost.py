@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from aulytics.models import clustering
+from aulytics.models import career, clustering
 
 
 @pytest.fixture
@@ -29,3 +29,12 @@ def test_kmeans_keeps_its_own_points_between_iterations(spark, students, monkeyp
     meta = clustering.fit_clusters(spark, str(tmp_path))
     assert len(meta["centroids"]) == clustering.K
     assert cached == [False, False]
+
+
+def test_kernel_probabilities_are_computed_once(students):
+    model = career.fit_career(students.withColumn("label", F.col("student_id") % 2 * 3), dim=8)
+    probs = model._kernel_probs(students)
+    assert probs._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    sums = probs.groupBy("student_id").agg(F.sum("p_kernel").alias("p"), F.sort_array(F.collect_list("career_id")).alias("ids")).collect()
+    assert len(sums) == 60
+    assert all(r["ids"] == [0, 3] and r["p"] == pytest.approx(1, abs=0.01) for r in sums)
