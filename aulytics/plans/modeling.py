@@ -110,10 +110,10 @@ def _model_dir(spark: SparkSession, data_dir: str, name: str) -> str:
     return job_dir(spark, data_dir, f"models/{name}")
 
 
-def ensure_models(spark: SparkSession, data_dir: str) -> None:
-    """Train any of the four scoring models that has not been saved yet."""
+def ensure_models(spark: SparkSession, data_dir: str, **more: Callable[[SparkSession, str], Any]) -> None:
+    """Train any of the four scoring models, and of ``more`` by name, that has not been saved yet."""
     _train_missing(spark, data_dir, {"risk": risk.train_risk_model, "trend": trend.train_trend_model,
-                                     "career": career.train_career_model, "clustering": clustering.fit_clusters})
+                                     "career": career.train_career_model, "clustering": clustering.fit_clusters, **more})
 
 
 def _train_missing(spark: SparkSession, data_dir: str, trainers: dict[str, Callable[[SparkSession, str], Any]]) -> None:

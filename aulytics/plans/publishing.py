@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from aulytics.functions import rules
-from aulytics.models import career, progress, risk, trend
+from aulytics.models import career, common, progress, risk, trend
 from aulytics.plans import modeling
 from aulytics.plans.cleaning import MODEL_FEATURES, stored_training_snapshot
 from aulytics.session import job_dir
@@ -53,14 +54,14 @@ def predictions(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     folder = {name: job_dir(spark, data_dir, f"models/{name}") for name in ("risk", "career", "trend")}
     student, score = F.col("student_id").alias("estudiante_id"), 1 - F.col("p_pass")
     careers = career.top_careers(career.CareerModel.load(spark, folder["career"]).probabilities(students.select("student_id", *MODEL_FEATURES)))
-    best = careers.where("rank = 1").select("student_id", F.col("compatibility").alias("confianza"))
+    best = F.max("compatibility").over(Window.partitionBy("student_id"))
     trends = trend.TrendModel.load(spark, folder["trend"]).probabilities(students)
     names = F.create_map(*[F.lit(x) for pair in TREND_NAMES.items() for x in pair])
     return {
         "prediccion_riesgo": risk.RiskEnsemble.load(spark, folder["risk"]).p_pass(students).select(
             student, score.alias("score_riesgo"), rules.risk_level(score).alias("nivel_riesgo"), rules.band_confidence(score).alias("confianza")),
-        "prediccion_carrera": careers.join(best, "student_id").select(
-            student, F.col("rank").alias("ranking"), F.col("career_name").alias("carrera_nombre"), F.col("compatibility").alias("compatibilidad"), "confianza"),
+        "prediccion_carrera": careers.select(
+            student, F.col("rank").alias("ranking"), F.col("career_name").alias("carrera_nombre"), F.col("compatibility").alias("compatibilidad"), best.alias("confianza")),
         "prediccion_tendencia": trends.select(
             student, names[rules.name_of("trend_id", rules.TRENDS)].alias("tendencia"), F.array_max("_p").alias("confianza")),
         "prediccion_progreso": progress.progress_projection(spark, data_dir).select(
@@ -74,15 +75,19 @@ def publish_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     All tables are checked before the first is written.  Trains models that are not saved yet.
     """
-    modeling.ensure_models(spark, data_dir)
+    modeling.ensure_models(spark, data_dir, progress=progress.train_progress_model)
     root = job_dir(spark, data_dir, "predictions")
-    scored = {}
-    for table, rows in predictions(spark, data_dir).items():
+
+    def score(table: str, rows: DataFrame) -> DataFrame:
         rows.write.mode("overwrite").parquet(f"{root}/scored/{table}")
-        scored[table] = spark.read.parquet(f"{root}/scored/{table}")
-        check_predictions(table, scored[table])
+        scored = spark.read.parquet(f"{root}/scored/{table}")
+        check_predictions(table, scored)
+        return scored
+
+    tables = predictions(spark, data_dir)
+    scored = common.together(partial(score, table, rows) for table, rows in tables.items())
     written = []
-    for table, rows in scored.items():
+    for table, rows in zip(tables, scored, strict=True):
         stored = replace_rows(spark, f"{root}/{table}", rows)
         written.append(stored.select(F.lit(table).alias("tabla"), "estudiante_id",
                                      *[(F.col(c) if c in stored.columns else F.lit(None)).cast(t).alias(c) for c, t in COLUMNS.items()]))

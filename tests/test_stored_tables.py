@@ -80,6 +80,14 @@ def test_publishing_twice_replaces_rows(spark, sf0001):
     assert all(set(g.estudiante_id) == students for _, g in again.groupby("tabla")) and again.tabla.nunique() == 4
 
 
+def test_published_careers_are_scored_once(spark, sf0001):
+    modeling.ensure_models(spark, sf0001)
+    careers = publishing.predictions(spark, sf0001)["prediccion_carrera"]
+    assert careers._jdf.queryExecution().executedPlan().toString().count("products(") == 1  # the kernel features
+    rows = careers.toPandas()
+    assert len(rows) and (rows.confianza == rows.groupby("estudiante_id").compatibilidad.transform("max")).all()
+
+
 def test_impossible_predictions_are_not_written(spark):
     rows = spark.createDataFrame([(1, 0.5, "medio", 0.0), (2, 1.5, "alto", 1.0), (3, None, "alto", 1.0)],
                                  "estudiante_id long, score_riesgo double, nivel_riesgo string, confianza double")
