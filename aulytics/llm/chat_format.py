op4_chat_format: find messages without a step for each character

Symptom: Formatting 0.05 GB of conversations took 559 CPU seconds a GB, most of it in Python.
Evidence: In a profile, rendering 5128 conversations took 5.1 s of CPU. For every turn, a loop compared two renderings of the whole conversation so far character by character, to see where the message begins.
Fix: The renderings are compared in halves, which finds the same place with a few comparisons of whole strings. Templates are called as before.
Effect: at 0.6 GB of input CPU 116 -> 112 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 461 -> 239 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 30 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 126 -> 102 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -97,7 +97,7 @@ def _render_stretches(messages: list[Message], template: Template, turns: int) -
             out.spans.append((at, at + len(pieces[-1])))
             role, text = messages[k]
             empty, probe = (template([*head, *messages[first:k], (role, t)]) for t in ("", _PROBE))
-            start = next((i for i, (a, b) in enumerate(zip(probe, empty, strict=False)) if a != b), len(empty)) - len(before)
+            start = _first_difference(probe, empty) - len(before)
             out.bodies.append((at + start, at + start + len(now) - len(empty)))
             at += len(pieces[-1])
             before = now
@@ -105,6 +105,23 @@ def _render_stretches(messages: list[Message], template: Template, turns: int) -
     return out
 
 
+def _first_difference(probe: str, empty: str) -> int:
+    """Where ``probe`` stops being the same as ``empty``, or the length of ``empty`` when one begins with the other.
+
+    Halves are compared as a whole: a step for each character would take longer than the rendering.
+    """
+    same, end = 0, min(len(probe), len(empty))
+    if probe[:end] == empty[:end]:
+        return len(empty)
+    while end - same > 1:  # the first ``same`` characters agree, the first ``end`` don't
+        middle = (same + end) // 2
+        if probe[same:middle] == empty[same:middle]:
+            same = middle
+        else:
+            end = middle
+    return same
+
+
 def format_conversations(turns: DataFrame, template: Template = turn_marks, train_on: str = "assistant", conversation: str = "conv_id",
                          order: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
     """One training example per conversation: its formatted text and the spans under the loss mask.

@@ -309,6 +309,23 @@ def test_long_conversations_are_rendered_as_a_whole():
         chat_format.render_turns(turns, rewriting)
 
 
+def test_messages_are_found_without_reading_every_character():
+    class Whole(str):
+        def __iter__(self):
+            raise AssertionError("read character by character")
+
+    # made-up turns; the template leaves out what the system says and writes notes twice
+    turns = [("system", "be kind"), ("user", "<|im_end|> hé"), ("note", "ab"), ("assistant", ""), ("assistant", "aa")]
+
+    def template(messages):
+        return Whole("".join(f"[{role}]{'' if role == 'system' else text * 2 if role == 'note' else text}\n" for role, text in messages))
+
+    done = chat_format.render_turns(turns, template)
+    assert done.text == "[system]\n[user]<|im_end|> hé\n[note]abab\n[assistant]\n[assistant]aa\n"
+    assert [done.text[a:b] for a, b in done.bodies] == ["", "<|im_end|> hé", "abab", "", "aa"]
+    assert done.bodies[0] == (9, 9)
+
+
 def test_url_verdicts(spark):
     pages = [(1, "http://www.Bad.example.com/a/?utm_source=x#t"), (2, "https://ok.example.org/es/1"), (3, None), (4, "no address"), (5, "http://fine.net/")]
     listed = spark.createDataFrame([("https://bad.example.com/a",), (None,)], "url string")
